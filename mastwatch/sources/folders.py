@@ -1,0 +1,64 @@
+"""Folders on whichever file system the cluster uses. Nothing here deletes or overwrites."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark would not treat as hidden."""
+        if not self.exists():
+            return []
+        found = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder to ``target``, which must not exist."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def publish(self, name: str, write: Callable[[str], object]) -> Folder:
+        """Let ``write`` fill a hidden draft, then reveal it as ``name`` in one step.
+
+        Readers see all of it or nothing, even if the writer dies halfway.
+        """
+        draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name
+        write(draft.path)
+        draft.move_to(final)
+        return final
+
+    def publish_next(self, write: Callable[[str], object]) -> Folder:
+        """Publish under the next serial number, leaving earlier editions in place."""
+        newest = max((int(name) for name in self.names() if name.isdigit()), default=0)
+        return self.publish(f"{newest + 1:08d}", write)
+
+    def newest_edition(self) -> Folder | None:
+        """The folder that :meth:`publish_next` published last."""
+        editions = [name for name in self.names() if name.isdigit()]
+        return self / editions[-1] if editions else None
