@@ -11,3 +11,8 @@ def finite(value: str, otherwise: str = "NULL") -> str:
 def ratio(part: str, whole: str) -> str:
     """``part / whole``, and 0 when there is nothing to divide by."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+
+def half_up(value: str, decimals: int) -> str:
+    """``value`` to ``decimals`` places. A half goes up even if summing left it a hair short."""
+    return f"round(round({value}, 10), {decimals})"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import times
+from mastwatch.functions.numbers import half_up
 from mastwatch.operators.frames import summarize
 from mastwatch.operators.incidents import under_way
 from mastwatch.operators.joins import side_by_side
@@ -30,10 +31,10 @@ def network_health(
     traffic = summarize(
         trailing(measurements, "event_ts", as_of, window),
         active_cells="count(DISTINCT cell_id)",
-        health_pct=f"round({_UP_PERCENT}, 1)",
-        avg_latency_ms="round(avg(latency_ms), 1)",
-        avg_throughput_mbps="round(avg(throughput_mbps), 1)",
-        avg_packet_loss_pct="round(avg(packet_loss_pct), 2)",
+        health_pct=half_up(_UP_PERCENT, 1),
+        avg_latency_ms=half_up("avg(latency_ms)", 1),
+        avg_throughput_mbps=half_up("avg(throughput_mbps)", 1),
+        avg_packet_loss_pct=half_up("avg(packet_loss_pct)", 2),
     )
     fresh = summarize(trailing(alerts, "created_ts", as_of, window), active_alerts="count(*)")
     return side_by_side(traffic, fresh)
@@ -106,8 +107,8 @@ def worst_cell_hours(hourly: DataFrame, view: View, count: int = 20) -> DataFram
         "hour_ts",
         "region",
         "technology",
-        "round(p95_latency_ms, 1) AS p95_latency_ms",
-        "round(avg_packet_loss_pct, 2) AS avg_packet_loss_pct",
+        f"{half_up('p95_latency_ms', 1)} AS p95_latency_ms",
+        f"{half_up('avg_packet_loss_pct', 2)} AS avg_packet_loss_pct",
         "max_active_users",
         "anomaly_count",
     )
@@ -119,7 +120,7 @@ def top_latency_cells(
 ) -> DataFrame:
     keys = ["cell_id", "region", "technology"]
     recent = trailing(measurements, "event_ts", as_of, span)
-    means = summarize(recent, keys, avg_latency_ms="round(avg(latency_ms), 2)")
+    means = summarize(recent, keys, avg_latency_ms=half_up("avg(latency_ms)", 2))
     return top(means, count, F.desc("avg_latency_ms"), *keys)
 
 
@@ -128,7 +129,7 @@ def top_loss_sites(
 ) -> DataFrame:
     keys = ["site_id", "region"]
     recent = trailing(measurements, "event_ts", as_of, span)
-    means = summarize(recent, keys, avg_loss="round(avg(packet_loss_pct), 3)")
+    means = summarize(recent, keys, avg_loss=half_up("avg(packet_loss_pct)", 3))
     return top(means, count, F.desc("avg_loss"), *keys)
 
 
@@ -147,7 +148,7 @@ def anomalies_by_region(scores: DataFrame, measurements: DataFrame) -> DataFrame
 
 
 def throughput_by_technology(measurements: DataFrame) -> DataFrame:
-    mean = "round(avg(throughput_mbps), 1)"
+    mean = half_up("avg(throughput_mbps)", 1)
     return summarize(measurements, ["technology"], avg_throughput_mbps=mean)
 
 
@@ -159,7 +160,7 @@ def latency_by_user_bucket(
     inside = f"(bigint(active_users) - {lowest}) * {buckets} DIV {highest - lowest} + 1"
     band = f"int(IF(active_users < {lowest}, 0, least({inside}, {buckets + 1}))) AS user_bucket"
     return summarize(
-        measurements, [band], avg_latency_ms="round(avg(latency_ms), 1)", samples="count(*)"
+        measurements, [band], avg_latency_ms=half_up("avg(latency_ms)", 1), samples="count(*)"
     )
 
 
