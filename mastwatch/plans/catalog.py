@@ -20,7 +20,8 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     for module_info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(module_info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
             takes = list(inspect.signature(function).parameters)[:2]
-            if not name.startswith("_") and takes == ["spark", "source"]:
+            if is_public and takes == ["spark", "source"]:
                 found[name] = function
     return dict(sorted(found.items()))

@@ -17,6 +17,9 @@ from mastwatch.streaming.analytics import start_rollup_refresh
 from mastwatch.streaming.detection import start_scoring
 from mastwatch.streaming.ingestion import start_ingestion
 
+# In the order in which rows pass through them.
+SERVICES = ("ingestion", "scoring", "rollups", "alerting")
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -29,7 +32,7 @@ class Periods:
 
 
 class LiveServices:
-    """The services 'ingestion', 'scoring', 'rollups' and 'alerting', each a query of its own.
+    """The four services, each a streaming query with a checkpoint of its own.
 
     They talk only through tables, each of which has one writer, so any of them can be stopped and
     started while the others run, in this application or in another. On their first start they
@@ -59,7 +62,7 @@ class LiveServices:
 
     def start(self, *names: str) -> None:
         """Start the named services, or all, unless they are running."""
-        for name in names or self._starters:
+        for name in names or SERVICES:
             if name not in self.queries or not self.queries[name].isActive:
                 self.queries[name] = self._starters[name]()
 
@@ -70,7 +73,7 @@ class LiveServices:
 
     def drain(self) -> None:
         """Wait until everything that has arrived has passed through the running services."""
-        for name in self._starters:
+        for name in SERVICES:
             if name in self.queries:
                 self.queries[name].processAllAvailable()
 
