@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from mastwatch.functions.text import first_match, fixed_point, one_of, quoted
 
 # What the rules assume where a value is missing. A signal of 0 dBm is a sensor without a reading.
-_STATUS = "coalesce(nullif(network_status, ''), 'UP')"
+_STATUS = "IF(network_status != '', network_status, 'UP')"
 _USERS = "coalesce(active_users, 0)"
 _THROUGHPUT = "coalesce(throughput_mbps, 0D)"
 _LATENCY = "coalesce(latency_ms, 0D)"
 _LOSS = "coalesce(packet_loss_pct, 0D)"
-_SIGNAL = "coalesce(nullif(signal_strength_dbm, 0D), -80D)"
+_SIGNAL = "IF(signal_strength_dbm != 0, signal_strength_dbm, -80D)"
 _CPU = "coalesce(cpu_usage_pct, 0D)"
 _MEMORY = "coalesce(memory_usage_pct, 0D)"
 
@@ -32,23 +32,19 @@ _GRADES = {
 }
 NEEDS_TICKET = one_of("severity", ("HIGH", "CRITICAL"))
 
-# The format of each kind of evidence line.
-_EVIDENCE = {
-    "status": f"'network_status=' || {_STATUS}",
-    "users": f"'active_users=' || int({_USERS})",
-    "throughput": f"'throughput=' || {fixed_point(_THROUGHPUT, 1)} || ' Mbps'",
-    "latency": f"'latency=' || {fixed_point(_LATENCY, 1)} || ' ms'",
-    "loss": f"'packet_loss=' || {fixed_point(_LOSS, 1)} || '%'",
-    "signal": f"'signal=' || {fixed_point(_SIGNAL, 1)} || ' dBm'",
-    "cpu": f"'cpu=' || {fixed_point(_CPU, 1)} || '%'",
-    "memory": f"'memory=' || {fixed_point(_MEMORY, 1)} || '%'",
+# The format of each kind of evidence line, by the column that holds it.
+EVIDENCE_LINES = {
+    "_status": f"'network_status=' || {_STATUS}",
+    "_users": f"'active_users=' || int({_USERS})",
+    "_throughput": f"'throughput=' || {fixed_point(_THROUGHPUT, 1)} || ' Mbps'",
+    "_latency": f"'latency=' || {fixed_point(_LATENCY, 1)} || ' ms'",
+    "_loss": f"'packet_loss=' || {fixed_point(_LOSS, 1)} || '%'",
+    "_signal": f"'signal=' || {fixed_point(_SIGNAL, 1)} || ' dBm'",
+    "_cpu": f"'cpu=' || {fixed_point(_CPU, 1)} || '%'",
+    "_memory": f"'memory=' || {fixed_point(_MEMORY, 1)} || '%'",
+    "_load_note": f"' (utilization=' || {fixed_point(f'{UTILIZATION} * 100', 0)} || '%)'",
+    "_baseline_note": f"' (baseline ~' || {fixed_point('baseline_throughput', 1)} || ')'",
 }
-_EVIDENCE["load"] = (
-    f"{_EVIDENCE['users']} || ' (utilization=' || {fixed_point(f'{UTILIZATION} * 100', 0)} || '%)'"
-)
-_EVIDENCE["slowdown"] = (
-    f"{_EVIDENCE['throughput']} || ' (baseline ~' || {fixed_point('baseline_throughput', 1)} || ')'"
-)
 
 
 @dataclass(frozen=True)
@@ -64,21 +60,21 @@ CAUSES = (
     Cause(
         "OUTAGE",
         _OUT_OF_SERVICE,
-        ("status", "throughput", "loss"),
+        ("_status", "_throughput", "_loss"),
         "Confirm that the mast has mains supply and a working uplink; "
         "send a crew if service cannot be restored remotely.",
     ),
     Cause(
         "HARDWARE",
         f"{_CPU} >= 80 AND {_MEMORY} >= 70",
-        ("cpu", "memory", "throughput", "latency"),
+        ("_cpu", "_memory", "_throughput", "_latency"),
         "Find out what is exhausting the unit's processor and memory; "
         "reboot it at a quiet hour and swap it if the strain returns.",
     ),
     Cause(
         "INTERFERENCE",
         f"{_SIGNAL} <= -100 AND {_LOSS} >= 3",
-        ("signal", "loss", "throughput"),
+        ("_signal", "_loss", "_throughput"),
         "Scan the band for foreign transmitters and compare the cell's "
         "frequency plan and antenna alignment with those around it.",
     ),
@@ -86,13 +82,13 @@ CAUSES = (
         "CONGESTION",
         f"{UTILIZATION} >= 0.75D AND {_THROUGHPUT} < 0.75D * baseline_throughput"
         f" AND {_LATENCY} >= 50",
-        ("load", "slowdown", "latency", "loss"),
+        ("_users || _load_note", "_throughput || _baseline_note", "_latency", "_loss"),
         "Move users to nearby cells that have room, and add capacity if the peak recurs.",
     ),
     Cause(
         "MULTIVARIATE_ANOMALY",
         "true",
-        ("latency", "loss", "throughput", "users", "signal"),
+        ("_latency", "_loss", "_throughput", "_users", "_signal"),
         "No single fault pattern fits; look at the cell's recent history "
         "to see which reading moved first.",
     ),
@@ -115,12 +111,9 @@ def possible_cause() -> str:
     return first_match((cause.condition, quoted(cause.name)) for cause in CAUSES)
 
 
-def evidence_lines() -> str:
-    """The readings behind the row's ``possible_cause``, as an array of text lines."""
-    return first_match(
-        (_diagnosed_as(cause), f"array({', '.join(_EVIDENCE[line] for line in cause.evidence)})")
-        for cause in CAUSES
-    )
+def evidence() -> str:
+    """The array of those ``EVIDENCE_LINES`` that back the row's ``possible_cause``."""
+    return first_match((_diagnosed_as(c), f"array({', '.join(c.evidence)})") for c in CAUSES)
 
 
 def recommended_action() -> str:

@@ -12,10 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions import times
+from mastwatch.functions import rules, times
 from mastwatch.operators import alerts, summaries, tickets
 from mastwatch.operators.frames import extend
 from mastwatch.operators.joins import stacked
+from mastwatch.session import pinned
 from mastwatch.settings import AlertPolicy
 from mastwatch.sources.endpoints import Service, call_service
 from mastwatch.sources.spans import Span
@@ -30,7 +31,8 @@ def due_anomalies(warehouse: Warehouse, as_of: datetime, policy: AlertPolicy) ->
     return alerts.candidates(
         warehouse.read("anomaly_scores", recent),
         warehouse.read("cell_metrics", recent),
-        *warehouse.read_all("cells", "alerts"),
+        warehouse.read("cells"),
+        warehouse["alerts"].revisions(),
         as_of,
         policy,
     )
@@ -49,7 +51,8 @@ def poll(
     table.append(alerts.build_alerts(due, baselines))
     recent = Span.since(as_of - policy.lookback)
     raised_here = f"alert_id = {alerts.ALERT_ID}"
-    escalate(warehouse, table.read(recent).where(f"{raised_here} AND ticket_sys_id IS NULL"), desk)
+    unlinked = f"{raised_here} AND {rules.NEEDS_TICKET} AND ticket_sys_id IS NULL"
+    escalate(warehouse, pinned(table.read(recent).where(unlinked)), desk)
     return table.read(recent).where(f"{raised_here} AND created_ts = {now}")
 
 

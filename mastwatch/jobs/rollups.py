@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from mastwatch.functions import times
 from mastwatch.operators import rollups
+from mastwatch.operators.frames import summarize
 from mastwatch.operators.joins import lookup, stacked
 from mastwatch.schemas import DAILY_KEY, HOURLY_KEY
+from mastwatch.session import pinned
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
 
@@ -29,8 +31,8 @@ def refresh_hourly(warehouse: Warehouse, changes: DataFrame, token: str | None =
 
     The figures come from the stored rows alone, so repeating a refresh counts nothing twice.
     """
-    span = Span.of(changes, "event_ts").widened(times.HOUR)
-    touched = rollups.with_hour(changes).select(*HOURLY_KEY).distinct()
+    touched = pinned(rollups.with_hour(changes).select(*HOURLY_KEY).distinct())
+    span = Span.of(touched, "hour_ts").widened(times.HOUR)
     measurements, scores = (
         lookup(rollups.with_hour(warehouse.read(name, span)), touched, HOURLY_KEY, "left_semi")
         for name in ("cell_metrics", "anomaly_scores")
@@ -47,8 +49,8 @@ def refresh_daily(
     """Recompute the site-days that newly stored measurements and scores belong to."""
     cells = warehouse.read("cells")
     changes = stacked(new_measurements, rollups.flags_by_site(new_scores, cells))
-    span = Span.of(changes, "event_ts").widened(times.DAY)
-    touched = rollups.with_day(changes).select(*DAILY_KEY).distinct()
+    touched = pinned(summarize(rollups.with_day(changes), DAILY_KEY, some_ts="min(event_ts)"))
+    span = Span.of(touched, "some_ts").widened(times.DAY)
     measurements, flags = (
         lookup(rollups.with_day(rows), touched, DAILY_KEY, "left_semi")
         for rows in (

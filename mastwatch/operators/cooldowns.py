@@ -170,7 +170,5 @@ def assign_polls(anomalies: DataFrame, last_alerts: DataFrame, policy: AlertPoli
         .selectExpr("cell_id", f"inline({polls})")
         .selectExpr("cell_id", "at", f"explode(sequence(since, at, {period}L)) AS ready")
     )
-    # Only the polls that some anomaly waits for are kept, so this side is never the larger one.
-    awaited = served.join(waves, ["cell_id", "ready"], "left_semi")
-    assigned = timed.join(pinned(awaited), ["cell_id", "ready"]).where("at < expiry")
+    assigned = timed.join(served, ["cell_id", "ready"]).where("at < expiry")
     return assigned.selectExpr(*anomalies.columns, "timestamp_micros(at) AS created_ts")

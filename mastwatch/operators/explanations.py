@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import rules
-from mastwatch.operators.frames import extend, summarize
+from mastwatch.operators.frames import extend, extend_once, summarize
 from mastwatch.operators.incidents import with_incident_type
 from mastwatch.operators.joins import lookup
 from mastwatch.schemas import MEASUREMENT_KEY
@@ -30,12 +30,14 @@ def diagnose(rows: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
 
 def explain(rows: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
     """Diagnose, and add the ``evidence`` lines, a ``recommended_action`` and their ``source``."""
-    return extend(
-        diagnose(rows, baselines),
-        evidence=rules.evidence_lines(),
+    phrased = extend_once(diagnose(rows, baselines), **rules.EVIDENCE_LINES)
+    explained = extend_once(
+        phrased,
+        evidence=rules.evidence(),
         recommended_action=rules.recommended_action(),
         source="'rules'",
     )
+    return explained.drop(*rules.EVIDENCE_LINES)
 
 
 def causes_by_incident_type(diagnosed: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -32,7 +32,10 @@ _NODE_FIELDS = [
 ]
 
 # Every executor holds the whole forest, whose size depends on the settings and not on the data.
-MAX_NODES = 2**22
+MAX_NODES = 2**20
+
+# Few enough rows for their bit sets to stay in the processor's cache.
+_SCORED_AT_ONCE = 2_500
 
 
 def average_path_length(size: int) -> float:
@@ -73,11 +76,12 @@ def grow_forest(rows: DataFrame, row_count: int, settings: ModelSettings) -> pa.
 
 def with_raw_score(rows: DataFrame, nodes: pa.Table, name: str = "raw_score") -> DataFrame:
     """Score each row's ``features``: near -1 for a clear anomaly, -0.5 or above for the usual."""
-    forest = rows.sparkSession.sparkContext.broadcast(_as_arrays(nodes))
+    scorer = _Scorer(nodes)
 
     @F.arrow_udf("double")
     def raw_score(features: pa.Array) -> pa.Array:
-        return pa.array(_raw_scores(_as_matrix(features), *forest.value))
+        pieces = np.array_split(_as_matrix(features), math.ceil(len(features) / _SCORED_AT_ONCE), 1)
+        return pa.array(np.concatenate([scorer(piece) for piece in pieces]))
 
     return rows.withColumn(name, raw_score("features"))
 
@@ -132,39 +136,61 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator):
         unsplit.append((2 * node_id + 1, depth + 1, members[:, goes_right]))
 
 
-def _as_arrays(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The trees padded to one depth: a leaf sends rows left until they reach the bottom level.
-
-    Returns, by tree and node, the feature, the threshold and the normalised path length.
-    """
-    tree, node, depth, size = (
-        nodes[name].to_numpy() for name in ("tree_id", "node_id", "depth", "size")
-    )
-    is_leaf = np.asarray(nodes["feature"].is_null())
-    bottom = int(depth.max())
-    shape = (tree.max() + 1, 2 ** (bottom + 1))
-    features, thresholds = np.zeros(shape, np.intp), np.full(shape, np.inf)
-    features[tree, node] = nodes["feature"].fill_null(0).to_numpy()
-    thresholds[tree, node] = nodes["threshold"].fill_null(np.inf).to_numpy()
-    remaining = np.array([average_path_length(rows) for rows in range(size.max() + 1)])
-    lengths = np.zeros(shape)
-    path_lengths = (depth + remaining[size]) / max(remaining[-1], 1.0)
-    lengths[tree[is_leaf], (node << (bottom - depth))[is_leaf]] = path_lengths[is_leaf]
-    return features, thresholds, lengths
-
-
-def _raw_scores(
-    matrix: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """Walk all rows down one tree at a time, a level per step."""
-    width, count = matrix.shape
-    values, row_starts = matrix.T.ravel(), np.arange(count) * width
-    total = np.zeros(count)
-    for feature, threshold, length in zip(features, thresholds, lengths):
-        node = np.ones(count, np.intp)
-        for _ in range(len(length).bit_length() - 2):
-            goes_right = values.take(row_starts + feature.take(node)) > threshold.take(node)
-            node += node
-            node += goes_right
-        total += length.take(node)
-    return -np.exp2(-total / len(lengths))
+class _Scorer:
+    """Sends many rows down all trees at once, holding each set of rows as one bit per row."""
+
+    def __init__(self, nodes: pa.Table):
+        ordered = nodes.sort_by([(name, "ascending") for name in ("depth", "tree_id", "node_id")])
+        tree, node, depth, feature, threshold, size = (
+            ordered[name].fill_null(-1).to_numpy() for name, _ in _NODE_FIELDS
+        )
+        splits, leaves = np.flatnonzero(feature >= 0), np.flatnonzero(feature < 0)
+        bottom = int(depth.max())
+
+        # Per feature, the nodes that split on it and their thresholds, lowest first.
+        self._node_count, self._cuts = len(node), {}
+        for used in np.unique(feature[splits]):
+            users = np.flatnonzero(feature == used)
+            self._cuts[used] = users[np.argsort(threshold[users])], np.sort(threshold[users])
+
+        # Per level, its splits, which side of which split above feeds each, and their trees.
+        self._levels, address = [], (tree.astype(np.int64) << 32) + node
+        for level in range(bottom):
+            here = splits[depth[splits] == level]
+            above = address[self._levels[-1][0]] if level else address[here]
+            parent = np.searchsorted(above, address[here] - node[here] + node[here] // 2)
+            feeder = parent + len(above) * (node[here] % 2)
+            self._levels.append((here, feeder, *np.unique(tree[here], return_index=True)))
+
+        # Per tree, the normalised path length by the turns taken, read as a binary number.
+        remaining = np.array([average_path_length(rows) for rows in range(size.max() + 1)])
+        turns = (node << (bottom - depth)) - 2**bottom
+        self._lengths = np.zeros((tree.max() + 1, 2**bottom))
+        self._lengths[tree[leaves], turns[leaves]] = (depth + remaining[size])[leaves]
+        self._lengths /= max(remaining[-1], 1.0)
+
+    def __call__(self, matrix: np.ndarray) -> np.ndarray:
+        count, (trees, paths) = matrix.shape[1], self._lengths.shape
+        goes_left = self._rows_going_left(matrix)
+        turns = np.zeros((trees, count), np.min_scalar_type(paths - 1))
+        sides = ~np.zeros((2 * trees, goes_left.shape[1]), np.uint64)
+        for here, feeder, tree_ids, tree_starts in self._levels:
+            arriving = sides[feeder]
+            left = arriving & goes_left[here]
+            sides = np.concatenate([left, arriving ^ left])
+            went_right = np.bitwise_or.reduceat(sides[len(here) :], tree_starts)
+            turns += turns
+            turns[tree_ids] += np.unpackbits(went_right.view(np.uint8), 1, count, "little")
+        total = sum(lengths.take(taken) for lengths, taken in zip(self._lengths, turns))
+        return -np.exp2(-total / trees)
+
+    def _rows_going_left(self, matrix: np.ndarray) -> np.ndarray:
+        """Per node, the rows at or below its threshold: those of the next lower one and a few more."""
+        word, bit = np.divmod(np.arange(matrix.shape[1]), 64)
+        masks, words = np.uint64(1) << bit.astype(np.uint64), word[-1] + 1
+        goes_left = np.empty((self._node_count, words), np.uint64)
+        for feature, (users, thresholds) in self._cuts.items():
+            joining = np.zeros((len(users) + 1) * words, np.uint64)
+            np.add.at(joining, np.searchsorted(thresholds, matrix[feature]) * words + word, masks)
+            goes_left[users] = np.cumsum(joining.reshape(-1, words)[:-1], axis=0)
+        return goes_left

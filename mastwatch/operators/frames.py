@@ -20,6 +20,7 @@ def extend_once(rows: DataFrame, /, **columns: str) -> DataFrame:
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, which
     would parse a message anew for every field that is tested. It moves none below a generator.
+    Each call also gets a generated method of its own, which keeps them small enough to be compiled.
     """
     members = ", ".join(f"'{name}', {value}" for name, value in columns.items())
     return rows.selectExpr("*", f"inline(array(named_struct({members})))")
@@ -36,9 +37,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the rows come from files so few and small that some cores get nothing to read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * _ROW_GROUP_BYTES and 0 < len(rows.inputFiles()) < cores
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a few small files to all cores, ahead of costly work. Large inputs pass as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *keys) if leaves_cores_idle(rows) else rows

@@ -20,6 +20,11 @@ _TOTALS = {
 _FIRST_MINUTE = f"{times.ceil_to('event_ts', times.MINUTE)} AS first_minute"
 
 
+def inputs(measurements: DataFrame) -> DataFrame:
+    """The columns that the figures depend on."""
+    return measurements.select("cell_id", "event_ts", "network_status", *_AVERAGED)
+
+
 def _in_each_window(rows: DataFrame, window: timedelta) -> DataFrame:
     """Repeat per-minute rows for every minute ``as_of`` whose window holds them."""
     last_minute = times.shifted("first_minute", window - times.MINUTE)

@@ -90,10 +90,10 @@ def with_incident_flag(rows: DataFrame, incidents: DataFrame) -> DataFrame:
         "cell_id", "unix_micros(start_ts) AS _from", f"{_END_MICROS} AS _until"
     )
     if _few_per_cell(spans):
-        listed = summarize(spans, ["cell_id"], _spans="collect_list(struct(_from, _until))")
-        covered = "exists(_spans, s -> unix_micros(event_ts) BETWEEN s._from AND s._until)"
-        joined = rows.join(F.broadcast(listed), "cell_id", "left")
-        return extend(joined, in_incident=f"coalesce({covered}, false)").drop("_spans")
+        pieces = _disjoint(spans).withColumnRenamed("cell_id", "_cell")
+        covers = F.expr("cell_id = _cell AND unix_micros(event_ts) BETWEEN _from AND _until")
+        joined = rows.join(F.broadcast(pieces), covers, "left")
+        return extend(joined, in_incident="_cell IS NOT NULL").drop(*pieces.columns)
     reach = running(
         stacked(rows, spans), "coalesce(_from, unix_micros(event_ts))", {"_until": "max"}
     )
@@ -108,6 +108,13 @@ def _few_per_cell(spans: DataFrame) -> bool:
     return per_cell.where(f"count > {MAX_SCANNED_INCIDENTS}").isEmpty()
 
 
+def _disjoint(spans: DataFrame) -> DataFrame:
+    """Cut from each of a few spans what the earlier ones of its cell cover already."""
+    earlier = "PARTITION BY cell_id ORDER BY _from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    trimmed = extend(spans.coalesce(1), _from=f"greatest(_from, max(_until) OVER ({earlier}) + 1)")
+    return trimmed.where("_from <= _until")
+
+
 def outside_incidents(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """The rows that no incident covers."""
     return with_incident_flag(rows, incidents).where("NOT in_incident").drop("in_incident")

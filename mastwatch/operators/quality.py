@@ -82,6 +82,7 @@ def snapshots(
 
     Args:
         periods: From :func:`period_counts`. A period may continue one that has a snapshot.
+        earlier: The stored snapshots. Of several for one period the highest counts stand.
         lags: From :func:`consumer_lag`.
         newest_stored: The newest event time in the clean table before the first snapshot.
         seconds_spent: How long the messages of ``periods`` took to process.
@@ -90,16 +91,13 @@ def snapshots(
         "snapshot_ts", "newest_event_ts", *(f"{name} AS new_{name}" for name in QUALITY_COUNTS)
     )
     old = earlier.select("snapshot_ts", "newest_event_ts", *QUALITY_COUNTS)
-    polls = lags.selectExpr(
-        f"{times.ceil_to('poll_ts', SNAPSHOT_PERIOD)} AS snapshot_ts", "poll_ts", "consumer_lag"
-    )
-    carried = ["newest_event_ts", *QUALITY_COUNTS, *(f"new_{name}" for name in QUALITY_COUNTS)]
-    by_period = summarize(
-        stacked(new, old, polls),
-        ["snapshot_ts"],
+    polls = summarize(
+        lags,
+        [f"{times.ceil_to('poll_ts', SNAPSHOT_PERIOD)} AS snapshot_ts"],
         consumer_lag="max_by(consumer_lag, poll_ts)",
-        **{name: f"max({name})" for name in carried},
     )
+    parts = stacked(new, old, polls).repartition(1)
+    by_period = summarize(parts, ["snapshot_ts"], **{n: f"max({n})" for n in parts.columns[1:]})
     so_far = "OVER (ORDER BY snapshot_ts ROWS UNBOUNDED PRECEDING)"
     totals = extend(
         by_period,

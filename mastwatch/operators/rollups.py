@@ -10,26 +10,23 @@ from mastwatch.functions import times
 from mastwatch.operators.frames import extend, spread, summarize
 from mastwatch.operators.joins import crowded_groups, lookup, stacked
 from mastwatch.operators.quantiles import bracketed_percentile, percentile_of_sorted
-from mastwatch.schemas import DAILY, DAILY_KEY, HOURLY, HOURLY_KEY
+from mastwatch.schemas import DAILY_KEY, HOURLY, HOURLY_KEY
 from mastwatch.settings import REPORT_PERIOD
 
 # The latencies of a cell-hour with more rows than this are never gathered in one place.
 MAX_GATHERED_ROWS = 50_000
 
 _P95 = 0.95
-_SHARED_FIGURES = {
-    "region": "min(region)",
-    "avg_latency_ms": "avg(latency_ms)",
-    "avg_throughput_mbps": "avg(throughput_mbps)",
-    "avg_packet_loss_pct": "avg(packet_loss_pct)",
+_MEANS = ("latency_ms", "throughput_mbps", "packet_loss_pct")
+_HOURLY_FIGURES = {
+    **{name: f"min({name})" for name in ("site_id", "region", "technology")},
+    **{f"avg_{name}": f"avg({name})" for name in (*_MEANS, "cpu_usage_pct")},
     "max_active_users": "max(active_users)",
-    "sample_count": "count(latency_ms)",
+    "sample_count": "count(*)",
 }
-_HOURLY_FIGURES = {
-    **_SHARED_FIGURES,
-    "site_id": "min(site_id)",
-    "technology": "min(technology)",
-    "avg_cpu_usage_pct": "avg(cpu_usage_pct)",
+_DAILY_TOTALS = {
+    **{name: f"sum({name})" for name in (*_MEANS, "reports", "down_reports", "flags")},
+    "active_users": "max(active_users)",
 }
 
 
@@ -86,13 +83,23 @@ def daily_sites(
     """Per reported site and UTC day with measurements: means, peak users, outage and anomalies.
 
     ``site_flags`` comes from :func:`flags_by_site`. Every DOWN report stands for one
-    ``report_period`` of outage. This is a single aggregation, so it also runs on streams.
+    ``report_period`` of outage. Both inputs may be streams.
     """
-    figures = summarize(
+    parts = extend(
         with_day(stacked(measurements, site_flags)),
-        DAILY_KEY,
-        **_SHARED_FIGURES,
-        outage_minutes=f"count_if(network_status = 'DOWN') * {report_period.total_seconds()}D / 60",
-        anomaly_count="count(is_anomaly)",
+        reports="int(is_anomaly IS NULL)",
+        down_reports="int(network_status = 'DOWN')",
+        flags="int(is_anomaly IS NOT NULL)",
+    )
+    if not parts.isStreaming:
+        # To take the minimum of a text, Spark sorts the aggregate's whole input; so shrink it first.
+        parts = summarize(parts, [*DAILY_KEY, "region"], **_DAILY_TOTALS)
+    totals = summarize(parts, DAILY_KEY, region="min(region)", **_DAILY_TOTALS)
+    return totals.where("reports > 0").selectExpr(
+        *DAILY_KEY,
+        "region",
+        *(f"{name} / reports AS avg_{name}" for name in _MEANS),
+        "active_users AS max_active_users",
+        f"down_reports * {report_period.total_seconds()}D / 60 AS outage_minutes",
+        "flags AS anomaly_count",
     )
-    return figures.where("sample_count > 0").select(*DAILY)

@@ -29,11 +29,18 @@ class Span:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Span:
         """The range and the days that a timestamp column touches. This runs a small job."""
-        at = f"unix_micros({column})"
-        first, last, days = rows.selectExpr(
-            f"min({at})", f"max({at})", f"collect_set({times.period_number(at, times.DAY)})"
+        return cls.of_each(rows, column)[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, *columns: str) -> list[Span]:
+        """The spans of several columns, from one job."""
+        extents = rows.selectExpr(
+            *(
+                f"struct(min({at}), max({at}), collect_set({times.period_number(at, times.DAY)}))"
+                for at in (f"unix_micros({column})" for column in columns)
+            )
         ).first()
-        return cls(first or 0, last or 0, tuple(sorted(days)))
+        return [cls(first or 0, last or 0, tuple(sorted(days))) for first, last, days in extents]
 
     @property
     def is_empty(self) -> bool:

@@ -68,12 +68,19 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether the table has neither an origin nor a write."""
-        return self.origin is None and not self._commits()
+        return self.origin is None and self.write_count() == 0
+
+    def write_count(self) -> int:
+        return max((commit.serial for commit in self._commits()), default=0)
 
     def read(self, span: Span | None = None) -> DataFrame:
         """The current rows; of a dated table, only those within ``span`` if one is given."""
         return self._read(self._commits(), span)
 
+    def revisions(self, span: Span | None = None) -> DataFrame:
+        """The current rows and maybe some that they replaced, which spares the read a join."""
+        return self._read(self._commits(), span, merge=False)
+
     def read_before(self, token: str) -> DataFrame:
         """The rows as they were before the write with ``token``, whether or not it happened."""
         commits = self._commits()
@@ -131,7 +138,7 @@ class Table:
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in self.folder.names()]
 
-    def _read(self, commits: list[_Commit], span: Span | None) -> DataFrame:
+    def _read(self, commits: list[_Commit], span: Span | None, merge: bool = True) -> DataFrame:
         if span and span.is_empty:
             return empty_frame(self.spark, self.spec.columns)
         commits = _current(commits)
@@ -139,7 +146,7 @@ class Table:
             rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(self.origin.path)
         else:
             rows, commits = self._scan(commits[:1], span), commits[1:]
-        if commits and self.spec.revisable:
+        if commits and merge and self.spec.revisable:
             key = self.spec.key
             revised = self._scan(commits, span, keep_commit=True)
             newest = latest_per(revised, key, ["commit"]) if len(commits) > 1 else revised

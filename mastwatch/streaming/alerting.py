@@ -12,9 +12,10 @@ from mastwatch.functions import rules, times
 from mastwatch.jobs.alerting import escalate
 from mastwatch.operators import alerts, cooldowns
 from mastwatch.operators.frames import extend, summarize
+from mastwatch.operators.joins import stacked
 from mastwatch.operators.ranking import earliest_per
 from mastwatch.schemas import MEASUREMENT_KEY
-from mastwatch.session import pinned, together
+from mastwatch.session import pinned
 from mastwatch.settings import AlertPolicy
 from mastwatch.sources.endpoints import Service
 from mastwatch.sources.spans import Span
@@ -23,12 +24,11 @@ from mastwatch.streaming import runner
 from mastwatch.streaming.runner import WITHOUT_PAUSE, Trigger
 
 
-def _flags_with_context(scores: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _flags_with_context(scores: DataFrame, warehouse: Warehouse, span: Span) -> DataFrame:
     flags = scores.where("is_anomaly").select(
         *MEASUREMENT_KEY, "anomaly_score", "model_version", "detected_ts"
     )
-    measurements = warehouse.read("cell_metrics", Span.of(flags, "event_ts"))
-    return alerts.with_context(flags, measurements, warehouse.read("cells"))
+    return alerts.with_context(flags, warehouse.read("cell_metrics", span), warehouse.read("cells"))
 
 
 @dataclass(frozen=True)
@@ -51,36 +51,33 @@ class AlertEngine:
         if since:
             recent = scores.where(f"event_ts > {times.instant(since - self.policy.lookback)}")
             scores = extend(recent, detected_ts=f"greatest(detected_ts, {times.instant(since)})")
-        return runner.start(scores, self.warehouse, "alert_polls", self._receive, trigger)
+        return runner.start(scores, self.warehouse, "alert_polls", self._hold_polls, trigger)
 
     def advance(self, clock: datetime = datetime.max) -> None:
         """Hold the polls before ``clock``, by default all of them, once the stream is stopped."""
-        self._hold_polls(self.warehouse.read("waiting_anomalies"), clock, token=None)
+        no_scores = self.warehouse.read("anomaly_scores").where("false")
+        # Until the waiting list is rewritten, a second attempt finds the first one's alerts.
+        token = f"advance.{self.warehouse['waiting_anomalies'].write_count()}"
+        self._hold_polls(no_scores, token, clock)
+
+    def _hold_polls(self, scores: DataFrame, token: str, clock: datetime | None = None) -> None:
+        table, waiting = self.warehouse["alerts"], self.warehouse["waiting_anomalies"]
+        carried = waiting.read()
+        events, detections = Span.of_each(stacked(scores, carried), "event_ts", "detected_ts")
+        if events.is_empty:
+            return
+        flags = _flags_with_context(scores, self.warehouse, events).drop("model_version")
+        unalerted = alerts.not_yet_alerted(carried.unionByName(flags), table.revisions(events))
+        pending = pinned(earliest_per(unalerted, MEASUREMENT_KEY, ["detected_ts", "anomaly_score"]))
 
-    def _receive(self, scores: DataFrame, token: str) -> None:
-        arrivals, flags = together(
-            self.warehouse.spark,
-            lambda: Span.of(scores, "detected_ts"),
-            lambda: _flags_with_context(scores, self.warehouse).drop("model_version"),
-        )
-        if not arrivals.is_empty:
-            pending = self.warehouse.read("waiting_anomalies").unionByName(flags)
-            first_flags = earliest_per(pending, MEASUREMENT_KEY, ["detected_ts", "anomaly_score"])
-            self._hold_polls(pinned(first_flags), times.from_micros(arrivals.last), token)
-
-    def _hold_polls(self, pending: DataFrame, clock: datetime, token: str | None) -> None:
-        spark, table = self.warehouse.spark, self.warehouse["alerts"]
-        events, detections = together(
-            spark, lambda: Span.of(pending, "event_ts"), lambda: Span.of(pending, "detected_ts")
-        )
         first_poll = times.from_micros(detections.first)
-        resting = alerts.last_alerts(table.read(), first_poll, self.policy.cooldown)
-        unalerted = alerts.not_yet_alerted(pending, table.read(events))
-        assigned = pinned(cooldowns.assign_polls(unalerted, resting, self.policy))
-        is_due = f"created_ts < {times.instant(clock)}"
+        resting = alerts.last_alerts(table.revisions(), first_poll, self.policy.cooldown)
+        assigned = pinned(cooldowns.assign_polls(pending, resting, self.policy))
+
+        is_due = f"created_ts < {times.instant(clock or times.from_micros(detections.last))}"
         raised = table.append(alerts.build_alerts(assigned.where(is_due), self.baselines), token)
         escalate(self.warehouse, raised, self.desk)
-        self.warehouse["waiting_anomalies"].replace(assigned.where(f"NOT {is_due}"), token)
+        waiting.replace(assigned.where(f"NOT {is_due}"), token)
 
 
 def start_strict_cooldown(
@@ -97,7 +94,7 @@ def start_strict_cooldown(
     resting = warehouse["cell_cooldowns"]
 
     def alert(batch: DataFrame, token: str) -> None:
-        flags = _flags_with_context(batch, warehouse).selectExpr(
+        flags = _flags_with_context(batch, warehouse, Span.of(batch, "event_ts")).selectExpr(
             *MEASUREMENT_KEY,
             "detected_ts",
             "model_version",

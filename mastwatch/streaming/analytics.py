@@ -10,8 +10,8 @@ from mastwatch.operators import health, rollups
 from mastwatch.operators.joins import stacked
 from mastwatch.operators.ranking import latest_per
 from mastwatch.operators.topology import with_capacity
-from mastwatch.schemas import MEASUREMENT
-from mastwatch.session import cached, together
+from mastwatch.schemas import MEASUREMENT, MEASUREMENT_KEY
+from mastwatch.session import pinned, together
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import runner
@@ -37,18 +37,16 @@ def start_hourly_rollup(
     rows are therefore kept in tables and not in stream state, and touched hours are recomputed.
     """
 
-    def keep(changes: DataFrame, token: str) -> None:
-        together(
+    def keep_and_refresh(changes: DataFrame, token: str) -> None:
+        kept = together(
             warehouse.spark,
             lambda: warehouse["cell_metrics"].append(changes.where(_IS_MEASUREMENT), token),
             lambda: warehouse["anomaly_scores"].append(changes.where("is_anomaly"), token),
         )
+        refresh_hourly(warehouse, stacked(*kept), token)
 
-    def refresh(changes: DataFrame, token: str) -> None:
-        refresh_hourly(warehouse, changes, token)
-
-    step = runner.in_turn(keep, refresh)
-    return runner.start(_changes(measurements, scores), warehouse, "hourly_rollup", step, trigger)
+    changes = _changes(measurements, scores)
+    return runner.start(changes, warehouse, "hourly_rollup", keep_and_refresh, trigger)
 
 
 def start_daily_rollup(
@@ -67,8 +65,7 @@ def start_rollup_refresh(warehouse: Warehouse, trigger: Trigger = WITHOUT_PAUSE)
     """Keep both rollups current with what other jobs add to the warehouse's own tables."""
 
     def refresh(changes: DataFrame, token: str) -> None:
-        measurements = changes.where(_IS_MEASUREMENT).select(*MEASUREMENT)
-        scores = changes.select("cell_id", "event_ts", "is_anomaly")
+        measurements, scores = changes.where(_IS_MEASUREMENT), changes.drop("site_id")
         together(
             warehouse.spark,
             lambda: refresh_hourly(warehouse, changes, token),
@@ -76,7 +73,8 @@ def start_rollup_refresh(warehouse: Warehouse, trigger: Trigger = WITHOUT_PAUSE)
         )
 
     changes = _changes(warehouse["cell_metrics"].stream(), warehouse["anomaly_scores"].stream())
-    return runner.start(changes, warehouse, "rollup_refresh", runner.in_turn(refresh), trigger)
+    keys = changes.select(*MEASUREMENT_KEY, "site_id", "is_anomaly")
+    return runner.start(keys, warehouse, "rollup_refresh", runner.caching(refresh), trigger)
 
 
 def start_latest_metrics(
@@ -102,10 +100,9 @@ def start_network_health(
     """
 
     def update(batch: DataFrame, token: str) -> None:
-        with cached(health.window_cells(batch)) as pairs:
-            span = Span.of(pairs, "as_of")
-            new_cells = warehouse["health_cells"].insert_absent(pairs, token, span)
+        pairs = pinned(health.window_cells(batch))
+        new_cells = warehouse["health_cells"].insert_absent(pairs, token, Span.of(pairs, "as_of"))
         totals = warehouse["health_minutes"]
         totals.upsert(health.add_to_totals(totals.read(), batch, new_cells), token)
 
-    return runner.start(measurements, warehouse, "network_health", update, trigger)
+    return runner.start(health.inputs(measurements), warehouse, "network_health", update, trigger)

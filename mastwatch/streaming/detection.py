@@ -74,11 +74,11 @@ def _start_sequenced(
     report = list(last_reports.spec.columns)
 
     def sequence(batch: DataFrame, token: str) -> None:
-        span = Span.of(batch, "event_ts").widened(times.HOUR)
-        arrived, remembered = with_hour(batch).select(*report), last_reports.read()
-        hours = arrived.select(*HOURLY_KEY).distinct()
+        arrived = with_hour(batch).select(*report)
+        hours = pinned(arrived.select(*HOURLY_KEY).distinct())
+        span = Span.of(hours, "hour_ts").widened(times.HOUR)
         nearby = lookup(with_hour(clean.read(span)).select(*report), hours, HOURLY_KEY, "left_semi")
-        earlier = pinned(remembered.join(batch.select("cell_id").distinct(), "cell_id"))
+        earlier = last_reports.revisions()
         readings = batch.select(*MEASUREMENT_KEY, *METRICS, "network_status", "processed_ts")
         sequenced = features.with_predecessors_on_arrival(
             with_capacity(readings, warehouse.read("cells")), nearby.unionByName(earlier)
@@ -90,7 +90,9 @@ def _start_sequenced(
             lambda: last_reports.upsert(latest_per(contested, HOURLY_KEY, ["event_ts"]), token),
         )
 
+    def keep_and_sequence(batch: DataFrame, token: str) -> None:
+        sequence(clean.append(batch, token), token)
+
     if measurements is None:
-        return runner.start(clean.stream(), warehouse, name, runner.in_turn(sequence), trigger)
-    step = runner.in_turn(clean.append, sequence)
-    return runner.start(measurements, warehouse, name, step, trigger)
+        return runner.start(clean.stream(), warehouse, name, sequence, trigger)
+    return runner.start(measurements, warehouse, name, keep_and_sequence, trigger)

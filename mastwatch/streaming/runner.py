@@ -48,12 +48,11 @@ def start(
     return writer.outputMode(output_mode).foreachBatch(handle).start()
 
 
-def in_turn(*steps: Step) -> Step:
-    """Several steps as one, on a batch that is computed only once."""
+def caching(step: Step) -> Step:
+    """The step on a batch that is computed only once, however often the step reads it."""
 
     def run(batch: DataFrame, token: str) -> None:
         with cached(batch):
-            for step in steps:
-                step(batch, token)
+            step(batch, token)
 
     return run

@@ -54,7 +54,7 @@ def test_recovery_is_ingestion_of_the_payloads_under_the_new_topology(spark, tab
         duck.execute(f"CREATE TABLE new_{name} AS {definitions.sql_for(f'loaded_{name}')}")
     for name in ("sites", "cells"):
         duck.execute(f"CREATE OR REPLACE VIEW {name} AS FROM new_{name}")
-    duck.execute("""
+    duck.execute(f"""
         CREATE OR REPLACE VIEW metric_messages AS
         SELECT
             0 AS msg_partition,
@@ -64,6 +64,7 @@ def test_recovery_is_ingestion_of_the_payloads_under_the_new_topology(spark, tab
             d.msg_partition AS letter_partition,
             d.msg_offset AS letter_offset
         FROM dead_letters d
+        SEMI JOIN ({definitions.sql_for("replayable_letters")}) USING (msg_partition, msg_offset)
     """)
     expected = f"""
         SELECT DISTINCT n.* REPLACE (letter_partition AS msg_partition, letter_offset AS msg_offset)
