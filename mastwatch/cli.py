@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from mastwatch.folders import Folder
 from mastwatch.jobs.detection import load_or_train
 from mastwatch.plans.catalog import entry_points
 from mastwatch.schemas import TABLES
@@ -21,7 +22,6 @@ from mastwatch.settings import ModelSettings
 from mastwatch.sources import messages
 from mastwatch.sources.endpoints import HttpService
 from mastwatch.sources.exports import export_json
-from mastwatch.sources.folders import Folder
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.services import SERVICES, LiveServices
 
@@ -125,7 +125,7 @@ def _report(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def parse_arguments(function: Callable, assignments: Iterable[str]) -> dict[str, Any]:
-    """Keyword arguments from ``name=text`` or, for a field of some settings, ``name.field=text``."""
+    """Keyword arguments from ``name=text`` or, for one of some settings, ``name.field=text``."""
     parameters, arguments = inspect.signature(function).parameters, {}
     for assignment in assignments:
         target, _, text = assignment.partition("=")

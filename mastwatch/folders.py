@@ -1,9 +1,10 @@
-"""Folders on whichever file system the cluster uses. Nothing here deletes or overwrites."""
+"""Folders on whichever file system the cluster uses."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,11 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -37,6 +43,30 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def read_note(self, name: str) -> str | None:
+        """The text that :meth:`write_note` left in this folder, if any."""
+        note = self / name
+        if not note.exists():
+            return None
+        with closing(self._files.open(note._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Leave a short text in this folder, under a name that is not taken."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(Folder(self.spark, path)._location)) as stream:
+                stream.write(text.encode())
+
+        self.publish(name, write)
+
+    def scratch(self) -> Folder:
+        """Make a new subfolder that is removed when the application ends."""
+        made = self / f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(made._location)
+        self._files.deleteOnExit(made._location)
+        return made
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
         self._files.mkdirs(target._location.getParent())

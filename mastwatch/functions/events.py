@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from mastwatch.functions import documents, times
+from mastwatch.functions.numbers import finite
 from mastwatch.functions.text import one_of
 from mastwatch.schemas import MEASUREMENT, NETWORK_STATUSES, TECHNOLOGIES
 
@@ -74,19 +75,19 @@ def read_field(field: Field, members: str, document: str) -> str:
     value = f"{members}.{field.member}"
     was_quoted = documents.member_is_string(document, field.member)
     if field.kind == "string":
-        return f"IF({value} IS NULL OR NOT {value} RLIKE {_MAYBE_NO_STRING} OR {was_quoted}, {value}, NULL)"
+        is_string = f"{value} IS NULL OR {value} NOT RLIKE {_MAYBE_NO_STRING} OR {was_quoted}"
+        return f"IF({is_string}, {value}, NULL)"
     if field.kind == "timestamp":
         return _read_time(value, was_quoted)
     return f"IF({value} RLIKE {_NUMBER}, try_cast({value} AS double), NULL)"
 
 
-def fit_field(field: Field) -> str:
+def fit_field(field: Field, value: str) -> str:
     """The result of :func:`read_field` in the column's type; null if it does not fit."""
-    value = field.column
     if field.kind == "int":
         return f"IF({value} = rint({value}), try_cast({value} AS int), NULL)"
     if field.kind == "double":
-        return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+        return finite(value)
     if field.kind == "timestamp":
         first, last = times.instant(datetime.min), times.instant(datetime.max)
         return f"IF({value} BETWEEN {first} AND {last}, {value}, NULL)"

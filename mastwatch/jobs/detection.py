@@ -49,7 +49,8 @@ def load_or_train(warehouse: Warehouse, settings: ModelSettings) -> Model:
         return warehouse.models.load(settings.version)
     except ModelUnavailable as problem:
         logger.info("training anew: %s", problem)
-    return train(warehouse, settings)[0]
+    train(warehouse, settings)
+    return warehouse.models.load(settings.version)
 
 
 def score_backlog(warehouse: Warehouse, models: Sequence[Model], as_of: datetime) -> DataFrame:
@@ -57,8 +58,9 @@ def score_backlog(warehouse: Warehouse, models: Sequence[Model], as_of: datetime
 
     Predecessors come from all history, and cells without a baseline are judged by all of it too.
     """
-    known = features.known_rows(*warehouse.read_all("cell_metrics", "cells"))
-    sequenced, fallback = features.with_predecessors(known), features.network_baseline(known)
+    tables = warehouse.read_all("cell_metrics", "cells")
+    sequenced = features.sequenced_rows(*tables)
+    fallback = features.network_baseline(features.known_rows(*tables))
     stored = warehouse.read("anomaly_scores")
     scored = stacked(
         *(

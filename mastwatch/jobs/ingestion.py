@@ -28,14 +28,18 @@ def log_once(table: Table, records: DataFrame) -> DataFrame:
     return table.append(records.join(table.added(), ARRIVAL_ORDER, "left_anti"))
 
 
+def event_span(judged: DataFrame) -> Span:
+    """The event times that the valid messages touch."""
+    return Span.of(judged.where(validation.IS_VALID), "event_ts")
+
+
 def store_measurements(
-    warehouse: Warehouse, judged: DataFrame, token: str | None = None
+    warehouse: Warehouse, judged: DataFrame, span: Span, token: str | None = None
 ) -> DataFrame:
     """Add the first report of each measurement that is not stored yet, and return those rows.
 
-    Only the days that the messages touch are compared. ``judged`` is read twice.
+    Only the stored rows within the messages' :func:`event_span` are compared.
     """
-    span = Span.of(judged.where(validation.IS_VALID), "event_ts")
     rows = duplicates.to_clean(duplicates.first_arrivals(judged))
     return warehouse["cell_metrics"].insert_absent(rows, token, span)
 
@@ -46,7 +50,7 @@ def backfill(warehouse: Warehouse, archive: DataFrame, limits: AgeLimits) -> Dat
     judged = _checkpoint_verdicts(judge(warehouse, archive, limits))
     added, _ = together(
         warehouse.spark,
-        lambda: store_measurements(warehouse, judged),
+        lambda: store_measurements(warehouse, judged, event_span(judged)),
         lambda: log_once(warehouse["quarantine"], messages.quarantine_records(judged)),
     )
     ledger = stacked(

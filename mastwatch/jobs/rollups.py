@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from mastwatch.functions import times
 from mastwatch.operators import rollups
 from mastwatch.operators.frames import summarize
-from mastwatch.operators.joins import lookup, stacked
+from mastwatch.operators.joins import stacked
 from mastwatch.schemas import DAILY_KEY, HOURLY_KEY
 from mastwatch.session import pinned
 from mastwatch.sources.spans import Span
@@ -33,11 +33,8 @@ def refresh_hourly(warehouse: Warehouse, changes: DataFrame, token: str | None =
     """
     touched = pinned(rollups.with_hour(changes).select(*HOURLY_KEY).distinct())
     span = Span.of(touched, "hour_ts").widened(times.HOUR)
-    measurements, scores = (
-        lookup(rollups.with_hour(warehouse.read(name, span)), touched, HOURLY_KEY, "left_semi")
-        for name in ("cell_metrics", "anomaly_scores")
-    )
-    warehouse["hourly_cells"].upsert(rollups.hourly_cells(measurements, scores), token)
+    facts = warehouse.read_all("cell_metrics", "anomaly_scores", span=span)
+    warehouse["hourly_cells"].upsert(rollups.hourly_cells(*facts, only=touched), token)
 
 
 def refresh_daily(
@@ -51,11 +48,6 @@ def refresh_daily(
     changes = stacked(new_measurements, rollups.flags_by_site(new_scores, cells))
     touched = pinned(summarize(rollups.with_day(changes), DAILY_KEY, some_ts="min(event_ts)"))
     span = Span.of(touched, "some_ts").widened(times.DAY)
-    measurements, flags = (
-        lookup(rollups.with_day(rows), touched, DAILY_KEY, "left_semi")
-        for rows in (
-            warehouse.read("cell_metrics", span),
-            rollups.flags_by_site(warehouse.read("anomaly_scores", span), cells),
-        )
-    )
-    warehouse["daily_sites"].upsert(rollups.daily_sites(measurements, flags), token)
+    measurements, scores = warehouse.read_all("cell_metrics", "anomaly_scores", span=span)
+    days = rollups.daily_sites(measurements, rollups.flags_by_site(scores, cells))
+    warehouse["daily_sites"].upsert(days.join(touched, DAILY_KEY, "left_semi"), token)

@@ -21,7 +21,7 @@ ALERT_ID = "'ALT-' || upper(left(sha2(unix_micros(event_ts) || '@' || cell_id, 2
 
 
 def with_context(flags: DataFrame, measurements: DataFrame, cells: DataFrame) -> DataFrame:
-    """Put each flag beside its measurement and the cell's capacity; drop it if either is missing."""
+    """Put each flag beside its measurement and its cell's capacity; drop it if one is missing."""
     details = [name for name in flags.columns if name not in MEASUREMENT_KEY]
     measured = flags.join(measurements.select(*MEASUREMENT), MEASUREMENT_KEY)
     return with_capacity(measured, cells).select(*MEASUREMENT, "max_capacity_users", *details)

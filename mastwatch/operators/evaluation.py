@@ -9,7 +9,7 @@ from mastwatch.functions.numbers import ratio
 from mastwatch.functions.text import first_match
 from mastwatch.operators.detection import of_version
 from mastwatch.operators.frames import extend, summarize
-from mastwatch.operators.incidents import outside_incidents, with_incident_flag
+from mastwatch.operators.incidents import END_MICROS, outside_incidents, with_incident_flag
 from mastwatch.operators.joins import lookup, stacked
 from mastwatch.operators.sketches import approx_quantile
 from mastwatch.operators.timeline import running
@@ -123,7 +123,7 @@ def detection_by_incident(scores: DataFrame, incidents: DataFrame) -> DataFrame:
     spans = extend(
         incidents.select("incident_id", "cell_id", "incident_type", "start_ts", "end_ts"),
         first="unix_micros(start_ts)",
-        beyond=f"greatest(coalesce(unix_micros(end_ts) + 1, {times.FOREVER}L), unix_micros(start_ts))",
+        beyond=f"greatest({END_MICROS} + 1, unix_micros(start_ts))",
     )
     hulls = summarize(spans, ["cell_id"], first="min(first)", beyond="max(beyond)")
     marks = (

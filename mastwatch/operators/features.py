@@ -16,6 +16,8 @@ from mastwatch.operators.matching import latest_qualifying
 from mastwatch.operators.topology import with_capacity
 from mastwatch.schemas import MEASUREMENT_KEY, METRICS
 
+READINGS = [*MEASUREMENT_KEY, *METRICS, "network_status"]
+
 # The model's inputs, in the order in which trees refer to them.
 BASELINED = (
     "latency_ms",
@@ -53,19 +55,15 @@ _LOAD_FEATURES = {
 
 def known_rows(measurements: DataFrame, cells: DataFrame) -> DataFrame:
     """The readings of the measurements whose cell is known, with its capacity."""
-    return with_capacity(measurements.select(*MEASUREMENT_KEY, *METRICS, "network_status"), cells)
-
-
-def normal_rows(measurements: DataFrame, cells: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The known rows that no incident covers."""
-    return outside_incidents(known_rows(measurements, cells), incidents)
+    return with_capacity(measurements.select(*READINGS), cells)
 
 
-def with_predecessors(rows: DataFrame) -> DataFrame:
-    """Add ``prev_latency`` and ``prev_throughput`` from the cell's previous row, however old."""
-    return timeline.with_previous(
-        rows, prev_latency="latency_ms", prev_throughput="throughput_mbps"
-    )
+def sequenced_rows(measurements: DataFrame, cells: DataFrame) -> DataFrame:
+    """The known rows with the latency and throughput of their cell's previous row, however old."""
+    previous = {"prev_latency": "latency_ms", "prev_throughput": "throughput_mbps"}
+    # The window reads its input twice, so the join comes after it.
+    sequenced = timeline.with_previous(measurements.select(*READINGS), **previous)
+    return with_capacity(sequenced, cells).select(*READINGS, "max_capacity_users", *previous)
 
 
 def with_predecessors_on_arrival(arrivals: DataFrame, reports: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def with_predecessors_on_arrival(arrivals: DataFrame, reports: DataFrame) -> Dat
 
 def training_rows(measurements: DataFrame, cells: DataFrame, incidents: DataFrame) -> DataFrame:
     """The normal rows, each with its previous normal row, so that changes skip over incidents."""
-    return with_predecessors(normal_rows(measurements, cells, incidents))
+    return sequenced_rows(outside_incidents(measurements, incidents), cells)
 
 
 def cell_baselines(rows: DataFrame) -> DataFrame:
@@ -100,6 +98,12 @@ def cell_baselines(rows: DataFrame) -> DataFrame:
     return summarize(rows, ["cell_id"], samples="count(*)", **BASELINE_FIGURES)
 
 
+def normal_baselines(measurements: DataFrame, cells: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The baselines of the known cells, learned outside incidents."""
+    learned = cell_baselines(outside_incidents(measurements, incidents))
+    return learned.join(cells, "cell_id", "left_semi")
+
+
 def network_baseline(rows: DataFrame) -> dict[str, float]:
     """The figures of :func:`cell_baselines` over all rows, for cells that have none."""
     return summarize(rows, samples="count(*)", **BASELINE_FIGURES).first().asDict()

@@ -185,7 +185,7 @@ class _Scorer:
         return -np.exp2(-total / trees)
 
     def _rows_going_left(self, matrix: np.ndarray) -> np.ndarray:
-        """Per node, the rows at or below its threshold: those of the next lower one and a few more."""
+        """Per node, the rows at or below its threshold: those of the next lower one, and more."""
         word, bit = np.divmod(np.arange(matrix.shape[1]), 64)
         masks, words = np.uint64(1) << bit.astype(np.uint64), word[-1] + 1
         goes_left = np.empty((self._node_count, words), np.uint64)

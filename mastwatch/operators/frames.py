@@ -44,6 +44,6 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a few small files to all cores, ahead of costly work. Large inputs pass as they are."""
+    """Deal out a few small files to all cores ahead of costly work; leave large inputs alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if leaves_cores_idle(rows) else rows

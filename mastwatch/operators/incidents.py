@@ -22,7 +22,7 @@ from mastwatch.schemas import INCIDENT, INCIDENT_TYPES, SEVERITIES
 # Up to this many incidents per cell, testing a row against each beats sorting the rows.
 MAX_SCANNED_INCIDENTS = 256
 
-_END_MICROS = f"coalesce(unix_micros(end_ts), {times.FOREVER}L)"
+END_MICROS = f"coalesce(unix_micros(end_ts), {times.FOREVER}L)"
 
 # What a notice must satisfy, by the reason given when it does not.
 _START_CONSTRAINTS = {
@@ -41,7 +41,7 @@ _END_CONSTRAINTS = {
 
 def check_notices(feed: DataFrame, cells: DataFrame) -> DataFrame:
     """Every notice with the ``reason`` for rejecting it, or null."""
-    marked = mark_known(feed, cells, "cell_id", "_cell_known", spread_by="change_id")
+    marked = mark_known(feed, cells, ["cell_id"], "_cell_known", spread_by="change_id")
     as_start, as_end = first_failure(_START_CONSTRAINTS), first_failure(_END_CONSTRAINTS)
     checked = extend(marked, reason=f"IF(change_kind = 'started', {as_start}, {as_end})")
     return checked.drop("_cell_known")
@@ -87,7 +87,7 @@ def with_incident_flag(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     timeline, where a row is covered if the farthest end so far has not passed.
     """
     spans = incidents.selectExpr(
-        "cell_id", "unix_micros(start_ts) AS _from", f"{_END_MICROS} AS _until"
+        "cell_id", "unix_micros(start_ts) AS _from", f"{END_MICROS} AS _until"
     )
     if _few_per_cell(spans):
         pieces = _disjoint(spans).withColumnRenamed("cell_id", "_cell")
@@ -129,7 +129,7 @@ def with_incident_type(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     offers = incidents.selectExpr(
         "cell_id",
         "unix_micros(start_ts) AS at",
-        f"-{_END_MICROS} AS level",
+        f"-{END_MICROS} AS level",
         "struct(incident_id, incident_type) AS offer",
     )
     return latest_qualifying(askers, offers).select(*rows.columns, "offer.incident_type")

@@ -41,11 +41,10 @@ def lookup(
 
 
 def mark_known(
-    facts: DataFrame, dimension: DataFrame, key: str, marker: str, spread_by: str
+    facts: DataFrame, dimension: DataFrame, on: list[str], marker: str, spread_by: str = "event_ts"
 ) -> DataFrame:
-    """Add the boolean ``marker``: whether ``key`` occurs in a dimension that holds it once."""
-    known = dimension.selectExpr(key, f"true AS {marker}")
-    marked = lookup(facts, known, [key], "left", spread_by)
+    """Add the boolean ``marker``: whether the key occurs in a dimension that holds it once."""
+    marked = lookup(facts, dimension.selectExpr(*on, f"true AS {marker}"), on, "left", spread_by)
     return marked.withColumn(marker, F.expr(f"{marker} IS NOT NULL"))
 
 

@@ -175,7 +175,7 @@ def written_by_partition(
 
 
 def consumer_lag(offsets: DataFrame) -> DataFrame:
-    """Per poll, the messages not read yet. Without a commit the reader is at the oldest one kept."""
+    """Per poll, the messages not read yet. Without a commit the reader is at the oldest one."""
     position = "IF(committed_offset >= 0, committed_offset, low_offset)"
     return summarize(
         offsets,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from mastwatch.functions import times
 from mastwatch.operators.frames import extend, spread, summarize
-from mastwatch.operators.joins import crowded_groups, lookup, stacked
+from mastwatch.operators.joins import crowded_groups, fits_broadcast, lookup, mark_known, stacked
 from mastwatch.operators.quantiles import bracketed_percentile, percentile_of_sorted
 from mastwatch.schemas import DAILY_KEY, HOURLY, HOURLY_KEY
 from mastwatch.settings import REPORT_PERIOD
@@ -39,36 +39,42 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 
 def hourly_cells(
-    measurements: DataFrame, scores: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS
+    measurements: DataFrame,
+    scores: DataFrame,
+    only: DataFrame | None = None,
+    max_gathered_rows: int = MAX_GATHERED_ROWS,
 ) -> DataFrame:
-    """Per cell and UTC hour with measurements: means, exact p95 latency, peak users and counts."""
-    anomalies = summarize(
-        with_hour(scores.where("is_anomaly")), HOURLY_KEY, anomaly_count="count(*)"
-    )
-    figures = _hourly_figures(with_hour(measurements), max_gathered_rows)
-    counted = figures.join(anomalies, HOURLY_KEY, "left").fillna({"anomaly_count": 0})
-    return counted.select(*HOURLY)
-
+    """Per cell and UTC hour with measurements: means, exact p95 latency, peak users and counts.
 
-def _hourly_figures(rows: DataFrame, max_gathered_rows: int) -> DataFrame:
+    ``only`` restricts the result to some cell-hours. The measurements are first counted, to find
+    the floods: cell-hours whose latencies are too many to sort in one task.
+    """
+    rows = with_hour(measurements)
     crowded = crowded_groups(rows, HOURLY_KEY, max_gathered_rows)
+    # A short list filters the rows as they are read. A long one is cheaper to apply to the result.
+    if only is not None and fits_broadcast(only):
+        rows, only = lookup(rows, only, HOURLY_KEY, "left_semi"), None
     if crowded is None:
-        return _gathered_figures(rows)
-    floods = lookup(rows, crowded, HOURLY_KEY, "left_semi")
-    p95 = bracketed_percentile(floods, HOURLY_KEY, "latency_ms", _P95, "p95_latency_ms")
-    return _gathered_figures(lookup(rows, crowded, HOURLY_KEY, "left_anti")).unionByName(
-        summarize(floods, HOURLY_KEY, **_HOURLY_FIGURES).join(p95, HOURLY_KEY)
-    )
+        figures = _hourly_figures(spread(rows, *HOURLY_KEY), gathered="true")
+    else:
+        figures = _hourly_figures_with_floods(rows, crowded)
+    if only is not None:
+        figures = figures.join(only, HOURLY_KEY, "left_semi")
+    flags = summarize(with_hour(scores.where("is_anomaly")), HOURLY_KEY, anomaly_count="count(*)")
+    return figures.join(flags, HOURLY_KEY, "left").fillna({"anomaly_count": 0}).select(*HOURLY)
+
+
+def _hourly_figures(rows: DataFrame, gathered: str) -> DataFrame:
+    latencies = f"sort_array(collect_list(IF({gathered}, latency_ms, NULL)))"
+    figures = summarize(rows, HOURLY_KEY, **_HOURLY_FIGURES, latencies=latencies)
+    return extend(figures, p95_latency_ms=percentile_of_sorted("latencies", _P95)).drop("latencies")
 
 
-def _gathered_figures(rows: DataFrame) -> DataFrame:
-    figures = summarize(
-        spread(rows, *HOURLY_KEY),
-        HOURLY_KEY,
-        **_HOURLY_FIGURES,
-        latencies="sort_array(collect_list(latency_ms))",
-    )
-    return extend(figures, p95_latency_ms=percentile_of_sorted("latencies", _P95)).drop("latencies")
+def _hourly_figures_with_floods(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    marked = mark_known(rows, crowded, HOURLY_KEY, "is_flood")
+    floods = bracketed_percentile(marked.where("is_flood"), HOURLY_KEY, "latency_ms", _P95, "p95")
+    figures = _hourly_figures(marked, gathered="NOT is_flood").join(floods, HOURLY_KEY, "left")
+    return extend(figures, p95_latency_ms="coalesce(p95_latency_ms, p95)")
 
 
 def flags_by_site(scores: DataFrame, cells: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def daily_sites(
         flags="int(is_anomaly IS NOT NULL)",
     )
     if not parts.isStreaming:
-        # To take the minimum of a text, Spark sorts the aggregate's whole input; so shrink it first.
+        # For the minimum of a text Spark sorts the aggregate's whole input, so shrink that first.
         parts = summarize(parts, [*DAILY_KEY, "region"], **_DAILY_TOTALS)
     totals = summarize(parts, DAILY_KEY, region="min(region)", **_DAILY_TOTALS)
     return totals.where("reports > 0").selectExpr(

@@ -77,7 +77,7 @@ def _payload_json() -> str:
 def local_tickets(
     alerts: DataFrame, tickets_so_far: int, opened_ts: str, order: list[Column | str]
 ) -> DataFrame:
-    """One ticket per alert, numbered on without gaps in ``order``. ``opened_ts`` is an expression."""
+    """One ticket per alert, numbered on in ``order`` and dated by the expression ``opened_ts``."""
     return number_rows(alerts, "nth", *order).selectExpr(
         "md5('ticket for ' || alert_id) AS sys_id",
         f"format_string('INC%07d', nth + {tickets_so_far}L) AS ticket_number",

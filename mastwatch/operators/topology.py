@@ -39,7 +39,7 @@ def check_site_records(feed: DataFrame) -> DataFrame:
 def check_cell_records(feed: DataFrame, sites: DataFrame) -> DataFrame:
     """All other records, each with the ``reason`` why it is no acceptable cell, or null."""
     records = feed.where("NOT entity <=> 'site'")
-    marked = mark_known(records, sites, "site_id", "_site_known", spread_by="change_id")
+    marked = mark_known(records, sites, ["site_id"], "_site_known", spread_by="change_id")
     return extend(marked, reason=first_failure(_CELL_CONSTRAINTS)).drop("_site_known")
 
 

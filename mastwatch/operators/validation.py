@@ -13,6 +13,8 @@ A judged message carries the first ``stage`` that it fails, with an ``error_clas
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import documents, times
@@ -60,14 +62,12 @@ def parse(messages: DataFrame, value: str = "msg_value") -> DataFrame:
             END""",
         absent_fields=f"concat_ws(', ', {absent})",
     )
-    # One step per kind of field keeps each generated method small enough for the JIT compiler.
-    for kinds in (["string"], ["timestamp"], ["int", "double"]):
-        fields = [field for field in FIELDS if field.kind in kinds]
-        read = extend_once(read, **{f.column: read_field(f, "_members", "_text") for f in fields})
-    typed = {field.column: f"{fit_field(field)} AS {field.column}" for field in FIELDS}
-    return read.selectExpr(
-        *messages.columns, "shape", "absent_fields", *(typed[name] for name in MEASUREMENT)
-    )
+    # A few fields per step keep each generated method small enough for the JIT compiler.
+    for fields in batched(FIELDS, 4):
+        values = {f"_{field.column}": read_field(field, "_members", "_text") for field in fields}
+        read = extend_once(read, **values)
+    typed = extend_once(read, **{f.column: fit_field(f, f"_{f.column}") for f in FIELDS})
+    return typed.select(*messages.columns, "shape", "absent_fields", *MEASUREMENT)
 
 
 def route_by_age(limits: AgeLimits) -> str:
@@ -101,7 +101,7 @@ def check_events(messages: DataFrame, limits: AgeLimits = AgeLimits()) -> DataFr
         (f"{route} = 'future'", "'timestamp is in the future'"),
     ]
     stage = first_match((failure, str(stage)) for stage, failure in failures.items())
-    judged = extend(
+    judged = extend_once(
         extend_once(parse(messages), stage=stage),
         error_class=first_match((f"stage = {n}", quoted(c)) for n, c in _ERROR_CLASS.items()),
         error_reason=first_match(reasons, f"'timestamp too old (' || {whole_seconds} || 's)'"),
@@ -120,8 +120,8 @@ def _field_complaints() -> list[tuple[str, str]]:
 
 def check_topology(checked: DataFrame, cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Apply stage 6 to the result of :func:`check_events`."""
-    marked = mark_known(checked, cells, "cell_id", "_cell_known", spread_by="msg_offset")
-    marked = mark_known(marked, sites, "site_id", "_site_known", spread_by="msg_offset")
+    marked = mark_known(checked, cells, ["cell_id"], "_cell_known", spread_by="msg_offset")
+    marked = mark_known(marked, sites, ["site_id"], "_site_known", spread_by="msg_offset")
     unknown = f"{IS_VALID} AND NOT (_cell_known AND _site_known)"
     reason = "IF(_cell_known, 'unknown site_id: ' || site_id, 'unknown cell_id: ' || cell_id)"
     judged = extend(

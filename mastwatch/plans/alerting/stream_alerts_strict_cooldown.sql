@@ -2,7 +2,8 @@
 WITH RECURSIVE arrivals AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY cell_id ORDER BY detected_ts, event_ts, model_version) AS nth
+        row_number() OVER (PARTITION BY cell_id ORDER BY detected_ts, event_ts, model_version)
+            AS nth
     FROM graded_flags
 ),
 alerted AS (

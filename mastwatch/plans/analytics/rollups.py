@@ -19,7 +19,7 @@ from mastwatch.streaming import analytics
 def rollup_hourly_cells(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Build and return the hourly table: means, exact p95 latency, peak users and counts per cell."""
+    """Build the hourly table per cell: means, exact p95 latency, peak users and counts."""
     warehouse = open_warehouse(spark, source, out_dir)
     rollups.rebuild_hourly(warehouse)
     return warehouse.read("hourly_cells")
@@ -28,7 +28,7 @@ def rollup_hourly_cells(
 def rollup_daily_sites(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Build and return the daily table: means, peak users, outage minutes and anomalies per site."""
+    """Build the daily table per site: means, peak users, outage minutes and anomalies."""
     warehouse = open_warehouse(spark, source, out_dir)
     rollups.rebuild_daily(warehouse)
     return warehouse.read("daily_sites")
@@ -45,8 +45,8 @@ def refresh_rollups_after_ingest(
     if warehouse["hourly_cells"].is_new():
         rollups.rebuild_hourly(warehouse)
     known_hours = warehouse.read("hourly_cells").selectExpr(*HOURLY_KEY, "true AS was_known")
-    valid = validation.without_valid_bytes(judged_log(warehouse).where(validation.IS_VALID))
-    added = ingestion.store_measurements(warehouse, pinned(valid))
+    valid = pinned(judged_log(warehouse).where(validation.IS_VALID).drop("msg_key", "msg_value"))
+    added = ingestion.store_measurements(warehouse, valid, ingestion.event_span(valid))
     rollups.refresh_hourly(warehouse, added)
     gains = summarize(with_hour(added), HOURLY_KEY, rows_added="count(*)")
     changed = warehouse.read("hourly_cells").join(gains, HOURLY_KEY)
@@ -91,7 +91,7 @@ def approx_hourly_p95(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_region_latency_p95(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated daily p95 latency per region and technology, which no average of hours gives."""
+    """The estimated daily p95 latency per region and technology, which no mean of hours gives."""
     return sketches.daily_region_p95(open_warehouse(spark, source).read("cell_metrics"))
 
 

@@ -15,7 +15,9 @@ AS_OF = datetime(2025, 6, 3, 22, 30, tzinfo=timezone.utc)
 LOG_END = AS_OF + timedelta(hours=4)
 
 NETWORK_VIEW = View(AS_OF - timedelta(hours=12), AS_OF)
-REGIONAL_5G_VIEW = replace(NETWORK_VIEW, regions=("Arvenmoor", "Belquist Bay"), technologies=("5G",))
+REGIONAL_5G_VIEW = replace(
+    NETWORK_VIEW, regions=("Arvenmoor", "Belquist Bay"), technologies=("5G",)
+)
 INGESTION_VIEW = View(LOG_END - timedelta(hours=3), LOG_END)
 
 # Entry points train on as little as one tree's sample, so that small networks get a model too.

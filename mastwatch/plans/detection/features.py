@@ -22,12 +22,11 @@ def training_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def cell_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """What is normal for each cell: every metric's mean and spread outside incidents."""
-    normal = features.normal_rows(*open_warehouse(spark, source).read_all(*_LABELLED_HISTORY))
-    return features.cell_baselines(normal)
+    return features.normal_baselines(*open_warehouse(spark, source).read_all(*_LABELLED_HISTORY))
 
 
 def global_baseline(spark: SparkSession, source: Source) -> DataFrame:
-    """Every metric's mean and spread across the network, the fallback for cells without their own."""
+    """Every metric's mean and spread across the network, for cells without their own."""
     measurements, cells, incidents = open_warehouse(spark, source).read_all(*_LABELLED_HISTORY)
     return features.network_baselines_by_scope(features.known_rows(measurements, cells), incidents)
 
@@ -35,13 +34,13 @@ def global_baseline(spark: SparkSession, source: Source) -> DataFrame:
 def feature_frame(spark: SparkSession, source: Source) -> DataFrame:
     """The model's 17 features for every measurement of a known cell."""
     warehouse = open_warehouse(spark, source)
-    known = features.known_rows(*warehouse.read_all("cell_metrics", "cells"))
+    tables = warehouse.read_all("cell_metrics", "cells")
     baselines, fallback = together(
         spark,
         lambda: staged(cell_baselines(spark, warehouse)),
-        lambda: features.network_baseline(known),
+        lambda: features.network_baseline(features.known_rows(*tables)),
     )
-    described = features.with_features(features.with_predecessors(known), baselines, fallback)
+    described = features.with_features(features.sequenced_rows(*tables), baselines, fallback)
     return described.select(*MEASUREMENT_KEY, "features.*")
 
 
@@ -53,17 +52,17 @@ def unscored_backlog(
 ) -> DataFrame:
     """The measurements that a version has not scored, with predecessors, in batches by age."""
     warehouse = open_warehouse(spark, source)
-    known = features.known_rows(*warehouse.read_all("cell_metrics", "cells"))
-    details = [
+    sequenced = features.sequenced_rows(*warehouse.read_all("cell_metrics", "cells"))
+    backlog = detection.unscored(sequenced, warehouse.read("anomaly_scores"), version).select(
+        *MEASUREMENT_KEY,
         "latency_ms",
         "throughput_mbps",
         "max_capacity_users",
         "prev_latency",
         "prev_throughput",
-    ]
-    sequenced = features.with_predecessors(known).select(*MEASUREMENT_KEY, *details)
-    backlog = detection.unscored(sequenced, warehouse.read("anomaly_scores"), version)
-    return detection.in_batches(backlog, batch_rows).select(*MEASUREMENT_KEY, "batch_no", *details)
+    )
+    batched = detection.in_batches(backlog, batch_rows)
+    return batched.select(*MEASUREMENT_KEY, "batch_no", *backlog.drop(*MEASUREMENT_KEY).columns)
 
 
 def stream_load_features(

@@ -85,7 +85,8 @@ def save_and_load_model(
         training_rows(spark, warehouse), loaded.baselines, loaded.fallback
     )
     rescored = forest.with_raw_score(described, loaded.nodes, "reloaded_score")
-    changed = scored.join(rescored, MEASUREMENT_KEY, "full").where("NOT raw_score <=> reloaded_score")
+    both = scored.join(rescored, MEASUREMENT_KEY, "full")
+    changed = both.where("NOT raw_score <=> reloaded_score")
     trees = forest.describe_trees(spark.createDataFrame(loaded.nodes, forest.NODE_SCHEMA))
     return trees.selectExpr(
         "tree_id",

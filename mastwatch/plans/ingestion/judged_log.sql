@@ -68,8 +68,11 @@ staged AS (
 )
 SELECT
     *,
-    ['schema_fail', 'missing_field', 'range_fail', 'schema_fail', 'range_fail', 'schema_fail'][stage]
-        AS error_class,
+    CASE
+        WHEN stage IN (1, 4, 6) THEN 'schema_fail'
+        WHEN stage = 2 THEN 'missing_field'
+        WHEN stage IN (3, 5) THEN 'range_fail'
+    END AS error_class,
     CASE
         WHEN shape = 'invalid' THEN 'invalid json'
         WHEN stage = 1 THEN 'payload is not an object'

@@ -23,7 +23,8 @@ def quality_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def data_freshness(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """How old the newest measurement is, overall and per cell, so that silent cells stand out."""
-    return quality.freshness(*open_warehouse(spark, source).read_all("cell_metrics", "cells"), as_of)
+    measurements, cells = open_warehouse(spark, source).read_all("cell_metrics", "cells")
+    return quality.freshness(measurements, cells, as_of)
 
 
 def consumer_lag(spark: SparkSession, source: Source) -> DataFrame:

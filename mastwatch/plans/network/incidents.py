@@ -16,7 +16,7 @@ from mastwatch.sources.warehouse import Source, open_warehouse
 def record_incident_labels(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed of start and end notices, and return all incidents as they stand afterwards."""
+    """Apply the feed of start and end notices, and return all incidents as they then stand."""
     warehouse = open_warehouse(spark, source, out_dir)
     network.record_incidents(warehouse, warehouse.read("incident_feed"))
     return warehouse.read("incidents").select(*INCIDENT, "created_ts")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.folders import Folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,8 +34,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> Folder:
+    """This package's part of ``spark.checkpoint.dir``, which every executor can reach.
 
     A local session without the setting gets a temporary folder; a cluster must name one.
     """
@@ -46,12 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="mastwatch-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/mastwatch/{label}-{uuid.uuid4().hex}"
+    return Folder(spark, folder) / "mastwatch"
 
 
 def pinned(rows: DataFrame) -> DataFrame:
@@ -63,9 +59,9 @@ def pinned(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that readers prune columns and see the true size."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = (shared_folder(spark).scratch() / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

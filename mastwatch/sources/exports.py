@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from mastwatch.folders import Folder
 from mastwatch.functions.documents import as_json
 from mastwatch.schemas import ddl
-from mastwatch.sources.folders import Folder
 
 
 def to_json_records(rows: DataFrame) -> DataFrame:

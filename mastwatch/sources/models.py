@@ -7,12 +7,12 @@ import re
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from mastwatch.folders import Folder
 from mastwatch.operators.detection import Model
 from mastwatch.operators.features import BASELINE_FIGURES
 from mastwatch.operators.forest import NODE_SCHEMA
 from mastwatch.schemas import ddl
 from mastwatch.session import together
-from mastwatch.sources.folders import Folder
 from mastwatch.sources.tables import single_row
 
 _FIGURES = dict.fromkeys(BASELINE_FIGURES, "double")

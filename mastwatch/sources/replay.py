@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.sources.folders import Folder
+from mastwatch.folders import Folder
 
 _MIN_FILE_ROWS = 4_000
 

@@ -24,7 +24,7 @@ class Span:
 
     @classmethod
     def since(cls, start: datetime) -> Span:
-        return cls.between(start, datetime.max)
+        return cls(times.to_micros(start), times.FOREVER)
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Span:
@@ -52,7 +52,8 @@ class Span:
         return Span(self.first // step * step, (self.last // step + 1) * step - 1, self.days)
 
     def holds_time(self, ts: str) -> str:
-        return f"{ts} >= timestamp_micros({self.first}L) AND {ts} <= timestamp_micros({self.last}L)"
+        after, before = f">= timestamp_micros({self.first}L)", f"<= timestamp_micros({self.last}L)"
+        return f"{ts} {after}" if self.last >= times.FOREVER else f"{ts} {after} AND {ts} {before}"
 
     def holds_day(self, date: str) -> str:
         if self.days:

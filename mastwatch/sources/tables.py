@@ -15,15 +15,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastwatch.folders import Folder
 from mastwatch.functions import times
 from mastwatch.operators.ranking import latest_per
 from mastwatch.schemas import TableSpec, ddl
-from mastwatch.sources.folders import Folder
 from mastwatch.sources.spans import Span
 
 # A revisable table without day partitions is rewritten whole once it has this many commits.
 COMPACT_AFTER = 24
 
+# Every task writes a file for each day among its rows. With more cores than this, rows are first
+# gathered by day into parts of even size, so that a wide write does not leave countless tiny files.
+MAX_WRITERS_PER_DAY = 64
+
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
@@ -188,6 +192,8 @@ class Table:
         if not self.spec.dated_by:
             return rows.selectExpr(*typed).write
         dated = rows.selectExpr(*typed, f"{times.utc_date(self.spec.dated_by)} AS day")
+        if self.spark.sparkContext.defaultParallelism > MAX_WRITERS_PER_DAY:
+            dated = dated.hint("rebalance", "day")
         return dated.sortWithinPartitions("day", self.spec.dated_by).write.partitionBy("day")
 
 

@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.folders import Folder
 from mastwatch.schemas import TABLES
-from mastwatch.session import new_folder
-from mastwatch.sources.folders import Folder
+from mastwatch.session import shared_folder
 from mastwatch.sources.models import ModelStore
 from mastwatch.sources.replay import Pace, Replay
 from mastwatch.sources.spans import Span
 from mastwatch.sources.tables import Table
 
+_SOURCE_NOTE = "_source"
+
 
 class Warehouse:
     """The tables under ``root``, each starting as a copy of ``<source>/<table>.parquet``.
 
-    ``source`` is only ever read, and a table that it lacks starts empty. Without a ``root`` the
-    warehouse is a working copy in a new folder under ``spark.checkpoint.dir``.
+    ``source`` is only ever read, and a table that it lacks starts empty. The root remembers its
+    source, which therefore needs naming only once. Without a ``root`` the warehouse is a working
+    copy in a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, root or new_folder(spark, "warehouse"))
-        self.source = Folder(spark, source) if source else None
+        self.root = Folder(spark, root) if root else shared_folder(spark) / uuid.uuid4().hex
+        remembered = self.root.read_note(_SOURCE_NOTE) if root else None
+        self.source = Folder(spark, source or remembered) if source or remembered else None
         if self.source and not self.source.exists():
             raise FileNotFoundError(f"no folder of tables at {self.source.path}")
+        if remembered and remembered != self.source.uri:
+            raise ValueError(f"{root} is a copy of {remembered}, not of {source}")
+        if root and source and not remembered:
+            self.root.write_note(_SOURCE_NOTE, self.source.uri)
         self.models = ModelStore(self.root / "models")
         self._tables: dict[str, Table] = {}
 
@@ -66,7 +75,7 @@ Source = str | Warehouse
 
 
 def open_warehouse(spark: SparkSession, source: Source, out_dir: str | None = None) -> Warehouse:
-    """``source`` itself if it is a warehouse, else a copy of that folder's tables in ``out_dir``."""
+    """``source`` itself if it is a warehouse, else a copy of the folder's tables in ``out_dir``."""
     if not isinstance(source, Warehouse):
         return Warehouse(spark, root=out_dir, source=source)
     if out_dir:

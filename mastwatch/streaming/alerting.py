@@ -36,7 +36,7 @@ class AlertEngine:
     """Polls for due anomalies, on a clock that the arriving scores drive.
 
     A poll is complete once a later score has arrived. Anomalies whose poll is still to come wait
-    in ``waiting_anomalies``, and cooldowns are read from the alert table, so both outlive a restart.
+    in ``waiting_anomalies`` and cooldowns come from the alert table, so both outlive a restart.
     """
 
     warehouse: Warehouse

@@ -56,7 +56,8 @@ def start_daily_rollup(
     trigger: Trigger = WITHOUT_PAUSE,
 ) -> StreamingQuery:
     """Keep ``daily_sites`` current from two streams, with one row of state per site and day."""
-    daily = rollups.daily_sites(measurements, rollups.flags_by_site(scores, warehouse.read("cells")))
+    flags = rollups.flags_by_site(scores, warehouse.read("cells"))
+    daily = rollups.daily_sites(measurements, flags)
     upsert = warehouse["daily_sites"].upsert
     return runner.start(daily, warehouse, "daily_rollup", upsert, trigger, "update")
 

@@ -15,7 +15,7 @@ from mastwatch.operators.joins import lookup
 from mastwatch.operators.ranking import latest_per
 from mastwatch.operators.rollups import with_hour
 from mastwatch.operators.topology import with_capacity
-from mastwatch.schemas import HOURLY_KEY, MEASUREMENT_KEY, METRICS
+from mastwatch.schemas import HOURLY_KEY
 from mastwatch.session import pinned, together
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
@@ -79,7 +79,7 @@ def _start_sequenced(
         span = Span.of(hours, "hour_ts").widened(times.HOUR)
         nearby = lookup(with_hour(clean.read(span)).select(*report), hours, HOURLY_KEY, "left_semi")
         earlier = last_reports.revisions()
-        readings = batch.select(*MEASUREMENT_KEY, *METRICS, "network_status", "processed_ts")
+        readings = batch.select(*features.READINGS, "processed_ts")
         sequenced = features.with_predecessors_on_arrival(
             with_capacity(readings, warehouse.read("cells")), nearby.unionByName(earlier)
         )

@@ -67,7 +67,7 @@ class LiveServices:
                 self.queries[name] = self._starters[name]()
 
     def stop(self, *names: str) -> None:
-        """Stop the named services, or all. A batch that is cut short is redone on the next start."""
+        """Stop the named services, or all. A batch that is cut short is redone on restart."""
         for name in names or list(self.queries):
             self.queries.pop(name).stop()
 

@@ -6,6 +6,7 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -107,7 +108,7 @@ def rows(result: DataFrame) -> list[dict]:
 def pairs(result: DataFrame, key: str, *values: str) -> dict:
     """The values of each row by its key, which must be unique."""
     found = rows(result)
-    picked = [tuple(row[name] for name in values) if values[1:] else row[values[0]] for row in found]
+    picked = map(itemgetter(*values), found)
     mapping = dict(zip((row[key] for row in found), picked))
     assert len(mapping) == len(found)
     return mapping

@@ -17,7 +17,8 @@ def plan_of(result) -> str:
 
 
 def test_an_empty_network_has_zero_counts_and_no_means(spark):
-    tables = {name: frame(spark, name, []) for name in ("cell_metrics", "anomaly_scores", "incidents")}
+    names = ("cell_metrics", "anomaly_scores", "incidents")
+    tables = {name: frame(spark, name, []) for name in names}
     tiles = kpis.dashboard_tiles(*tables.values(), View(at(-60), NOW))
     assert [tuple(row) for row in tiles.collect()] == [(0, None, 0, None, None, 0)]
     alerts = frame(spark, "alerts", [alert("A1"), alert("A2", created_ts=at(minutes=-15))])

@@ -42,7 +42,8 @@ def test_published_dead_letters_can_be_replayed(spark, duck, tables):
 def test_replayed_payloads_are_unchanged(spark, duck, tables):
     replayed = streams.replay_dead_letters(spark, tables)
     assert_same(replayed.drop("new_value"), defined(duck, "replayable_letters"))
-    letters = {(row["msg_partition"], row["msg_offset"]): row for row in query(duck, "FROM dead_letters")}
+    stored = query(duck, "FROM dead_letters")
+    letters = {(row["msg_partition"], row["msg_offset"]): row for row in stored}
     for row in rows(replayed):
         letter = json.loads(letters[row["msg_partition"], row["msg_offset"]]["msg_value"])
         assert json.loads(row["new_value"]) == letter["payload"]
@@ -129,7 +130,8 @@ def test_snapshot_panels(spark, duck, tables):
     assert_same(latest.drop(*MEASURED), newest)
     assert all(row[name] >= 0 for row in rows(latest) for name in MEASURED)
     series = quality.quality_series(spark, tables).drop(*MEASURED)
-    in_range = [r for r in expected if INGESTION_VIEW.start <= r["snapshot_ts"] <= INGESTION_VIEW.end]
+    start, end = INGESTION_VIEW.start, INGESTION_VIEW.end
+    in_range = [row for row in expected if start <= row["snapshot_ts"] <= end]
     assert_same(series, [{name: row[name] for name in series.columns} for row in in_range])
     assert [row["snapshot_ts"] for row in rows(series)] == [row["snapshot_ts"] for row in in_range]
 
@@ -172,9 +174,11 @@ def test_cell_analysis_gathers_the_single_listings(spark, duck, tables):
     analysis = cell_analysis(spark, tables).cache()
     assert_same(analysis.select("current_metrics.*"), defined(duck, "latest_cell_metrics"))
     history = analysis.selectExpr("cell_id", "posexplode(recent_history)")
-    assert_same(history.selectExpr("cell_id", "pos + 1 AS place", "col.*"), defined(duck, "cell_history"))
+    numbered = history.selectExpr("cell_id", "pos + 1 AS place", "col.*")
+    assert_same(numbered, defined(duck, "cell_history"))
     reporting = {row["cell_id"] for row in rows(analysis.select("cell_id"))}
-    for part, name in (("latest_score", "latest_cell_scores"), ("latest_alert", "latest_cell_alerts")):
+    parts = {"latest_score": "latest_cell_scores", "latest_alert": "latest_cell_alerts"}
+    for part, name in parts.items():
         found = analysis.where(f"{part} IS NOT NULL").select("cell_id", f"{part}.*")
         assert_same(found, [row for row in defined(duck, name) if row["cell_id"] in reporting])
     assert analysis.where("size(explanation.evidence) >= 3").count() == len(reporting)

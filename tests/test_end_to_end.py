@@ -68,7 +68,8 @@ def test_scores_find_the_incidents(spark, trained, labelled, scoring):
     for row in scores:
         seen = labelled[key_of(row)]
         is_down = seen["network_status"] == "DOWN"
-        assert row["forced"] == (is_down or seen["throughput_mbps"] < 1 or seen["packet_loss_pct"] > 50)
+        is_stalled = seen["throughput_mbps"] < 1 or seen["packet_loss_pct"] > 50
+        assert row["forced"] == (is_down or is_stalled)
         assert row["is_anomaly"] == (row["anomaly_score"] < 0)
         assert not row["forced"] or row["anomaly_score"] <= -0.25
         flags[seen["in_incident"]].append(row["is_anomaly"])
@@ -93,12 +94,13 @@ def test_a_loaded_model_scores_like_the_saved_one(spark, small_tables):
 
 
 def test_retraining_stores_and_evaluates_both_models(spark, tables, labelled, tmp_path):
-    report = {r["model_name"]: r for r in rows(models.retrain_and_compare(spark, tables, str(tmp_path)))}
+    compared = rows(models.retrain_and_compare(spark, tables, str(tmp_path)))
+    report = {row["model_name"]: row for row in compared}
     normal = [row["event_ts"] for row in labelled.values() if not row["in_incident"]]
     assert report["full"]["train_rows"] == len(normal)
     assert report["early"]["train_rows"] == sum(ts < defaults.EARLY_TRAINING_END for ts in normal)
     for row in report.values():
-        assert (row["samples"], row["incident_rows"]) == (len(labelled), len(labelled) - len(normal))
+        assert row["samples"] == len(labelled) == row["incident_rows"] + len(normal)
         assert row["recall"] >= 0.7
     assert report["full"]["false_positive_rate"] <= 0.04
     files = Path(tmp_path, "reports", "evaluation").glob("*/part-*")
@@ -150,5 +152,6 @@ def test_live_services_catch_up_after_one_was_stopped_alone(spark, small_tables)
     use_tables_of(duck, warehouse, "cell_metrics", "anomaly_scores", "alerts")
     assert_same(warehouse.read("hourly_cells"), defined(duck, "rollup_hourly_cells"))
     assert_same(warehouse.read("daily_sites"), defined(duck, "rollup_daily_sites"))
-    assert not query(duck, "SELECT 1 FROM alerts GROUP BY cell_id, event_ts HAVING count(cell_id) > 1")
+    repeats = "SELECT cell_id FROM alerts GROUP BY cell_id, event_ts HAVING count(cell_id) > 1"
+    assert not query(duck, repeats)
     assert min(row["created_ts"] for row in rows(warehouse["alerts"].added())) >= defaults.AS_OF

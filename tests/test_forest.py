@@ -149,13 +149,13 @@ def test_a_forest_too_large_to_broadcast_is_refused(spark, cloud):
 def test_features_of_stuck_sensors_first_rows_and_unseen_cells(spark, either_join):
     data = [measurement(at(i), latency_ms=0.1, throughput_mbps=10.0 * i) for i in (1, 3)]
     data.append(measurement(at(5), cell_id="C2", throughput_mbps=50.0, latency_ms=float("nan")))
-    known = features.known_rows(
+    tables = (
         frame(spark, "cell_metrics", [*data, measurement(cell_id="unknown")]),
         frame(spark, "cells", [cell("C1", max_capacity_users=60), cell("C2")]),
     )
-    seen = known.where("cell_id = 'C1'")
+    seen = features.known_rows(*tables).where("cell_id = 'C1'")
     described = features.with_features(
-        features.with_predecessors(known),
+        features.sequenced_rows(*tables),
         features.cell_baselines(seen),
         features.network_baseline(seen),
     ).select("event_ts", "features.*")
@@ -189,7 +189,8 @@ def test_a_saved_model_is_reused_until_it_is_unreadable(history):
 
 def test_each_measurement_is_scored_once(history):
     model = jobs.load_or_train(history, SMALL)
-    first = pairs(jobs.score_backlog(history, [model], NOW).where("forced"), "event_ts", "anomaly_score")
+    outages = jobs.score_backlog(history, [model], NOW).where("forced")
+    first = pairs(outages, "event_ts", "anomaly_score")
     assert first == {NOW: -0.25}
     assert jobs.score_backlog(history, [model], NOW).isEmpty()
     odd = measurement(at(10), cell_id="C3", latency_ms=900.0, throughput_mbps=5.0)

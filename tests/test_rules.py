@@ -89,7 +89,8 @@ def test_causes_are_tried_in_order(spark, either_join):
 def test_congestion_needs_a_baseline(spark):
     for learned in (None, baselines(spark, 0.0)):
         (row,) = rows(explanations.diagnose(situations(spark, [CROWDED]), learned))
-        assert (row["possible_cause"], row["baseline_throughput"]) == ("MULTIVARIATE_ANOMALY", 149.9)
+        assert row["possible_cause"] == "MULTIVARIATE_ANOMALY"
+        assert row["baseline_throughput"] == 149.9
 
 
 def test_evidence_and_actions(spark):

@@ -72,7 +72,11 @@ def test_compaction_keeps_rows_and_streams_do_not_see_it(spark, warehouse):
     table, streamed = warehouse["cell_metrics"], []
     table.compact()
     runner.start(
-        table.stream(), warehouse, "tap", lambda b, _: streamed.extend(rows(b)), runner.UNTIL_DRAINED
+        table.stream(),
+        warehouse,
+        "tap",
+        lambda batch, token: streamed.extend(rows(batch)),
+        runner.UNTIL_DRAINED,
     ).awaitTermination()
     assert table.read().count() == len(streamed) == 12
 
@@ -82,7 +86,8 @@ def test_a_span_skips_other_days(spark, warehouse):
     for file in Path(warehouse.root.path).glob("cell_metrics/*/day=2025-06-04/*.parquet"):
         # Made-up garbage, so that touching this day fails the read.
         file.write_bytes(b"not parquet")
-    span = Span.of(frame(spark, "cell_metrics", [measurement(at(hours=h)) for h in (0, 48)]), "event_ts")
+    touching = frame(spark, "cell_metrics", [measurement(at(hours=h)) for h in (0, 48)])
+    span = Span.of(touching, "event_ts")
     assert warehouse.read("cell_metrics", span).count() == 3
     assert warehouse.read("cell_metrics", span.widened(times.HOUR)).count() == 4
     assert warehouse.read("cell_metrics", Span.since(at(1, hours=48))).count() == 1
@@ -102,6 +107,22 @@ def test_a_mistyped_source_is_an_error(spark, tmp_path):
         Warehouse(spark, source=str(tmp_path / "nowhere"))
 
 
+def test_a_warehouse_remembers_its_source(spark, tmp_path):
+    root, source = str(tmp_path / "copy"), tmp_path / "source"
+    frame(spark, "sites", [site()]).write.parquet(str(source / "sites.parquet"))
+    Warehouse(spark, root, str(source))
+    assert regions(Warehouse(spark, root)["sites"]) == {"S1": "North"}
+    with pytest.raises(ValueError, match="is a copy of"):
+        Warehouse(spark, root, str(tmp_path))
+
+
+def test_a_large_cluster_gathers_each_day_before_writing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITERS_PER_DAY", 0)
+    scattered = frame(spark, "cell_metrics", [measurement(at(hours=h)) for h in range(48)])
+    written = warehouse["cell_metrics"].append(scattered.repartition(6))
+    assert (written.count(), len(written.inputFiles())) == (48, 3)
+
+
 def test_replay_is_ordered_bounded_and_keeps_ties_together(spark, warehouse):
     fill(warehouse, metric_messages=[message(i, "x", at(i * 37 % 200)) for i in range(1_000)])
     replay, batches = warehouse.replay("metric_messages", "tap", Pace(max_batch_rows=200)), []

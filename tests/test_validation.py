@@ -271,7 +271,8 @@ def test_first_valid_arrival_wins(spark, either_join):
         message(4, event(at(-10)), at(2)),
     ]
     judged, stored = judge(spark, log), frame(spark, "cell_metrics", [measurement(at(-10))])
-    assert pairs(duplicates.first_arrivals(judged), "event_ts", "msg_offset") == {NOW: 2, at(-10): 4}
+    winners = pairs(duplicates.first_arrivals(judged), "event_ts", "msg_offset")
+    assert winners == {NOW: 2, at(-10): 4}
     outcomes = duplicates.classify_deliveries(judged, stored)
     assert pairs(outcomes, "msg_offset", "deliveries", "outcome") == {
         1: (1, "repeat"),
