@@ -14,7 +14,6 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from mastwatch.folders import Folder
-from mastwatch.jobs.detection import load_or_train
 from mastwatch.plans.catalog import entry_points
 from mastwatch.schemas import TABLES
 from mastwatch.session import build_session
@@ -26,6 +25,7 @@ from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.services import SERVICES, LiveServices
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+_SECONDS_BETWEEN_TRAINING_ATTEMPTS = 60
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     log.add_argument("--inbox", help="folder that Parquet files of messages arrive in")
     log.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
     live.add_argument("--only", nargs="+", choices=SERVICES, default=[])
+    live.add_argument("--min-training-rows", type=int, default=ModelSettings.min_rows)
     command("compact", _compact, in_place=True).add_argument("tables", nargs="+", choices=TABLES)
     return parser
 
@@ -97,10 +98,11 @@ def _live(options: argparse.Namespace) -> None:
         log = messages.stream_topic(spark, *options.kafka)
     else:
         log = messages.stream_message_files(spark, options.inbox)
-    model, now = load_or_train(warehouse, ModelSettings()), datetime.now(timezone.utc)
-    desk = HttpService.from_conf(spark, "helpdesk")
-    with LiveServices(log, warehouse, model, since=now, desk=desk) as services:
-        services.start(*options.only)
+    now, desk = datetime.now(timezone.utc), HttpService.from_conf(spark, "helpdesk")
+    settings = ModelSettings(min_rows=options.min_training_rows)
+    with LiveServices(log, warehouse, now, settings, desk=desk) as services:
+        while services.start(*options.only):
+            spark.streams.awaitAnyTermination(_SECONDS_BETWEEN_TRAINING_ATTEMPTS)
         spark.streams.awaitAnyTermination()
 
 

@@ -3,7 +3,7 @@
 Two questions have this shape. Which earlier report of a cell had *already arrived* when this one
 did? Which earlier incident of a cell was *still under way*? Joining on the cell and filtering
 would pair every row with every earlier one, so the rows are swept in time order instead, one time
-slot per group, after each slot has been handed the few earlier rows that can still win in it.
+slot per group. A slot is handed its own offers and the few earlier ones that can still win in it.
 """
 
 from __future__ import annotations
@@ -23,11 +23,18 @@ from mastwatch.functions.times import FOREVER
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import stacked
 from mastwatch.operators.timeline import SLOT
+from mastwatch.schemas import ddl
 
 # Executors receive these functions with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_HANDOVER = "cell_id string, _slot bigint, _since bigint, _to_slot bigint, _max_level bigint"
+_HANDOVER = {
+    "cell_id": "string",
+    "_slot": "bigint",
+    "_since": "bigint",
+    "_to_slot": "bigint",
+    "_max_level": "bigint",
+}
 
 
 def latest_qualifying(askers: DataFrame, offers: DataFrame) -> DataFrame:
@@ -40,14 +47,13 @@ def latest_qualifying(askers: DataFrame, offers: DataFrame) -> DataFrame:
     slot = times.period_number("at", SLOT)
     asking = extend(askers, _slot=slot, _asks="true")
     offering = extend(offers, _slot=slot, _asks="false")
-    everything = stacked(asking, offering)
     handed_over = (
-        offering.join(_handovers(everything), ["cell_id", "_slot"])
+        offering.join(_handovers(stacked(asking, offering)), ["cell_id", "_slot"])
         .where("at >= _since AND level <= _max_level")
         .selectExpr("cell_id", "at", "level", "offer", "_asks", "_to_slot AS _slot")
     )
     ordered = (
-        stacked(everything, handed_over)
+        stacked(asking, handed_over)
         .repartition("cell_id", "_slot")
         .sortWithinPartitions(
             "cell_id", "_slot", "at", "_asks", "offer", ascending=[True, True, True, True, False]
@@ -57,7 +63,7 @@ def latest_qualifying(askers: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _handovers(rows: DataFrame) -> DataFrame:
-    """Which offers of which earlier slots each slot needs, from one summary row per slot."""
+    """Which offers each slot with askers needs, its own included, from one summary per slot."""
     slots = summarize(
         rows,
         ["cell_id", "_slot"],
@@ -68,7 +74,7 @@ def _handovers(rows: DataFrame) -> DataFrame:
         last_offer_at="max(at) FILTER (WHERE NOT _asks)",
     )
     ordered = slots.repartition("cell_id").sortWithinPartitions("cell_id", "_slot")
-    return ordered.mapInArrow(_plan_handovers, _HANDOVER)
+    return ordered.mapInArrow(_plan_handovers, ddl(_HANDOVER))
 
 
 class _Contenders:
@@ -102,14 +108,14 @@ def _plan_handovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if cell != current_cell:
                 current_cell, contenders = cell, _Contenders()
             if lowest_ask is not None:
-                for source, since in contenders.best_for_any(lowest_ask, highest_ask):
+                earlier = contenders.best_for_any(lowest_ask, highest_ask)
+                for source, since in [*earlier, (slot, -FOREVER)]:
                     planned.append((cell, source, since, slot, highest_ask))
             if lowest_offer is not None:
                 contenders.add(lowest_offer, (slot, -FOREVER))
                 contenders.add(last_offer, (slot, last_offer_at))
         if planned:
-            names = [column.split()[0] for column in _HANDOVER.split(",")]
-            yield pa.record_batch([pa.array(column) for column in zip(*planned)], names=names)
+            yield pa.record_batch([pa.array(column) for column in zip(*planned)], list(_HANDOVER))
 
 
 def _sweep_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

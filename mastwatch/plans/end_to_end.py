@@ -73,20 +73,20 @@ def run_live_services(
     beside the daily rollup's anomaly count and outage minutes.
     """
     warehouse = open_warehouse(spark, source, out_dir)
-    model, log = together(
+    _, log = together(
         spark,
         lambda: detection.load_or_train(warehouse, settings),
         lambda: warehouse.replay("metric_messages", "ingestion", pace),
     )
-    with LiveServices(log.stream(), warehouse, model, since, periods) as services:
+    with LiveServices(log.stream(), warehouse, since, settings, periods) as services:
         services.start()
         while log.release_next():
             services.queries["ingestion"].processAllAvailable()
         services.drain()
-    services.alert_engine.advance()
+    services.alert_engine().advance()
     followed = funnel(
         warehouse.read("cell_metrics"),
-        of_version(warehouse.read("anomaly_scores"), model.version),
+        of_version(warehouse.read("anomaly_scores"), settings.version),
         *warehouse.read_all("alerts", "tickets"),
     )
     daily = warehouse.read("daily_sites").select(*DAILY_KEY, "anomaly_count", "outage_minutes")

@@ -11,12 +11,12 @@ from mastwatch.functions import times
 from mastwatch.operators import detection, features
 from mastwatch.operators.detection import Model
 from mastwatch.operators.frames import extend
-from mastwatch.operators.joins import lookup
+from mastwatch.operators.joins import stacked
 from mastwatch.operators.ranking import latest_per
 from mastwatch.operators.rollups import with_hour
 from mastwatch.operators.topology import with_capacity
 from mastwatch.schemas import HOURLY_KEY
-from mastwatch.session import pinned, together
+from mastwatch.session import together
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import runner
@@ -66,28 +66,26 @@ def _start_sequenced(
 ) -> StreamingQuery:
     """Find the predecessors of each batch's rows without reading all of history.
 
-    A predecessor lies either in a cell-hour that the batch touches, which is read from the clean
+    A predecessor lies either in the hours that the batch spans, which are read from the clean
     table, or it is the last report of an earlier hour, which this job keeps in ``last_reports``.
     """
     clean = warehouse["cell_metrics"]
     last_reports = warehouse.sandbox(name)["last_reports"]
-    report = list(last_reports.spec.columns)
 
     def sequence(batch: DataFrame, token: str) -> None:
-        arrived = with_hour(batch).select(*report)
-        hours = pinned(arrived.select(*HOURLY_KEY).distinct())
-        span = Span.of(hours, "hour_ts").widened(times.HOUR)
-        nearby = lookup(with_hour(clean.read(span)).select(*report), hours, HOURLY_KEY, "left_semi")
-        earlier = last_reports.revisions()
-        readings = batch.select(*features.READINGS, "processed_ts")
+        span, earlier = Span.of(batch, "event_ts").widened(times.HOUR), last_reports.revisions()
         sequenced = features.with_predecessors_on_arrival(
-            with_capacity(readings, warehouse.read("cells")), nearby.unionByName(earlier)
+            batch.select(*features.READINGS, "processed_ts"), stacked(clean.read(span), earlier)
         )
-        contested = arrived.unionByName(earlier.join(hours, HOURLY_KEY, "left_semi"))
+        contested = stacked(
+            with_hour(batch).selectExpr(*earlier.columns, "true AS is_new"),
+            earlier.where(span.holds_time("hour_ts")),
+        )
+        newest = latest_per(contested, HOURLY_KEY, ["event_ts"]).where("is_new")
         together(
             warehouse.spark,
-            lambda: emit(sequenced, span, token),
-            lambda: last_reports.upsert(latest_per(contested, HOURLY_KEY, ["event_ts"]), token),
+            lambda: emit(with_capacity(sequenced, warehouse.read("cells")), span, token),
+            lambda: last_reports.upsert(newest, token),
         )
 
     def keep_and_sequence(batch: DataFrame, token: str) -> None:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.operators.detection import Model
-from mastwatch.settings import AgeLimits, AlertPolicy
+from mastwatch.jobs.detection import load_or_train
+from mastwatch.operators.detection import NotEnoughTrainingRows
+from mastwatch.settings import AgeLimits, AlertPolicy, ModelSettings
 from mastwatch.sources.endpoints import Service
+from mastwatch.sources.models import ModelUnavailable
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.alerting import AlertEngine
 from mastwatch.streaming.analytics import start_rollup_refresh
 from mastwatch.streaming.detection import start_scoring
 from mastwatch.streaming.ingestion import start_ingestion
 
+logger = logging.getLogger(__name__)
+
 # In the order in which rows pass through them.
 SERVICES = ("ingestion", "scoring", "rollups", "alerting")
 
@@ -31,40 +36,53 @@ class Periods:
     alerting: timedelta = timedelta(seconds=20)
 
 
+@dataclass
 class LiveServices:
     """The four services, each a streaming query with a checkpoint of its own.
 
     They talk only through tables, each of which has one writer, so any of them can be stopped and
     started while the others run, in this application or in another. On their first start they
-    catch up with what is stored, but no alert is raised for a time before ``since``.
+    catch up with what is stored, but no poll for alerts is held before ``since``.
     """
 
-    def __init__(
-        self,
-        log: DataFrame,
-        warehouse: Warehouse,
-        model: Model,
-        since: datetime,
-        periods: Periods = Periods(),
-        limits: AgeLimits = AgeLimits(),
-        policy: AlertPolicy = AlertPolicy(),
-        desk: Service | None = None,
-    ):
-        self.alert_engine = AlertEngine(warehouse, policy, model.baselines, desk)
-        scores = warehouse["anomaly_scores"]
-        self._starters = {
-            "ingestion": lambda: start_ingestion(log, warehouse, limits, periods.ingestion),
-            "scoring": lambda: start_scoring(None, warehouse, model, periods.scoring),
-            "rollups": lambda: start_rollup_refresh(warehouse, periods.rollups),
-            "alerting": lambda: self.alert_engine.start(scores.stream(), periods.alerting, since),
-        }
-        self.queries: dict[str, StreamingQuery] = {}
-
-    def start(self, *names: str) -> None:
-        """Start the named services, or all, unless they are running."""
-        for name in names or SERVICES:
-            if name not in self.queries or not self.queries[name].isActive:
-                self.queries[name] = self._starters[name]()
+    log: DataFrame
+    warehouse: Warehouse
+    since: datetime
+    settings: ModelSettings = ModelSettings()
+    periods: Periods = Periods()
+    limits: AgeLimits = AgeLimits()
+    policy: AlertPolicy = AlertPolicy()
+    desk: Service | None = None
+    queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
+
+    def start(self, *names: str) -> list[str]:
+        """Start the named services, or all, and return those that still lack a model.
+
+        Scoring loads the saved model or trains one, which a new network has too few measurements
+        for; alerting explains with the saved model's baselines. Start those two again later.
+        """
+        running, waiting = {name for name, query in self.queries.items() if query.isActive}, []
+        for name in sorted(set(names or SERVICES) - running, key=SERVICES.index):
+            try:
+                self.queries[name] = self._start(name)
+            except (NotEnoughTrainingRows, ModelUnavailable) as problem:
+                logger.info("%s has to wait: %s", name, problem)
+                waiting.append(name)
+        return waiting
+
+    def _start(self, name: str) -> StreamingQuery:
+        warehouse, period = self.warehouse, getattr(self.periods, name)
+        if name == "ingestion":
+            return start_ingestion(self.log, warehouse, self.limits, period)
+        if name == "scoring":
+            return start_scoring(None, warehouse, load_or_train(warehouse, self.settings), period)
+        if name == "rollups":
+            return start_rollup_refresh(warehouse, period)
+        return self.alert_engine().start(warehouse["anomaly_scores"].stream(), period, self.since)
+
+    def alert_engine(self) -> AlertEngine:
+        baselines = self.warehouse.models.load(self.settings.version).baselines
+        return AlertEngine(self.warehouse, self.policy, baselines, self.desk)
 
     def stop(self, *names: str) -> None:
         """Stop the named services, or all. A batch that is cut short is redone on restart."""

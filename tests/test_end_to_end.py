@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from mastwatch.jobs.detection import load_or_train
 from mastwatch.plans import defaults, end_to_end
 from mastwatch.plans.detection import models
 from mastwatch.sources.replay import Pace
@@ -40,6 +39,10 @@ def assert_tickets_are_complete(warehouse: Warehouse, numbered_after: int) -> No
     assert numbers and numbers == list(range(numbered_after + 1, numbered_after + len(numbers) + 1))
 
 
+def live_services(log, warehouse: Warehouse) -> LiveServices:
+    return LiveServices(log, warehouse, defaults.AS_OF, defaults.MODEL, end_to_end.REPLAY_PERIODS)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, tables):
     warehouse = Warehouse(spark, source=tables)
@@ -130,15 +133,19 @@ def test_the_chain_agrees_with_its_steps_and_repeats_nothing(spark, tables):
     assert_same(warehouse.read("daily_sites"), defined(duck, "rollup_daily_sites"))
 
 
+def test_a_new_network_ingests_while_it_waits_for_a_model(warehouse):
+    with live_services(warehouse["metric_messages"].stream(), warehouse) as services:
+        assert services.start() == ["scoring", "alerting"]
+        assert [query.isActive for query in services.queries.values()] == [True, True]
+
+
 def test_live_services_catch_up_after_one_was_stopped_alone(spark, small_tables):
     warehouse, duck = Warehouse(spark, source=small_tables), connect(small_tables)
     measurements = warehouse.read("cell_metrics").count() + len(defined(duck, "new_measurements"))
     tickets_before = warehouse.read("tickets").count()
-    model = load_or_train(warehouse, defaults.MODEL)
     log = warehouse.replay("metric_messages", "ingestion")
-    periods = end_to_end.REPLAY_PERIODS
-    with LiveServices(log.stream(), warehouse, model, defaults.AS_OF, periods) as services:
-        services.start()
+    with live_services(log.stream(), warehouse) as services:
+        assert services.start() == []
         log.release_next()
         services.queries["ingestion"].processAllAvailable()
         services.stop("scoring")
