@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from operator import itemgetter
@@ -124,6 +125,21 @@ def setting(spark, name: str, value: str):
         spark.conf.set(name, before)
 
 
+@contextmanager
+def started_ahead(request, run):
+    """Futures of ``run(name)`` for the ``name`` of each selected test of the requesting module.
+
+    Small Spark jobs spend most of their time waiting, so a few at once finish much sooner.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()

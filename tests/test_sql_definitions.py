@@ -7,7 +7,7 @@ import pytest
 
 from mastwatch.plans import definitions
 from mastwatch.plans.catalog import entry_points
-from tests.support import assert_same
+from tests.support import assert_same, started_ahead
 
 DEFINED = [name for name in entry_points() if definitions.is_defined(name)]
 
@@ -16,9 +16,15 @@ def signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    with started_ahead(request, lambda name: entry_points()[name](spark, tables).toArrow()) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, duck, tables, name):
-    actual = entry_points()[name](spark, tables).toArrow()
+def test_query_matches_its_definition(results, duck, name):
+    actual = results[name].result()
     expected = pa.table(duck.sql(definitions.sql_for(name)))
     assert signature(actual) == signature(expected)
     assert expected.num_rows > 0
