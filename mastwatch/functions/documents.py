@@ -25,9 +25,12 @@ def members_as_text(text: str, names: Iterable[str]) -> str:
     return f"from_json({text}, '{schema}', {_STRICT})"
 
 
-def is_object(members: str) -> str:
-    """Whether the result of :func:`members_as_text` came from a well-formed JSON object."""
-    return f"({members} IS NOT NULL AND {members}._unparsed IS NULL)"
+def if_well_formed(members: str) -> str:
+    """The result of :func:`members_as_text`, or null if the text was no well-formed JSON object.
+
+    Spark would otherwise keep the members that it could make out around the damage.
+    """
+    return f"IF({members}._unparsed IS NULL, {members}, NULL)"
 
 
 def member_is_string(text: str, name: str) -> str:

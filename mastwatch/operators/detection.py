@@ -80,20 +80,25 @@ def _score_percentile(scored: DataFrame, fraction: float) -> float:
     return histogram.selectExpr(f"percentile(score, {fraction}D, size)").first()[0]
 
 
-def score(
-    sequenced: DataFrame, model: Model, fallback: Mapping[str, float] | None = None
+def with_model_score(
+    sequenced: DataFrame, model: Model, name: str, fallback: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Add the model's verdict to known rows with predecessors; a negative score is an anomaly.
+    """Add the raw score less the model's offset to known rows with predecessors.
 
     Cells without a baseline are judged by ``fallback``, by default the model's own.
     """
     described = features.with_features(sequenced, model.baselines, fallback or model.fallback)
-    scored = forest.with_raw_score(described, model.nodes).selectExpr(
-        *sequenced.columns,
-        f"{quoted(model.version)} AS model_version",
-        f"raw_score - {model.offset!r}D AS anomaly_score",
-    )
-    return apply_outage_override(extend(scored, is_anomaly="anomaly_score < 0"))
+    scored = forest.with_raw_score(described, model.nodes)
+    return scored.selectExpr(*sequenced.columns, f"raw_score - {model.offset!r}D AS {name}")
+
+
+def score(
+    sequenced: DataFrame, model: Model, fallback: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Add the verdict to store: a negative score is an anomaly, and so is every outage."""
+    scored = with_model_score(sequenced, model, "anomaly_score", fallback)
+    judged = extend(scored, model_version=quoted(model.version), is_anomaly="anomaly_score < 0")
+    return apply_outage_override(judged)
 
 
 def apply_outage_override(scored: DataFrame) -> DataFrame:

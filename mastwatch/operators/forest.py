@@ -74,7 +74,7 @@ def grow_forest(rows: DataFrame, row_count: int, settings: ModelSettings) -> pa.
     return nodes.toArrow()
 
 
-def with_raw_score(rows: DataFrame, nodes: pa.Table, name: str = "raw_score") -> DataFrame:
+def with_raw_score(rows: DataFrame, nodes: pa.Table) -> DataFrame:
     """Score each row's ``features``: near -1 for a clear anomaly, -0.5 or above for the usual."""
     scorer = _Scorer(nodes)
 
@@ -83,7 +83,7 @@ def with_raw_score(rows: DataFrame, nodes: pa.Table, name: str = "raw_score") ->
         pieces = np.array_split(_as_matrix(features), math.ceil(len(features) / _SCORED_AT_ONCE), 1)
         return pa.array(np.concatenate([scorer(piece) for piece in pieces]))
 
-    return rows.withColumn(name, raw_score("features"))
+    return rows.withColumn("raw_score", raw_score("features"))
 
 
 def describe_trees(nodes: DataFrame) -> DataFrame:
@@ -122,12 +122,13 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator):
     while unsplit:
         node_id, depth, members = unsplit.pop()
         size = members.shape[1]
-        varying = np.flatnonzero(np.ptp(members, axis=1)) if depth < limit and size > 1 else ()
-        if len(varying) == 0:
+        lows, highs = members.min(axis=1), members.max(axis=1)
+        varying = np.flatnonzero(lows < highs)
+        if depth == limit or len(varying) == 0:
             yield node_id, depth, None, None, size
             continue
         feature = int(varying[random.integers(len(varying))])
-        low, high = members[feature].min(), members[feature].max()
+        low, high = lows[feature], highs[feature]
         share = random.random()
         threshold = max(low, min(low * (1 - share) + high * share, np.nextafter(high, low)))
         yield node_id, depth, feature, float(threshold), size

@@ -48,15 +48,15 @@ def parse(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     ``absent_fields`` lists the members that are absent or null.
     """
     decoded = extend_once(messages, _text=documents.utf8(value))
-    split = extend_once(
-        decoded, _members=documents.members_as_text("_text", (field.member for field in FIELDS))
-    )
+    names = [field.member for field in FIELDS]
+    attempted = extend_once(decoded, _attempt=documents.members_as_text("_text", names))
+    split = extend_once(attempted, _members=documents.if_well_formed("_attempt"))
     absent = ", ".join(f"IF(_members.{f.member} IS NULL, '{f.member}', NULL)" for f in FIELDS)
     read = extend_once(
         split,
         shape=f"""
             CASE
-                WHEN {documents.is_object("_members")} THEN 'object'
+                WHEN _members IS NOT NULL THEN 'object'
                 WHEN {value} IS NULL OR try_parse_json(_text) IS NOT NULL THEN 'other'
                 ELSE 'invalid'
             END""",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.functions.text import first_match, quoted
 from mastwatch.jobs import detection as jobs
-from mastwatch.operators import detection, features, forest
+from mastwatch.operators import detection, forest
 from mastwatch.operators.detection import Model, NotEnoughTrainingRows
 from mastwatch.operators.frames import extend
 from mastwatch.plans.defaults import AS_OF, EARLY_TRAINING_END, MODEL
@@ -55,12 +55,12 @@ def stream_score_measurements(
     """Play the measurements as they arrived, and return the saved model's score of each."""
     warehouse = open_warehouse(spark, source, out_dir)
     outputs = warehouse.sandbox(f"replayed_scores_{settings.version}", shared=["cells"])
-    model, feed = together(
+    _, feed = together(
         spark,
         lambda: jobs.load_or_train(warehouse, settings),
         lambda: warehouse.replay("cell_metrics", f"scoring_{settings.version}", pace),
     )
-    play(start_scoring(feed.stream(), outputs, model), feed)
+    play(start_scoring(feed.stream(), outputs, warehouse.models.load(settings.version)), feed)
     return outputs.read("anomaly_scores").select(*_VERDICT)
 
 
@@ -74,19 +74,16 @@ def apply_outage_override(spark: SparkSession, source: Source) -> DataFrame:
 def save_and_load_model(
     spark: SparkSession, source: Source, out_dir: str | None = None, settings: ModelSettings = MODEL
 ) -> DataFrame:
-    """Train and save the model, load it afresh, and describe each tree of the loaded copy.
+    """Load the saved model afresh and describe its trees; train and save one first if need be.
 
-    ``changed_scores`` counts the training rows that the copy scores differently; it should be 0.
+    ``changed_scores`` counts the training rows that the loaded copy scores differently from the
+    original; it should be 0.
     """
     warehouse = open_warehouse(spark, source, out_dir)
-    _, scored = jobs.train(warehouse, settings)
-    loaded = jobs.load_or_train(warehouse, settings)
-    described = features.with_features(
-        training_rows(spark, warehouse), loaded.baselines, loaded.fallback
-    )
-    rescored = forest.with_raw_score(described, loaded.nodes, "reloaded_score")
-    both = scored.join(rescored, MEASUREMENT_KEY, "full")
-    changed = both.where("NOT raw_score <=> reloaded_score")
+    original = jobs.load_or_train(warehouse, settings)
+    loaded = warehouse.models.load(settings.version)
+    scored = detection.with_model_score(training_rows(spark, warehouse), original, "original")
+    changed = detection.with_model_score(scored, loaded, "loaded").where("original != loaded")
     trees = forest.describe_trees(spark.createDataFrame(loaded.nodes, forest.NODE_SCHEMA))
     return trees.selectExpr(
         "tree_id",

@@ -24,7 +24,7 @@ class Pace:
 
 
 class Replay:
-    """``rows`` cut into segments of consecutive ``arrival`` times and released one at a time.
+    """Rows of files, cut into segments of consecutive ``arrival`` times and released in turn.
 
     Files promise no row order, so the rows are first laid out by segment in ``folder``. A replay
     that finds its folder in use carries on with the segments that are not released yet.
@@ -77,6 +77,7 @@ def _in_segments(rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
         numbered = timed.withColumn("_segment", F.lit(0))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files = max(1, min(cores, total // segments // _MIN_FILE_ROWS))
-    labelled = numbered.selectExpr(*rows.columns, "lpad(int(_segment), 9, '0') AS segment")
-    file_number = F.expr(f"pmod(hash({', '.join(rows.columns)}), {files})")
-    return labelled.repartition(segments * files, "segment", file_number)
+    # Rows are dealt by their position in the scan, which a retry repeats and copies do not share.
+    task = F.expr(f"int(_segment) * {files} + int(monotonically_increasing_id() % {files})")
+    dealt = numbered.repartitionById(segments * files, task)
+    return dealt.selectExpr(*rows.columns, "lpad(int(_segment), 9, '0') AS segment")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -25,6 +26,8 @@ from tests.support import (
     site,
 )
 
+NOISE = b"{}[]\",:'\\/*#-+.0e1 \t\n\x00\x0c\x7f\xc3\xff"
+
 VALID = (None, None, None)
 NO_JSON = (1, "schema_fail", "invalid json")
 NO_OBJECT = (1, "schema_fail", "payload is not an object")
@@ -184,6 +187,28 @@ def test_only_objects_yield_fields(spark):
     assert rows(validation.parse(log).select(*MEASUREMENT)) == [dict.fromkeys(MEASUREMENT)] * 3
 
 
+def test_damaged_bytes_are_read_as_a_strict_json_parser_reads_them(spark):
+    draw, whole = random.Random(3), json.dumps(event(note=["é", {"x": None}])).encode()
+    expected, log = {}, []
+    for offset in range(6_000):
+        damaged = bytearray(whole)
+        for _ in range(draw.choice([1, 1, 2])):
+            spot = draw.randrange(len(damaged))
+            damaged[spot : spot + draw.randrange(2)] = draw.sample(NOISE, draw.randrange(2))
+        try:
+            members = json.loads(damaged.decode())
+        except ValueError as error:
+            if "Extra data" in str(error):
+                continue
+            expected[offset] = ("invalid", None, None)
+        else:
+            region, latency = members.get("region"), members.get("latency_ms")
+            expected[offset] = ("object", region, latency)
+        log.append(message(offset, bytes(damaged)))
+    parsed = validation.parse(frame(spark, "metric_messages", log))
+    assert pairs(parsed, "msg_offset", "shape", "region", "latency_ms") == expected
+
+
 def test_age_limits_can_be_changed(spark):
     log = [message(0, event(at(minutes=-2))), message(1, event(at(minutes=30)))]
     limits = AgeLimits(max_ahead=timedelta(hours=1), max_age=timedelta(minutes=1))
