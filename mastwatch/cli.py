@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
@@ -25,7 +27,7 @@ from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.services import SERVICES, LiveServices
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_SECONDS_BETWEEN_TRAINING_ATTEMPTS = 60
+_TRAINING_RETRY_SECONDS = 60
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -100,10 +102,14 @@ def _live(options: argparse.Namespace) -> None:
         log = messages.stream_message_files(spark, options.inbox)
     now, desk = datetime.now(timezone.utc), HttpService.from_conf(spark, "helpdesk")
     settings = ModelSettings(min_rows=options.min_training_rows)
+    told_to_stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: told_to_stop.set())
     with LiveServices(log, warehouse, now, settings, desk=desk) as services:
-        while services.start(*options.only):
-            spark.streams.awaitAnyTermination(_SECONDS_BETWEEN_TRAINING_ATTEMPTS)
-        spark.streams.awaitAnyTermination()
+        waiting = services.start(*options.only)
+        while not told_to_stop.wait(_TRAINING_RETRY_SECONDS if waiting else 1):
+            services.raise_failure()
+            waiting = waiting and services.start(*waiting)
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -89,6 +89,12 @@ class LiveServices:
         for name in names or list(self.queries):
             self.queries.pop(name).stop()
 
+    def raise_failure(self) -> None:
+        """Raise the error that ended a service, if one has failed."""
+        for query in self.queries.values():
+            if failure := query.exception():
+                raise failure
+
     def drain(self) -> None:
         """Wait until everything that has arrived has passed through the running services."""
         for name in SERVICES:
