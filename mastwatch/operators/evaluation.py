@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import times
-from mastwatch.functions.numbers import ratio
+from mastwatch.functions.numbers import half_up, ratio
 from mastwatch.functions.text import first_match
 from mastwatch.operators.detection import of_version
 from mastwatch.operators.frames import extend, summarize
@@ -46,7 +46,7 @@ def confusion(scores: DataFrame, incidents: DataFrame) -> DataFrame:
         samples="count(*)",
         **{outcome: f"count_if({holds})" for outcome, holds in _OUTCOMES.items()},
     )
-    return extend(counted, **{name: f"bround({rate}, 4)" for name, rate in _RATES.items()})
+    return extend(counted, **{name: half_up(rate, 4) for name, rate in _RATES.items()})
 
 
 def threshold_sweep(

@@ -15,8 +15,8 @@ WITH outcomes AS (
 )
 SELECT
     * EXCLUDE (p, r, false_alarms),
-    round_even(p, 4) AS "precision",
-    round_even(r, 4) AS recall,
-    round_even(CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END, 4) AS f1,
-    round_even(false_alarms, 4) AS false_positive_rate
+    round(p::DECIMAL(28, 10), 4)::DOUBLE AS "precision",
+    round(r::DECIMAL(28, 10), 4)::DOUBLE AS recall,
+    round(coalesce(2 * p * r / nullif(p + r, 0), 0)::DECIMAL(28, 10), 4)::DOUBLE AS f1,
+    round(false_alarms::DECIMAL(28, 10), 4)::DOUBLE AS false_positive_rate
 FROM outcomes
