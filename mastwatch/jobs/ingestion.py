@@ -23,6 +23,16 @@ def judge(warehouse: Warehouse, log: DataFrame, limits: AgeLimits = AgeLimits())
     return validation.validate(spread(log), *warehouse.read_all("cells", "sites"), limits)
 
 
+def repeatable_measurements(
+    warehouse: Warehouse, log: DataFrame, limits: AgeLimits = AgeLimits()
+) -> DataFrame:
+    """The stored measurements that a valid message of the log could repeat, given the limits."""
+    arrivals = Span.of(log, "ingest_ts")
+    oldest = arrivals.first - times.micros(limits.max_age)
+    newest = arrivals.last + times.micros(limits.max_ahead)
+    return warehouse.read("cell_metrics", Span(oldest, newest))
+
+
 def log_once(table: Table, records: DataFrame) -> DataFrame:
     """Append the records of messages that no earlier run has logged; copies within a run stay."""
     return table.append(records.join(table.added(), ARRIVAL_ORDER, "left_anti"))

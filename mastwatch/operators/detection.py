@@ -12,6 +12,7 @@ from mastwatch.functions import rules
 from mastwatch.functions.text import quoted
 from mastwatch.operators import features, forest
 from mastwatch.operators.frames import extend, summarize
+from mastwatch.operators.joins import join_facts
 from mastwatch.operators.ranking import number_rows
 from mastwatch.schemas import MEASUREMENT_KEY
 from mastwatch.session import staged, together
@@ -117,7 +118,7 @@ def of_version(scores: DataFrame, version: str) -> DataFrame:
 def unscored(rows: DataFrame, scores: DataFrame, version: str) -> DataFrame:
     """The rows that have no score of this version."""
     scored = of_version(scores, version).select(*MEASUREMENT_KEY)
-    return rows.join(scored, MEASUREMENT_KEY, "left_anti")
+    return join_facts(rows, scored, MEASUREMENT_KEY, "left_anti")
 
 
 def in_batches(rows: DataFrame, batch_rows: int = SCORING_BATCH_ROWS) -> DataFrame:

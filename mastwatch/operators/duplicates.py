@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from mastwatch.operators import validation
 from mastwatch.operators.frames import summarize
+from mastwatch.operators.joins import join_facts
 from mastwatch.operators.ranking import earliest_per
 from mastwatch.schemas import ARRIVAL_ORDER, MEASUREMENT, MEASUREMENT_KEY, POSITION
 from mastwatch.session import pinned
@@ -24,15 +25,20 @@ def to_clean(events: DataFrame) -> DataFrame:
     )
 
 
+def mark_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_stored``, true if the clean table has the event's key and otherwise null."""
+    keys = stored.selectExpr(*MEASUREMENT_KEY, "true AS is_stored")
+    return join_facts(events, keys, MEASUREMENT_KEY, "left")
+
+
 def classify_deliveries(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """Per valid message, its ``deliveries`` and its ``outcome``: 'stored', 'first' or 'repeat'."""
     valid = judged.where(validation.IS_VALID)
     messages = pinned(summarize(valid, [*MEASUREMENT_KEY, *ARRIVAL_ORDER], deliveries="count(*)"))
     # Winners are matched by position, which is unique however often one event is sent again.
     winners = earliest_per(messages, MEASUREMENT_KEY, ARRIVAL_ORDER)
-    marked = messages.join(
-        stored.selectExpr(*MEASUREMENT_KEY, "true AS is_stored"), MEASUREMENT_KEY, "left"
-    ).join(winners.selectExpr(*POSITION, "true AS is_first"), list(POSITION), "left")
+    firsts = winners.selectExpr(*POSITION, "true AS is_first")
+    marked = mark_stored(messages, stored).join(firsts, list(POSITION), "left")
     return marked.selectExpr(
         *POSITION,
         *MEASUREMENT_KEY,

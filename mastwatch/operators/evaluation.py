@@ -10,7 +10,7 @@ from mastwatch.functions.text import first_match
 from mastwatch.operators.detection import of_version
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.incidents import END_MICROS, outside_incidents, with_incident_flag
-from mastwatch.operators.joins import lookup, stacked
+from mastwatch.operators.joins import join_facts, lookup, stacked
 from mastwatch.operators.sketches import approx_quantile
 from mastwatch.operators.timeline import running
 from mastwatch.schemas import MEASUREMENT_KEY
@@ -103,7 +103,7 @@ def compare_versions(scores: DataFrame, old_version: str, new_version: str) -> D
         for side, version in (("old", old_version), ("new", new_version))
     )
     return summarize(
-        old.join(new, MEASUREMENT_KEY),
+        join_facts(old, new, MEASUREMENT_KEY),
         ["cell_id"],
         pairs="count(*)",
         both_flag="count_if(old_flag AND new_flag)",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from mastwatch.functions import rules
 from mastwatch.operators.frames import summarize
+from mastwatch.operators.joins import join_facts
 from mastwatch.operators.rollups import with_day
 from mastwatch.schemas import DAILY_KEY, MEASUREMENT_KEY
 
@@ -19,9 +20,8 @@ def funnel(
     outcomes = alerts.join(ticketed, "alert_id", "left").selectExpr(
         *MEASUREMENT_KEY, f"{rules.NEEDS_TICKET} AS is_severe", "has_ticket"
     )
-    followed = measurements.join(verdicts, MEASUREMENT_KEY, "left").join(
-        outcomes, MEASUREMENT_KEY, "left"
-    )
+    scored = join_facts(measurements, verdicts, MEASUREMENT_KEY, "left")
+    followed = scored.join(outcomes, MEASUREMENT_KEY, "left")
     return summarize(
         with_day(followed),
         DAILY_KEY,

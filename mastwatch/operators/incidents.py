@@ -104,12 +104,13 @@ def with_incident_flag(rows: DataFrame, incidents: DataFrame) -> DataFrame:
 def _few_per_cell(spans: DataFrame) -> bool:
     if not fits_broadcast(spans):
         return False
+    # What is small enough to broadcast is also small enough to count without a shuffle.
     per_cell = spans.coalesce(1).groupBy("cell_id").count()
     return per_cell.where(f"count > {MAX_SCANNED_INCIDENTS}").isEmpty()
 
 
 def _disjoint(spans: DataFrame) -> DataFrame:
-    """Cut from each of a few spans what the earlier ones of its cell cover already."""
+    """Cut from each span of a small table what the earlier ones of its cell cover already."""
     earlier = "PARTITION BY cell_id ORDER BY _from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     trimmed = extend(spans.coalesce(1), _from=f"greatest(_from, max(_until) OVER ({earlier}) + 1)")
     return trimmed.where("_from <= _until")

@@ -40,6 +40,14 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def join_facts(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables with a row per measurement, by sorting and never by broadcast.
+
+    Their keys compress so well that Spark, going by file size, would broadcast millions of them.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def mark_known(
     facts: DataFrame, dimension: DataFrame, on: list[str], marker: str, spread_by: str = "event_ts"
 ) -> DataFrame:

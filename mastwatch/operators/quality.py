@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import times
+from mastwatch.operators.duplicates import mark_stored
 from mastwatch.operators.frames import extend, summarize
-from mastwatch.operators.joins import stacked
+from mastwatch.operators.joins import join_facts, stacked
 from mastwatch.operators.ranking import top
 from mastwatch.operators.slices import between
 from mastwatch.operators.validation import IS_VALID
@@ -29,9 +30,7 @@ VERDICT = [*MEASUREMENT_KEY, "ingest_ts", "stage", "error_class"]
 def message_counts(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """One row of counts. A valid message is a duplicate unless it adds a measurement."""
     valid_keys = [f"IF({IS_VALID}, {name}, NULL) AS {name}" for name in MEASUREMENT_KEY]
-    events = summarize(judged, [*valid_keys, "error_class"], copies="count(*)").join(
-        stored.selectExpr(*MEASUREMENT_KEY, "true AS is_stored"), MEASUREMENT_KEY, "left"
-    )
+    events = mark_stored(summarize(judged, [*valid_keys, "error_class"], copies="count(*)"), stored)
     shares = {
         "records_received": "copies",
         "records_valid": "IF(error_class IS NULL, copies, 0)",
@@ -45,15 +44,13 @@ def message_counts(judged: DataFrame, stored: DataFrame) -> DataFrame:
 def would_add(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that the messages would add to ``stored``, with their first arrival time."""
     firsts = summarize(judged.where(IS_VALID), MEASUREMENT_KEY, processed_ts="min(ingest_ts)")
-    return firsts.join(stored, MEASUREMENT_KEY, "left_anti")
+    return join_facts(firsts, stored, MEASUREMENT_KEY, "left_anti")
 
 
 def period_counts(judged: DataFrame, added: DataFrame) -> DataFrame:
     """The counts of each snapshot period by itself. ``added`` are the measurements stored anew."""
     period_end = times.shifted(times.floor_to("ingest_ts", SNAPSHOT_PERIOD), SNAPSHOT_PERIOD)
-    messages = judged.selectExpr(
-        "ingest_ts", "event_ts", "error_class", f"{IS_VALID} AS is_valid"
-    )
+    messages = judged.selectExpr("ingest_ts", "event_ts", "error_class", f"{IS_VALID} AS is_valid")
     additions = added.selectExpr("processed_ts AS ingest_ts", "true AS is_addition")
     return summarize(
         stacked(messages, additions),

@@ -12,6 +12,7 @@ from mastwatch.jobs import detection as jobs
 from mastwatch.operators import detection, forest
 from mastwatch.operators.detection import Model, NotEnoughTrainingRows
 from mastwatch.operators.frames import extend
+from mastwatch.operators.joins import join_facts
 from mastwatch.plans.defaults import AS_OF, EARLY_TRAINING_END, MODEL
 from mastwatch.plans.detection.features import training_rows
 from mastwatch.schemas import MEASUREMENT_KEY
@@ -67,7 +68,7 @@ def stream_score_measurements(
 def apply_outage_override(spark: SparkSession, source: Source) -> DataFrame:
     """The stored scores with the outage rule applied, so that no outage goes unflagged."""
     scores, measurements = open_warehouse(spark, source).read_all("anomaly_scores", "cell_metrics")
-    measured = scores.join(measurements, MEASUREMENT_KEY)
+    measured = join_facts(scores, measurements, MEASUREMENT_KEY)
     return detection.apply_outage_override(measured).select(*_VERDICT)
 
 

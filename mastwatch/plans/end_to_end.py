@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.jobs import alerting, detection, rollups
 from mastwatch.operators.detection import of_version
 from mastwatch.operators.funnel import funnel
+from mastwatch.operators.joins import join_facts
 from mastwatch.plans.defaults import AS_OF, LOG_END, MODEL
 from mastwatch.plans.ingestion.streams import ingest_metrics_stream
 from mastwatch.schemas import DAILY_KEY, MEASUREMENT_KEY
@@ -51,11 +52,9 @@ def messages_to_tickets(
     )
     scores = of_version(warehouse.read("anomaly_scores"), model.version)
     outcomes = warehouse.read("alerts").select(*MEASUREMENT_KEY, "severity", "ticket_number")
-    return (
-        scores.select(*MEASUREMENT_KEY, "forced", "anomaly_score", "is_anomaly")
-        .join(added, MEASUREMENT_KEY, "left_semi")
-        .join(outcomes, MEASUREMENT_KEY, "left")
-    )
+    verdicts = scores.select(*MEASUREMENT_KEY, "forced", "anomaly_score", "is_anomaly")
+    ingested = join_facts(verdicts, added, MEASUREMENT_KEY, "left_semi")
+    return ingested.join(outcomes, MEASUREMENT_KEY, "left")
 
 
 def run_live_services(

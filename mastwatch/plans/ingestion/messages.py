@@ -20,6 +20,11 @@ def judged_log(warehouse: Warehouse, limits: AgeLimits = AgeLimits()) -> DataFra
     return ingestion.judge(warehouse, warehouse.read("metric_messages"), limits)
 
 
+def stored_near_log(warehouse: Warehouse) -> DataFrame:
+    """The stored measurements that the warehouse's message log could repeat."""
+    return ingestion.repeatable_measurements(warehouse, warehouse.read("metric_messages"))
+
+
 def parse_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Each message's shape and its typed event fields, null where they cannot be read."""
     log = open_warehouse(spark, source).read("metric_messages")
@@ -64,7 +69,7 @@ def append_raw_audit(spark: SparkSession, source: Source, out_dir: str | None =
 def flag_duplicate_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each valid message is the first of its measurement, a repeat, or stored already."""
     warehouse = open_warehouse(spark, source)
-    return duplicates.classify_deliveries(judged_log(warehouse), warehouse.read("cell_metrics"))
+    return duplicates.classify_deliveries(judged_log(warehouse), stored_near_log(warehouse))
 
 
 def recent_invalid_messages(

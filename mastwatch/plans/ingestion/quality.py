@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators import quality
 from mastwatch.plans.defaults import AS_OF, INGESTION_VIEW
-from mastwatch.plans.ingestion.messages import judged_log
+from mastwatch.plans.ingestion.messages import judged_log, stored_near_log
 from mastwatch.session import pinned, together
 from mastwatch.settings import View
 from mastwatch.sources.warehouse import Source, Warehouse, open_warehouse
@@ -18,7 +18,7 @@ from mastwatch.sources.warehouse import Source, Warehouse, open_warehouse
 def quality_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many messages of the log are valid, invalid by class, and duplicates."""
     warehouse = open_warehouse(spark, source)
-    return quality.message_counts(judged_log(warehouse), warehouse.read("cell_metrics"))
+    return quality.message_counts(judged_log(warehouse), stored_near_log(warehouse))
 
 
 def data_freshness(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
@@ -47,11 +47,12 @@ def _snapshots(warehouse: Warehouse) -> DataFrame:
     recorded = warehouse["quality_snapshots"]
     if not recorded.is_new():
         return recorded.read()
-    stored, started = warehouse.read("cell_metrics"), time.monotonic()
-    judged, newest_stored = together(
+    started = time.monotonic()
+    judged, stored, newest_stored = together(
         warehouse.spark,
         lambda: pinned(judged_log(warehouse).select(*quality.VERDICT)),
-        lambda: quality.newest_event_time(stored),
+        lambda: stored_near_log(warehouse),
+        lambda: quality.newest_event_time(warehouse.read("cell_metrics")),
     )
     return quality.snapshots(
         quality.period_counts(judged, quality.would_add(judged, stored)),

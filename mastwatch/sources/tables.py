@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.folders import Folder
 from mastwatch.functions import times
+from mastwatch.operators.joins import join_facts
 from mastwatch.operators.ranking import latest_per
 from mastwatch.schemas import TableSpec, ddl
 from mastwatch.sources.spans import Span
@@ -117,7 +118,7 @@ class Table:
     ) -> DataFrame:
         """Add the rows whose key is not stored yet. ``span``, if given, must cover ``rows``."""
         stored = self.read(span).select(*self.spec.key)
-        return self.append(rows.join(stored, self.spec.key, "left_anti"), token)
+        return self.append(join_facts(rows, stored, self.spec.key, "left_anti"), token)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add ``rows``, one per key, in place of stored rows with the same key."""
