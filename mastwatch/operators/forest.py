@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,8 @@ def _grow_trees(hand: pa.Table, tree_ids: range, sample_rows: int, seed: int) ->
     return pa.table([list(column) for column in zip(*nodes)], schema=pa.schema(_NODE_FIELDS))
 
 
-def _grow_tree(sample: np.ndarray, random: np.random.Generator):
+def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
+    """The nodes of one tree. A threshold stays below the highest value, so no side is empty."""
     limit = _depth_limit(sample.shape[1])
     unsplit = [(1, 0, sample)]
     while unsplit:

@@ -35,6 +35,7 @@ def messages_to_tickets(
     as_of: datetime = LOG_END,
     settings: ModelSettings = MODEL,
     policy: AlertPolicy = AlertPolicy(),
+    pace: Pace = Pace(min_batches=1),
 ) -> DataFrame:
     """Train, ingest, score, roll up and alert; return what became of each ingested measurement.
 
@@ -42,7 +43,7 @@ def messages_to_tickets(
     """
     warehouse = open_warehouse(spark, source, out_dir)
     model = detection.load_or_train(warehouse, settings)
-    added = ingest_metrics_stream(spark, warehouse)
+    added = ingest_metrics_stream(spark, warehouse, pace=pace)
     detection.score_backlog(warehouse, [model], as_of)
     together(
         spark,

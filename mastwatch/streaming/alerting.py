@@ -57,13 +57,15 @@ class AlertEngine:
         """Hold the polls before ``clock``, by default all of them, once the stream is stopped."""
         no_scores = self.warehouse.read("anomaly_scores").where("false")
         # Until the waiting list is rewritten, a second attempt finds the first one's alerts.
-        token = f"advance.{self.warehouse['waiting_anomalies'].write_count()}"
-        self._hold_polls(no_scores, token, clock)
+        edition = self.warehouse["waiting_anomalies"].write_count()
+        self._hold_polls(no_scores, f"advance.{edition}.{times.to_micros(clock)}", clock)
 
     def _hold_polls(self, scores: DataFrame, token: str, clock: datetime | None = None) -> None:
         table, waiting = self.warehouse["alerts"], self.warehouse["waiting_anomalies"]
         carried = waiting.read()
-        events, detections = Span.of_each(stacked(scores, carried), "event_ts", "detected_ts")
+        # Every score moves the clock, but only a flagged one needs its measurement.
+        timed = extend(scores, event_ts="IF(is_anomaly, event_ts, NULL)")
+        events, detections = Span.of_each(stacked(timed, carried), "event_ts", "detected_ts")
         if events.is_empty:
             return
         flags = _flags_with_context(scores, self.warehouse, events).drop("model_version")
