@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mastwatch.operators.frames import estimated_bytes
 from mastwatch.session import staged
 
-SALTS = 16
+MAX_SALTS = 32
 MAX_LISTED_GROUPS = 10_000
 
 
@@ -31,12 +31,15 @@ def lookup(
 
     A small dimension is broadcast. A large one is repeated once per salt, and each fact picks its
     salt by ``spread_by``, so that a busy key is shared by several tasks, which adaptive execution
-    may split further.
+    may split further. The dimension is not repeated much beyond the size of the facts.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    salted = facts.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))"))
-    repeated = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    salts = MAX_SALTS
+    if not facts.isStreaming:
+        salts = min(salts, estimated_bytes(facts) // max(estimated_bytes(dimension), 1) + 1)
+    salted = facts.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
+    repeated = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
