@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from mastwatch.functions.numbers import finite
 from mastwatch.functions.rules import UTILIZATION
 from mastwatch.operators import timeline
-from mastwatch.operators.frames import extend, summarize
+from mastwatch.operators.frames import extend, extend_once, summarize
 from mastwatch.operators.incidents import outside_incidents, with_incident_flag
 from mastwatch.operators.joins import lookup
 from mastwatch.operators.matching import latest_qualifying
@@ -138,12 +138,17 @@ def with_features(
         value = fallback[figure]
         return figure if value is None else f"coalesce({figure}, double('{value!r}'))"
 
-    values = dict(_LOAD_FEATURES)
-    for metric in BASELINED:
-        values[metric] = finite(f"double({metric})", "0D")
-        values[f"z_{metric}"] = finite(
-            f"try_divide({metric} - {usual(f'mean_{metric}')}, {usual(f'std_{metric}')})", "0D"
-        )
-    members = ", ".join(f"'{name}', {values[name]}" for name in FEATURES)
+    deviations = ", ".join(
+        f"try_divide({metric} - {usual(f'mean_{metric}')}, {usual(f'std_{metric}')}) AS {metric}"
+        for metric in BASELINED
+    )
+    values = {
+        **_LOAD_FEATURES,
+        **{metric: finite(f"double({metric})", "0D") for metric in BASELINED},
+        **{f"z_{metric}": finite(f"_z.{metric}", "0D") for metric in BASELINED},
+    }
+    members = ", ".join(f"{values[name]} AS {name}" for name in FEATURES)
     based = lookup(sequenced, baselines.select("cell_id", *BASELINE_FIGURES), ["cell_id"], "left")
-    return based.selectExpr(*sequenced.columns, f"named_struct({members}) AS features")
+    # Two steps, as all of this inside a join's generated loop is more than the JIT compiler takes.
+    deviating = extend_once(based, _z=f"struct({deviations})")
+    return deviating.selectExpr(*sequenced.columns, f"struct({members}) AS features")
