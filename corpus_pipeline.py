@@ -16,6 +16,7 @@ from mastwatch.llm.language import UNDETERMINED
 from mastwatch.llm.line_templates import drop_template_lines
 from mastwatch.llm.queries import SOURCE_WEIGHTS, default_tokenizer
 from mastwatch.operators.frames import extend, spread
+from mastwatch.operators.joins import join_facts
 from mastwatch.session import staged
 
 MIN_LANGUAGE_SCORE = 0.05
@@ -50,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS[1:])
     copies = JaccardJoin(docs).classes().where("doc_id != component_id").select("doc_id")
-    return docs.join(staged(copies), "doc_id", "left_anti")
+    return join_facts(docs, copies, ["doc_id"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
