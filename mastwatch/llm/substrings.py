@@ -7,7 +7,8 @@ equal windows always hold an equal, aligned anchor.
 
 Only anchors that occur twice are extended, to the windows that contain them. Extensions meet by
 their own hash and not pair by pair, so the cost of a passage is linear in its occurrences.
-Anchors and windows are compared by 64-bit hashes; nothing else is approximate.
+Exact copies of an earlier text need no anchors at all. Anchors and windows are compared by 64-bit
+hashes; nothing else is approximate.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from mastwatch.llm.batches import enumerate_groups, map_slices, split_words, window_hashes
 from mastwatch.llm.corpus import one_row_per_id
 from mastwatch.operators.frames import extend, summarize
+from mastwatch.operators.joins import lookup
+from mastwatch.session import staged
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,9 @@ def remove_repeated_passages(docs: DataFrame, cover: Cover = Cover()) -> DataFra
     without an id are left out, a repeated id counts once, and other columns are ignored.
     """
     docs = one_row_per_id(docs, "text")
-    anchors = _over_equal_hashes(_anchors(docs, cover), "n", "count(*)")
+    copies = _later_copies(docs)
+    anchors = _anchors(docs.join(copies, "doc_id", "left_anti"), cover)
+    anchors = _over_equal_hashes(anchors, "n", "count(*)")
     shared = _places_by_document(anchors.where("has_twin OR n > 1"))
     windows = _extensions(docs.join(shared, "doc_id"), cover)
     windows = _over_equal_hashes(windows, "first_doc", "min(doc_id)")
@@ -63,13 +68,25 @@ def remove_repeated_passages(docs: DataFrame, cover: Cover = Cover()) -> DataFra
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].cast(pa.binary()).to_pylist()
-        rows = [_cut(text, at.values, cover.window) for text, at in zip(texts, batch["places"])]
+        rows = [
+            _cut(text, places.values, is_copy, cover.window)
+            for text, places, is_copy in zip(texts, batch["places"], batch["is_copy"].to_pylist())
+        ]
         names = ("text", "n_words", "n_removed", "removed")
         return {"doc_id": batch["doc_id"], **dict(zip(names, zip(*rows)))}
 
     schema = """doc_id long, text string, n_words long, n_removed long,
         removed array<struct<start: int, end: int>>"""
-    return map_slices(docs.join(repeats, "doc_id", "left"), cut, schema)
+    marked = docs.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")
+    return map_slices(marked, cut, schema)
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose whole text is also that of a smaller id."""
+    digests = staged(docs.selectExpr("doc_id", "unhex(md5(text)) AS digest"))
+    groups = summarize(digests, ["digest"], first_doc="min(doc_id)", n="count(*)")
+    copied = lookup(digests, staged(groups.where("n > 1")), ["digest"], spread_by="doc_id")
+    return staged(copied.where("doc_id > first_doc").selectExpr("doc_id", "true AS is_copy"))
 
 
 def _over_equal_hashes(rows: DataFrame, name: str, aggregate: str) -> DataFrame:
@@ -135,13 +152,15 @@ def _extensions(anchored: DataFrame, cover: Cover) -> DataFrame:
     return map_slices(anchored, extend_anchors, schema)
 
 
-def _cut(text: bytes | None, repeats: pa.Array | None, window: int) -> tuple:
+def _cut(text: bytes | None, repeats: pa.Array | None, is_copy: bool | None, window: int) -> tuple:
     """What is left without the windows at ``repeats``, the word counts, and the ranges removed."""
     if text is None:
         return None, 0, 0, []
     data = np.frombuffer(b" " + text, np.uint8)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     word_starts = np.flatnonzero(is_space[:-1] & ~is_space[1:])
+    if is_copy and len(word_starts) >= window:
+        repeats = pa.array(np.arange(len(word_starts) - window + 1))
     if repeats is None:
         return text, len(word_starts), 0, []
     places = np.sort(repeats.to_numpy())

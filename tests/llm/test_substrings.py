@@ -30,6 +30,7 @@ def test_the_result_is_that_of_hashing_every_window(spark, cover):
         texts[2000 - n] = f"{'b ' * (n // 26)}{passage}"
     texts |= {3000 + n: " ".join(dice.choices("pq", k=700)) for n in range(8)}
     texts |= {-1: None, -2: "", -3: "too short", -4: "too short", -5: "ha\n" * 100_000}
+    texts |= {4000: texts[3000], 4001: texts[3000], 4002: None, 4003: texts[2000]}
     texts = dict(dice.sample(sorted(texts.items()), len(texts)))
 
     found = by_id(remove_repeated_passages(documents(spark, with_odd_rows(texts)), cover))
