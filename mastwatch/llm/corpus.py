@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.operators.frames import spread
+from mastwatch.session import staged
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -21,6 +22,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
 
 
+def staged_and_released(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and give back the disk that their shuffles took.
+
+    Spark deletes shuffle files once their plan is garbage, but looks for that only twice an hour.
+    """
+    written = staged(rows)
+    rows.sparkSession._jvm.System.gc()
+    return written
+
+
 def one_row_per_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
     """``key`` as a long and ``columns``, with each key once and no null key.
 

@@ -34,10 +34,10 @@ from mastwatch.llm.batches import (
     window_hashes,
 )
 from mastwatch.llm.components import connected_components, with_component
-from mastwatch.llm.corpus import one_row_per_id
+from mastwatch.llm.corpus import one_row_per_id, staged_and_released
 from mastwatch.llm.signature_tree import SignatureTree
 from mastwatch.operators.frames import extend, summarize
-from mastwatch.operators.joins import lookup
+from mastwatch.operators.joins import join_facts, lookup
 from mastwatch.session import staged
 
 # A set of n shingles posts n // _SPARE_EVERY + _SPARE more of them than prefix filtering needs.
@@ -212,17 +212,18 @@ class JaccardJoin:
             stays=f"sum(n) OVER (PARTITION BY doc_id ORDER BY n, home) > {slack}",
             load=f"CAST(greatest({shares}) AS decimal(18, 9))",
         )
-        visits = staged(visits.where("stays").select("home", "doc_id", "load"))
+        visits = staged_and_released(visits.where("stays").select("home", "doc_id", "load"))
         sizes = summarize(visits, ["home"], size="count(*)", n_blocks="bigint(ceil(sum(load)))")
         sizes = staged(sizes.where("size > 1").drop("size"))
         return staged(lookup(visits, sizes, ["home"], spread_by="doc_id"))
 
     @cached_property
     def _candidate_texts(self) -> DataFrame:
-        return staged(self.docs.join(self._neighbourhoods, "doc_id", "left_semi"))
+        texts = join_facts(self.docs, self._neighbourhoods, ["doc_id"], "left_semi")
+        return staged_and_released(texts)
 
     def _with_texts(self, tiles: DataFrame) -> GroupedData:
-        return tiles.hint("merge").join(self._candidate_texts, "doc_id").groupBy("home", "tile")
+        return join_facts(tiles, self._candidate_texts, ["doc_id"]).groupBy("home", "tile")
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
         """Edges that connect what the links within the tiles connect."""
