@@ -113,7 +113,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, spots: Spots = Spo
     length partition. Each is first compared with the head of its lists, which settles a crowd of
     near copies at linear cost; only those outside the head's class are then compared with the rest.
 
-    An empty fingerprint matches nothing. Rows without an id are left out; a repeated id counts once.
+    An empty fingerprint matches nothing. Rows without an id go, and a repeated id counts once.
     """
     prints = fingerprints(one_row_per_id(docs, "text"), spots)
     digest = "if(fingerprint = '', string(doc_id), md5(fingerprint)) AS digest"

@@ -23,10 +23,11 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, n_words: int, letters: str = "aeinorst") -> str:
     """Random words, with a common word in every third place."""
     dice = random.Random(seed)
-    return " ".join(
-        "".join(dice.choices(letters, k=dice.randint(4, 8))) if n % 3 else dice.choice(["the", "of"])
-        for n in range(n_words)
-    )
+
+    def word() -> str:
+        return "".join(dice.choices(letters, k=dice.randint(4, 8)))
+
+    return " ".join(word() if n % 3 else dice.choice(["the", "of"]) for n in range(n_words))
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:

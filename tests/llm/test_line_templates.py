@@ -30,7 +30,7 @@ def templates_of(line: str) -> set[tuple]:
 
 @pytest.mark.usefixtures("either_join")
 def test_lines_that_differ_only_in_fields_are_dropped(spark):
-    bodies = {n: f"{prose(n, 30)}\n\n{n} {n + 1}\nsame {NAMES[n]}\nsame {NAMES[n]}" for n in range(6)}
+    bodies = {n: f"{prose(n, 30)}\n\n{n} {n + 1}" + f"\nsame {NAMES[n]}" * 2 for n in range(6)}
     texts = {
         n: f"Page {n} of the archive\n{body}\nPosted by {NAMES[n]} in the main forum on {NAMES[-n]}"
         for n, body in bodies.items()
