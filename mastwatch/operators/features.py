@@ -73,7 +73,7 @@ def with_predecessors_on_arrival(arrivals: DataFrame, reports: DataFrame) -> Dat
     predecessor and changes nothing about the rows that overtook it. ``reports`` must hold every
     possible predecessor, those among ``arrivals`` included.
     """
-    askers = extend(arrivals, at="unix_micros(event_ts) - 1", level="unix_micros(processed_ts)")
+    askers = extend(arrivals, at="unix_micros(event_ts)", level="unix_micros(processed_ts)")
     offers = reports.selectExpr(
         "cell_id",
         "unix_micros(event_ts) AS at",

@@ -124,9 +124,9 @@ def outside_incidents(rows: DataFrame, incidents: DataFrame) -> DataFrame:
 def with_incident_type(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add the ``incident_type`` of the covering incident that started last; null without one.
 
-    Ties go to the smaller id. ``rows`` is read more than once.
+    Ties go to the smaller id.
     """
-    askers = extend(rows, at="unix_micros(event_ts)", level="-unix_micros(event_ts)")
+    askers = extend(rows, at="unix_micros(event_ts) + 1", level="-unix_micros(event_ts)")
     offers = incidents.selectExpr(
         "cell_id",
         "unix_micros(start_ts) AS at",

@@ -1,154 +1,67 @@
 """An as-of join with a second condition: the latest earlier row that also qualifies.
 
 Two questions have this shape. Which earlier report of a cell had *already arrived* when this one
-did? Which earlier incident of a cell was *still under way*? Joining on the cell and filtering
-would pair every row with every earlier one, so the rows are swept in time order instead, one time
-slot per group. A slot is handed its own offers and the few earlier ones that can still win in it.
+did? Which earlier incident of a cell was *still under way*? Joining on the cell and filtering would
+pair every row with every earlier one. Instead all rows are numbered in time order and cut into
+blocks of equal size, however busy a cell is. For most rows the answer is the offer just before,
+which a window finds. The others search a tree of block minima, with a bounded join per level.
 """
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mastwatch.functions import times
-from mastwatch.functions.times import FOREVER
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import stacked
-from mastwatch.operators.timeline import SLOT
-from mastwatch.schemas import ddl
-
-# Executors receive these functions with the task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from mastwatch.operators.ranking import number_rows
+from mastwatch.session import staged
 
-_HANDOVER = {
-    "cell_id": "string",
-    "_slot": "bigint",
-    "_since": "bigint",
-    "_to_slot": "bigint",
-    "_max_level": "bigint",
-}
+BLOCK_ROWS = 1_024
 
 
 def latest_qualifying(askers: DataFrame, offers: DataFrame) -> DataFrame:
     """Give each asker the ``offer`` of its cell's last qualifying offer, or null.
 
-    Both sides have ``cell_id`` and the bigint columns ``at`` (epoch microseconds) and ``level``.
-    An offer qualifies if neither its ``at`` nor its ``level`` is above the asker's. Among offers
-    with equal ``at`` the smallest ``offer`` wins. Both inputs are read more than once.
+    Both sides have ``cell_id`` and the bigint columns ``at`` and ``level``. An offer qualifies if
+    its ``at`` is below the asker's and its ``level`` is not above the asker's. Among offers with
+    equal ``at`` the smallest ``offer``, which must not be null, wins.
     """
-    slot = times.period_number("at", SLOT)
-    asking = extend(askers, _slot=slot, _asks="true")
-    offering = extend(offers, _slot=slot, _asks="false")
-    handed_over = (
-        offering.join(_handovers(stacked(asking, offering)), ["cell_id", "_slot"])
-        .where("at >= _since AND level <= _max_level")
-        .selectExpr("cell_id", "at", "level", "offer", "_asks", "_to_slot AS _slot")
-    )
-    ordered = (
-        stacked(asking, handed_over)
-        .repartition("cell_id", "_slot")
-        .sortWithinPartitions(
-            "cell_id", "_slot", "at", "_asks", "offer", ascending=[True, True, True, True, False]
-        )
-    )
-    return ordered.mapInArrow(_sweep_slots, ordered.schema).drop("at", "level", "_slot", "_asks")
-
-
-def _handovers(rows: DataFrame) -> DataFrame:
-    """Which offers each slot with askers needs, its own included, from one summary per slot."""
-    slots = summarize(
-        rows,
-        ["cell_id", "_slot"],
-        lowest_ask="min(level) FILTER (WHERE _asks)",
-        highest_ask="max(level) FILTER (WHERE _asks)",
-        lowest_offer="min(level) FILTER (WHERE NOT _asks)",
-        last_offer="max_by(level, at) FILTER (WHERE NOT _asks)",
-        last_offer_at="max(at) FILTER (WHERE NOT _asks)",
+    packed = "struct(cell_id, level, offer) AS _offer"
+    both = stacked(askers, offers.selectExpr("cell_id", "at", "level", packed))
+    numbered = number_rows(both, "_row", "cell_id", "at", F.desc_nulls_first("_offer.offer"))
+    in_block = f"PARTITION BY _row DIV {BLOCK_ROWS} ORDER BY _row ROWS UNBOUNDED PRECEDING"
+    tried = extend(numbered, _found=f"last(_offer) IGNORE NULLS OVER ({in_block})")
+    tried = staged(tried.where("_offer IS NULL").drop("_offer"))
+
+    is_settled = "coalesce(_found.level <= level OR _found.cell_id != cell_id, false)"
+    overtaken = staged(tried.where(f"NOT {is_settled}").drop("_found"))
+    (last_row,) = overtaken.selectExpr("coalesce(max(_row), 0)").first()
+    items = numbered.where("_offer IS NOT NULL").selectExpr(
+        "_row AS place", "level AS lowest", "_offer AS _found"
     )
-    ordered = slots.repartition("cell_id").sortWithinPartitions("cell_id", "_slot")
-    return ordered.mapInArrow(_plan_handovers, ddl(_HANDOVER))
-
-
-class _Contenders:
-    """The offers that can still win. A newer offer displaces those at or above its level."""
-
-    def __init__(self):
-        self.levels: list[int] = []
-        self.items: list = []
-
-    def add(self, level: int, item) -> None:
-        kept = bisect_left(self.levels, level)
-        self.levels[kept:] = (level,)
-        self.items[kept:] = (item,)
-
-    def best_for(self, level: int):
-        qualifying = bisect_right(self.levels, level)
-        return self.items[qualifying - 1] if qualifying else None
-
-    def best_for_any(self, lowest: int, highest: int) -> list:
-        first = max(bisect_right(self.levels, lowest) - 1, 0)
-        return self.items[first : bisect_right(self.levels, highest)]
-
-
-def _plan_handovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A slot contends twice: as a whole, and by its last offer, which nearly always suffices."""
-    current_cell, contenders = None, _Contenders()
-    for batch in batches:
-        planned = []
-        for summary in zip(*(column.to_pylist() for column in batch.columns)):
-            cell, slot, lowest_ask, highest_ask, lowest_offer, last_offer, last_offer_at = summary
-            if cell != current_cell:
-                current_cell, contenders = cell, _Contenders()
-            if lowest_ask is not None:
-                earlier = contenders.best_for_any(lowest_ask, highest_ask)
-                for source, since in [*earlier, (slot, -FOREVER)]:
-                    planned.append((cell, source, since, slot, highest_ask))
-            if lowest_offer is not None:
-                contenders.add(lowest_offer, (slot, -FOREVER))
-                contenders.add(last_offer, (slot, last_offer_at))
-        if planned:
-            yield pa.record_batch([pa.array(column) for column in zip(*planned)], list(_HANDOVER))
-
-
-def _sweep_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_slots(batches):
-        asks, levels = rows["_asks"].to_numpy().tolist(), rows["level"].to_numpy().tolist()
-        starts = _slot_starts(rows)
-        winners = []
-        for start, end in zip(starts, [*starts[1:], rows.num_rows]):
-            contenders = _Contenders()
-            for row in range(start, end):
-                if asks[row]:
-                    winners.append(contenders.best_for(levels[row]))
-                else:
-                    contenders.add(levels[row], row)
-        won = rows["offer"].take(pa.array(winners, pa.int64()))
-        position = rows.schema.get_field_index("offer")
-        yield from rows.filter(rows["_asks"]).set_column(position, "offer", won).to_batches()
-
-
-def _whole_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted batches anew so that no slot is split."""
-    unfinished = []
-    for batch in batches:
-        last_start = _slot_starts(batch)[-1]
-        if last_start:
-            yield pa.Table.from_batches([*unfinished, batch.slice(0, last_start)])
-            unfinished = []
-        unfinished.append(batch.slice(last_start))
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
-def _slot_starts(rows: pa.Table | pa.RecordBatch) -> list[int]:
-    cells, slots = rows["cell_id"], rows["_slot"]
-    changes = pc.or_(pc.not_equal(cells[1:], cells[:-1]), pc.not_equal(slots[1:], slots[:-1]))
-    return [0, *(np.flatnonzero(np.asarray(changes)) + 1).tolist()]
+    searches = overtaken.selectExpr("_row", "level", "_row AS bound")
+    places = _last_at_most(searches, items.drop("_found"), last_row)
+    found = overtaken.join(places.join(items, "place").select("_row", "_found"), "_row", "left")
+    kept = [name for name in askers.columns if name not in ("at", "level")]
+    answered = tried.where(is_settled).unionByName(found)
+    return answered.selectExpr(*kept, "IF(_found.cell_id = cell_id, _found.offer, NULL) AS offer")
+
+
+def _last_at_most(searches: DataFrame, items: DataFrame, highest_bound: int) -> DataFrame:
+    """Each search's last ``place`` below its ``bound`` whose ``lowest`` is within its ``level``."""
+    near = _search_block(extend(searches, block=f"bound DIV {BLOCK_ROWS}"), items)
+    if highest_bound < BLOCK_ROWS:
+        return near.where("place IS NOT NULL")
+    near = staged(near)
+    blocks = summarize(items, [f"place DIV {BLOCK_ROWS} AS place"], lowest="min(lowest)")
+    onward = near.where("place IS NULL").selectExpr("_row", "level", "block AS bound")
+    earlier = _last_at_most(onward, blocks, highest_bound // BLOCK_ROWS)
+    inside = earlier.selectExpr("_row", "level", "place AS block", f"{highest_bound}L AS bound")
+    return near.where("place IS NOT NULL").unionByName(_search_block(inside, items))
+
+
+def _search_block(searches: DataFrame, items: DataFrame) -> DataFrame:
+    fits = F.expr(f"place DIV {BLOCK_ROWS} = block AND place < bound AND lowest <= level")
+    pairs = searches.join(items, fits, "left")
+    return summarize(pairs, ["_row", "level", "block"], place="max(place)")

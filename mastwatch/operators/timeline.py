@@ -13,15 +13,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import times
-from mastwatch.operators.frames import extend, summarize
-from mastwatch.operators.joins import stacked
+from mastwatch.operators.frames import estimated_bytes, extend, summarize
+from mastwatch.operators.joins import crowded_groups, mark_known, stacked
 
-SLOT = timedelta(minutes=5)
+# A slot with more than MAX_SLOT_ROWS rows is cut into slots of the next length.
+SLOTS = (timedelta(minutes=5), timedelta(milliseconds=300), timedelta(microseconds=300))
+MAX_SLOT_ROWS = 5_000_000
+
+
+def in_slots(rows: DataFrame, at: str) -> DataFrame:
+    """Add ``_at``, an expression in epoch microseconds, and ``_slot``, the start of its slot."""
+    keys = ["cell_id", "_slot"]
+    longest, *shorter = (f"_at - pmod(_at, {times.micros(length)}L)" for length in SLOTS)
+    slotted = extend(extend(rows, _at=at), _slot=longest)
+    for start in shorter if estimated_bytes(rows) > MAX_SLOT_ROWS else ():
+        crowded = crowded_groups(slotted, keys, MAX_SLOT_ROWS)
+        if crowded is None:
+            break
+        marked = mark_known(slotted, crowded, keys, "_crowded", spread_by="_at")
+        slotted = extend(marked, _slot=f"IF(_crowded, {start}, _slot)").select(*slotted.columns)
+    return slotted
 
 
 def with_previous(rows: DataFrame, **columns: str) -> DataFrame:
     """Add, under new names, column values of the cell's previous row by ``event_ts``."""
-    slotted = extend(rows, _slot=times.period_number("unix_micros(event_ts)", SLOT))
+    slotted = in_slots(rows, "unix_micros(event_ts)").drop("_at")
     last_values = {name: f"max_by({name}, event_ts)" for name in columns.values()}
     inherited = extend(
         summarize(slotted, ["cell_id", "_slot"], **last_values),
@@ -40,7 +56,7 @@ def running(rows: DataFrame, at: str, folds: Mapping[str, str]) -> DataFrame:
         at: An expression in epoch microseconds. Negate it to run backwards in time.
         folds: For each column, ``sum``, ``min`` or ``max``. Nulls are skipped.
     """
-    slotted = extend(rows, _at=at, _slot=times.period_number(f"({at})", SLOT))
+    slotted = in_slots(rows, at)
     totals = {name: f"{fold}({name})" for name, fold in folds.items()}
     before = "PARTITION BY cell_id ORDER BY _slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     inherited = extend(

@@ -60,7 +60,8 @@ def test_previous_row_is_found_across_slots_and_gaps(spark):
 
 
 @pytest.mark.parametrize("delays", [[0], [0, 0, 0, 10, 700, 21_600], range(0, 200_000, 100)])
-def test_predecessor_on_arrival(spark, delays):
+def test_predecessor_on_arrival(spark, delays, monkeypatch):
+    monkeypatch.setattr("mastwatch.operators.matching.BLOCK_ROWS", 12)
     draw = random.Random(2)
     data = [
         measurement(ts, cell_id=c, processed_ts=ts + timedelta(seconds=draw.choice(delays)))
@@ -80,9 +81,19 @@ def test_predecessor_on_arrival(spark, delays):
         for row in data
     }
     stored = frame(spark, "cell_metrics", data)
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        sequenced = features.with_predecessors_on_arrival(stored, stored)
-        assert by_key(sequenced, "prev_event_ts") == expected
+    sequenced = features.with_predecessors_on_arrival(stored, stored)
+    assert by_key(sequenced, "prev_event_ts") == expected
+
+
+def test_a_cell_that_floods_five_minutes_is_cut_finer(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_SLOT_ROWS", 20)
+    moments = [*(at(n / 1_000) for n in range(100)), *map(at, range(1, 200)), at(hours=1)]
+    data = [measurement(ts, latency_ms=float(n)) for n, ts in enumerate(moments)]
+    flood = frame(spark, "cell_metrics", data)
+    slots = timeline.in_slots(flood, "unix_micros(event_ts)").groupBy("_slot").count()
+    assert max(row["count"] for row in rows(slots)) <= 20
+    sequenced = timeline.with_previous(flood, before="latency_ms")
+    assert pairs(sequenced, "event_ts", "before") == dict(zip(moments, [None, *range(299)]))
 
 
 def test_incident_flag_and_type(spark, either_join):
