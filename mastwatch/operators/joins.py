@@ -12,6 +12,7 @@ from mastwatch.session import staged
 
 MAX_SALTS = 32
 MAX_LISTED_GROUPS = 10_000
+_RARE_BUCKETS = 2**16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,6 +44,20 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_rare(facts: DataFrame, rare: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+    """A left :func:`lookup` of keys that few facts have, in which the other facts never move.
+
+    If ``rare`` cannot be broadcast, a bounded set of hash buckets picks the facts that may match.
+    """
+    if fits_broadcast(rare):
+        return lookup(facts, rare, on, "left")
+    bucket = f"pmod(hash({', '.join(on)}), {_RARE_BUCKETS})"
+    (taken,) = rare.selectExpr(f"collect_set({bucket})").first()
+    may_match = f"{bucket} IN ({', '.join(map(str, [-1, *taken]))})"
+    matched = lookup(facts.where(may_match), rare, on, "left", spread_by)
+    return stacked(matched, facts.where(f"NOT {may_match}"))
+
+
 def join_facts(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join two tables with a row per measurement, by sorting and never by broadcast.
 

@@ -21,8 +21,9 @@ from mastwatch.functions import documents, times
 from mastwatch.functions.events import FIELDS, fit_field, read_field
 from mastwatch.functions.text import first_match, quoted
 from mastwatch.operators.frames import extend, extend_once
-from mastwatch.operators.joins import mark_known
+from mastwatch.operators.joins import fits_broadcast, lookup_rare, mark_known
 from mastwatch.schemas import MEASUREMENT
+from mastwatch.session import staged
 from mastwatch.settings import AgeLimits
 
 NOT_AN_OBJECT, INCOMPLETE, OUT_OF_RANGE, UNREADABLE, UNTIMELY, UNKNOWN_PLACE = range(1, 7)
@@ -120,8 +121,15 @@ def _field_complaints() -> list[tuple[str, str]]:
 
 def check_topology(checked: DataFrame, cells: DataFrame, sites: DataFrame) -> DataFrame:
     """Apply stage 6 to the result of :func:`check_events`."""
-    marked = mark_known(checked, cells, ["cell_id"], "_cell_known", spread_by="msg_offset")
-    marked = mark_known(marked, sites, ["site_id"], "_site_known", spread_by="msg_offset")
+    if checked.isStreaming or (fits_broadcast(cells) and fits_broadcast(sites)):
+        marked = _mark_places(checked, cells, sites, spread_by="msg_offset")
+    else:
+        # Only the distinct places travel to a large topology, and only the unknown ones come back.
+        place = ["cell_id", "site_id"]
+        places = checked.where(IS_VALID).select(*place).distinct()
+        places = _mark_places(places, cells, sites, spread_by=", ".join(place))
+        strangers = staged(places.where("NOT (_cell_known AND _site_known)"))
+        marked = lookup_rare(checked, strangers, place, spread_by="msg_offset")
     unknown = f"{IS_VALID} AND NOT (_cell_known AND _site_known)"
     reason = "IF(_cell_known, 'unknown site_id: ' || site_id, 'unknown cell_id: ' || cell_id)"
     judged = extend(
@@ -133,6 +141,11 @@ def check_topology(checked: DataFrame, cells: DataFrame, sites: DataFrame) -> Da
     return judged.drop("_cell_known", "_site_known")
 
 
+def _mark_places(rows: DataFrame, cells: DataFrame, sites: DataFrame, spread_by: str) -> DataFrame:
+    marked = mark_known(rows, cells, ["cell_id"], "_cell_known", spread_by)
+    return mark_known(marked, sites, ["site_id"], "_site_known", spread_by)
+
+
 def validate(
     messages: DataFrame, cells: DataFrame, sites: DataFrame, limits: AgeLimits = AgeLimits()
 ) -> DataFrame:
