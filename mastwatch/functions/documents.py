@@ -13,6 +13,12 @@ _LOSSLESS = (
     " 'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSxxx')"
 )
 
+# From the end of the last match: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?>0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 
 def utf8(data: str) -> str:
     """Bytes as text; null if they are not UTF-8."""
@@ -38,6 +44,18 @@ def member_is_string(text: str, name: str) -> str:
     return f"(schema_of_variant(try_variant_get(try_parse_json({text}), '$.{name}')) = 'STRING')"
 
 
+def member_as_json(text: str, name: str) -> str:
+    """A top-level member as JSON, its numbers exactly as they were written; null if there is none.
+
+    Parsing would round a number that no Spark type holds. So each passes the parser as a string,
+    fenced by the hash of the text, which the text itself cannot contain.
+    """
+    opening, closing = f"'\"' || md5({text})", f"md5({text}) || '\"'"
+    fenced = f"regexp_replace({text}, r'{_NEXT_NUMBER}', '$1' || {opening} || '$2~' || {closing})"
+    member = f"to_json(try_variant_get(try_parse_json({fenced}), '$.{name}'))"
+    return f"replace(replace({member}, {opening}), '~' || {closing})"
+
+
 def without_trailing_text(text: str) -> str:
     """A JSON object as it was sent or, if something follows it, the object alone."""
     stands_alone = f"json_array_length(concat('[', {text}, ',0]')) = 2"
