@@ -46,13 +46,14 @@ def active_cells(measurements: DataFrame, view: View) -> DataFrame:
     return summarize(rows, active_cells="count(DISTINCT cell_id)")
 
 
-def service_levels(measurements: DataFrame, view: View) -> DataFrame:
+def service_levels(measurements: DataFrame, view: View, **more: str) -> DataFrame:
     """Availability, mean latency and mean throughput; null if the view is empty."""
     return summarize(
         in_view(measurements, view),
         availability_pct=_UP_PERCENT,
         avg_latency_ms="avg(latency_ms)",
         avg_throughput_mbps="avg(throughput_mbps)",
+        **more,
     )
 
 
@@ -71,11 +72,12 @@ def dashboard_tiles(
     measurements: DataFrame, scores: DataFrame, incidents: DataFrame, view: View
 ) -> DataFrame:
     """The six headline figures in one row. Incidents are counted at the view's end."""
+    if view.cell_ids is None:
+        traffic = [service_levels(measurements, view, active_cells="count(DISTINCT cell_id)")]
+    else:
+        traffic = [active_cells(measurements, view), service_levels(measurements, view)]
     tiles = side_by_side(
-        active_cells(measurements, view),
-        service_levels(measurements, view),
-        active_incidents(incidents, view.end),
-        anomaly_count(scores, measurements, view),
+        *traffic, active_incidents(incidents, view.end), anomaly_count(scores, measurements, view)
     )
     return tiles.select(
         "active_cells",
