@@ -27,14 +27,28 @@ def spark():
     session.stop()
 
 
+def _folder_of_tables(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_folder_of_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_folder_of_tables("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A copy with nulls, repeated rows and repeated keys."""
+    if not (folder := _folder_of_tables("odd")).exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,8 @@ import urllib.request
 import pytest
 
 from mastwatch.jobs import alerting
-from mastwatch.operators import alerts, tickets
-from mastwatch.plans.alerting.alerts import summarize_alerts_in_prose
+from mastwatch.operators import tickets
+from mastwatch.plans.alerting.alerts import attach_alert_summaries, summarize_alerts_in_prose
 from mastwatch.plans.alerting.tickets import (
     deliver_tickets_to_helpdesk,
     link_tickets,
@@ -87,12 +87,6 @@ def test_a_stopped_poll_is_completed_by_the_next(troubled, monkeypatch, table, w
     assert (troubled.read("alerts").count(), troubled.read("tickets").count()) == (6, 3)
 
 
-def test_candidates_can_be_limited_to_the_newest(troubled):
-    tables = troubled.read_all("anomaly_scores", "cell_metrics", "cells", "alerts")
-    newest = alerts.candidates(*tables, NOW, newest=2)
-    assert [row["event_ts"] for row in rows(newest)] == [at(minutes=2), at(minutes=-1)]
-
-
 def test_ticket_text(spark):
     full = {"site_id": "S1", "anomaly_score": -0.25, "recommended_action": "Go 100%s now."}
     stored = [alert("full", severity="CRITICAL", **EXPLAINED, **full), alert("bare", cell_id=None)]
@@ -187,14 +181,49 @@ def test_the_rules_wording_stands_where_the_model_fails(spark, warehouse):
         assert pairs(summaries, "alert_id", "summary", "source") == expected
 
 
-def test_a_dead_service_is_not_asked_for_every_row(spark):
-    def dead(request_id: str, request: str) -> str:
-        raise ConnectionError
+def test_a_service_that_recovers_gets_every_later_request(spark):
+    calls = []
+
+    def recovering(request_id: str, request: str) -> str:
+        calls.append(request_id)
+        if len(calls) <= 40:
+            raise ConnectionError
+        return "fine"
 
     requests = spark.range(100).selectExpr("string(id) AS request_id", "'{}' AS request")
-    errors = [row["error"] for row in rows(endpoints.call_service(requests, dead, connections=1))]
-    assert len(errors) == 100 and None not in errors
-    assert errors.count("ConnectionError()") == endpoints.MAX_FAILURES_IN_A_ROW
+    replies = [row["reply"] for row in rows(endpoints.call_service(requests, recovering, 1))]
+    assert replies == [None] * 40 + ["fine"] * 60
+
+
+def test_only_a_first_reply_in_time_with_a_text_is_attached(spark, warehouse):
+    def reply(alert_id: str, content, **changes) -> dict:
+        body = json.dumps({"choices": [{"message": {"content": content}}]}).encode()
+        usual = {"reply_id": 5, "http_status": 299, "elapsed_ms": 12_000, "body": body}
+        return {"alert_id": alert_id, **usual, **changes}
+
+    replies = [
+        reply("padded", "\u3000\n a  b\u00a0"),
+        reply("empty", " "),
+        reply("slow", "x", elapsed_ms=12_001),
+        reply("number", 7),
+        reply("garbled", "x", body=b"\xff"),
+        reply("second", "x"),
+        reply("second", "x", reply_id=4, http_status=300),
+        reply("bare", "x"),
+    ]
+    unworded = ["slow", "number", "garbled", "second", "unanswered"]
+    explained = {"evidence": {"evidence": ["a"], "source": "rules"}}
+    stored = [alert(name, **explained) for name in ["padded", "empty", *unworded]]
+    fill(warehouse, alerts=[*stored, alert("bare")], model_replies=replies)
+
+    def attached(**options) -> dict:
+        result = attach_alert_summaries(spark, warehouse, **options)
+        return pairs(result, "alert_id", "evidence_lines", "source", "llm_summary")
+
+    assert attached(model="off")["padded"] == (["a"], "rules", None)
+    expected = dict.fromkeys(unworded, (["a"], "rules", None)) | {"bare": (None, None, None)}
+    expected |= {"padded": (["a"], "rules+llm", "a  b"), "empty": (["a"], "rules+llm", "")}
+    assert attached() == attached() == expected
 
 
 def test_http_requests_carry_their_id_and_authorization(monkeypatch):

@@ -162,10 +162,20 @@ def test_ticket_payloads_hold_all_evidence(spark, duck, tables):
     assert_same(tickets.build_ticket_payloads(spark, tables).select(*expected[0]), expected)
 
 
-def test_without_outside_services_the_local_results_stand(spark, duck, tables):
-    delivered = tickets.deliver_tickets_to_helpdesk(spark, tables)
+def test_recorded_replies_stand_in_for_the_help_desk(spark, duck, tables):
+    delivered = rows(tickets.deliver_tickets_to_helpdesk(spark, tables))
+    waiting = [row["alert_id"] for row in defined(duck, "open_missing_tickets")]
+    assert sorted(row["alert_id"] for row in delivered) == sorted(waiting)
+    assert {row["sink"] for row in delivered} == {"helpdesk", "mock"}
+
+
+def test_without_outside_services_the_local_results_stand(spark, duck, tables, tmp_path):
+    for name in ("alerts.parquet", "tickets.parquet"):
+        (tmp_path / name).symlink_to(f"{tables}/{name}")
+    folder = str(tmp_path)
+    delivered = tickets.deliver_tickets_to_helpdesk(spark, folder)
     assert_same(delivered, defined(duck, "open_missing_tickets"))
-    summaries = alerts.summarize_alerts_in_prose(spark, tables).where("summary LIKE 'A %. %.'")
+    summaries = alerts.summarize_alerts_in_prose(spark, folder).where("summary LIKE 'A %. %.'")
     stored = query(duck, "SELECT alert_id, 'rules' AS source FROM alerts")
     assert_same(summaries.select("alert_id", "source"), stored)
 

@@ -40,7 +40,8 @@ def assert_tickets_are_complete(warehouse: Warehouse, numbered_after: int) -> No
 
 
 def live_services(log, warehouse: Warehouse) -> LiveServices:
-    return LiveServices(log, warehouse, defaults.AS_OF, defaults.MODEL, end_to_end.REPLAY_PERIODS)
+    periods = end_to_end.REPLAY_PERIODS
+    return LiveServices(log, warehouse, defaults.AS_OF, defaults.MODEL, periods, clock=None)
 
 
 @pytest.fixture(scope="module")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from mastwatch.folders import Folder
 from mastwatch.functions import times
-from mastwatch.sources import messages, tables
+from mastwatch.sources import messages, spans, tables
 from mastwatch.sources.replay import Pace, play
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
@@ -83,7 +85,7 @@ def test_compaction_keeps_rows_and_streams_do_not_see_it(spark, warehouse):
 
 def test_a_span_skips_other_days(spark, warehouse):
     fill(warehouse, cell_metrics=[measurement(at(s, hours=h)) for h in (0, 24, 48) for s in (0, 1)])
-    for file in Path(warehouse.root.path).glob("cell_metrics/*/day=2025-06-04/*.parquet"):
+    for file in Path(warehouse.root.path).glob("cell_metrics/*/*/day=2025-06-04/*.parquet"):
         # Made-up garbage, so that touching this day fails the read.
         file.write_bytes(b"not parquet")
     touching = frame(spark, "cell_metrics", [measurement(at(hours=h)) for h in (0, 48)])
@@ -124,11 +126,12 @@ def test_a_large_cluster_gathers_each_day_before_writing(spark, warehouse, monke
 
 
 def test_replay_is_ordered_bounded_and_keeps_ties_together(spark, warehouse):
-    fill(warehouse, metric_messages=[message(i, "x", at(i * 37 % 200)) for i in range(1_000)])
-    replay, batches = warehouse.replay("metric_messages", "tap", Pace(max_batch_rows=200)), []
+    stored = [measurement(at(i), processed_ts=at(i * 37 % 200)) for i in range(1_000)]
+    fill(warehouse, cell_metrics=stored)
+    replay, batches = warehouse.replay("cell_metrics", "tap", Pace(max_batch_rows=200)), []
 
     def note(batch, token):
-        batches.append([row["ingest_ts"] for row in rows(batch)])
+        batches.append([row["processed_ts"] for row in rows(batch)])
 
     play(runner.start(replay.stream(), warehouse, "tap", note), replay)
     assert sum(map(len, batches)) == 1_000 and max(map(len, batches)) <= 225
@@ -142,3 +145,34 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert log.dtypes == frame(spark, "metric_messages", []).dtypes
     assert rows(log) == [{**message(9, b"{}", partition=2), "msg_key": b"C1"}]
     assert rows(messages.to_kafka_records(log)) == [{"key": b"C1", "value": b"{}"}]
+
+
+def test_a_kafka_stream_reports_the_extent_of_its_topic(spark):
+    source = {"endOffset": {"t": {"0": 4}}, "latestOffset": {"t": {"0": 9, "1": 2}}}
+    extent = messages.topic_extent(spark, json.dumps({"sources": [source]}))
+    assert extent.collect() == [(0, 4, 9), (1, 0, 2)]
+    assert messages.topic_extent(spark, None).isEmpty()
+
+
+@pytest.mark.parametrize("listed, others", [(100, []), (2, [("C2", 0)])])
+def test_a_late_row_adds_only_its_own_cell_hour(spark, warehouse, monkeypatch, listed, others):
+    def reports(keys) -> list[dict]:
+        return [measurement(at(hours=-age), cell_id=c, active_users=age) for c, age in keys]
+
+    monkeypatch.setattr(spans, "MAX_CELL_HOURS", listed)
+    fill(warehouse, cell_metrics=reports((c, age) for c in ("C1", "C2") for age in range(8)))
+    batch = [("C1", 0), ("C2", 6)]
+    span = Span.of_cells(frame(spark, "cell_metrics", reports(batch)))
+    read = warehouse.read("cell_metrics", span)
+    assert sorted(read.select("cell_id", "active_users").collect()) == sorted([*batch, *others])
+
+
+def test_full_pages_of_commits_are_listed_only_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "PAGE_COMMITS", 2)
+    for offset in range(7):
+        fill(warehouse, metric_messages=[message(offset, "x")])
+        assert warehouse["metric_messages"].row_count() == offset + 1
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(folder) or names(folder))
+    assert (warehouse.read("metric_messages").count(), len(listings)) == (7, 1)
+    assert Warehouse(spark, warehouse.root.path).read("metric_messages").count() == 7
