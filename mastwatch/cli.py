@@ -9,25 +9,26 @@ import signal
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from mastwatch.folders import Folder
+from mastwatch.operators.quality import log_extent
 from mastwatch.plans.catalog import entry_points
-from mastwatch.schemas import TABLES
+from mastwatch.schemas import MESSAGE, TABLES
 from mastwatch.session import build_session
-from mastwatch.settings import ModelSettings
+from mastwatch.settings import DESK_TIME_LIMIT, ModelSettings
 from mastwatch.sources import messages
 from mastwatch.sources.endpoints import HttpService
 from mastwatch.sources.exports import export_json
 from mastwatch.sources.warehouse import Warehouse
-from mastwatch.streaming.services import SERVICES, LiveServices
+from mastwatch.streaming.services import SERVICES, LiveServices, wall_clock
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_TRAINING_RETRY_SECONDS = 60
+_RESTART_SECONDS = 30
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=action)
         sub.add_argument("--source", help="folder of <table>.parquet files, only ever read")
         sub.add_argument("--warehouse", required=in_place, help="folder that jobs write to")
+        sub.add_argument("--partitions", help="tasks per shuffle, and state stores per stream")
         if not in_place:
             sub.add_argument("--json", metavar="FOLDER", help="export the whole result there")
         return sub
@@ -68,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--only", nargs="+", choices=SERVICES, default=[])
     live.add_argument("--min-training-rows", type=int, default=ModelSettings.min_rows)
     command("compact", _compact, in_place=True).add_argument("tables", nargs="+", choices=TABLES)
+    publish = command("publish", _publish, in_place=True)
+    logs = [name for name, spec in TABLES.items() if spec.columns == MESSAGE]
+    publish.add_argument("table", choices=logs)
+    publish.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), required=True)
     return parser
 
 
@@ -93,23 +99,36 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _live(options: argparse.Namespace) -> None:
-    """Run ingestion, scoring, rollups and alerting until one fails or the process is ended."""
+    """Run ingestion, scoring, rollups and alerting, and restart any of them that fails."""
     warehouse = _open(options)
     spark = warehouse.spark
+
+    def extent() -> DataFrame:
+        if options.inbox:
+            return log_extent(messages.read_message_files(spark, options.inbox))
+        query = services.queries.get("ingestion")
+        progress = query and query.lastProgress
+        return messages.topic_extent(spark, progress.json if progress else None)
+
     if options.kafka:
         log = messages.stream_topic(spark, *options.kafka)
     else:
         log = messages.stream_message_files(spark, options.inbox)
-    now, desk = datetime.now(timezone.utc), HttpService.from_conf(spark, "helpdesk")
+    desk = HttpService.from_conf(spark, "helpdesk", DESK_TIME_LIMIT)
     settings = ModelSettings(min_rows=options.min_training_rows)
+    services = LiveServices(log, warehouse, wall_clock(), settings, desk=desk, log_extent=extent)
     told_to_stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: told_to_stop.set())
-    with LiveServices(log, warehouse, now, settings, desk=desk) as services:
-        waiting = services.start(*options.only)
-        while not told_to_stop.wait(_TRAINING_RETRY_SECONDS if waiting else 1):
-            services.raise_failure()
-            waiting = waiting and services.start(*waiting)
+    with services:
+        services.start(*options.only)
+        while not told_to_stop.wait(_RESTART_SECONDS):
+            services.keep_running(*options.only)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Send all messages of a table to a Kafka topic."""
+    messages.publish_to_topic(_open(options).read(options.table), *options.kafka)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -122,7 +141,10 @@ def _compact(options: argparse.Namespace) -> None:
 def _open(options: argparse.Namespace) -> Warehouse:
     if not (options.source or options.warehouse):
         raise SystemExit("give --source, --warehouse or both")
-    return Warehouse(build_session(), options.warehouse, options.source)
+    spark = build_session()
+    if options.partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", options.partitions)
+    return Warehouse(spark, options.warehouse, options.source)
 
 
 def _report(result: DataFrame, options: argparse.Namespace) -> None:

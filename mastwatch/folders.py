@@ -38,11 +38,20 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would not treat as hidden."""
-        if not self.exists():
+        entries = self._files.listStatus(self._location) if self.exists() else ()
+        if not len(entries):
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        # All paths cross over from the JVM at once, as "{parent/a,parent/b}".
+        jvm, parent = self.spark._jvm, entries[0].getPath().getParent().toString().rstrip("/")
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        found = f",{listing[1:-1]}".split(f",{parent}/")[1:]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in or below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_note(self, name: str) -> str | None:
         """The text that :meth:`write_note` left in this folder, if any."""
         note = self / name

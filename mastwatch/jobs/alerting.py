@@ -19,7 +19,9 @@ from mastwatch.operators.joins import stacked
 from mastwatch.session import pinned
 from mastwatch.settings import AlertPolicy
 from mastwatch.sources.endpoints import Service, call_service
+from mastwatch.sources.services import Writer
 from mastwatch.sources.spans import Span
+from mastwatch.sources.tables import empty_frame
 from mastwatch.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -56,40 +58,44 @@ def poll(
     return table.read(recent).where(f"{raised_here} AND created_ts = {now}")
 
 
-def escalate(warehouse: Warehouse, raised: DataFrame, desk: Service | None = None) -> None:
+def escalate(
+    warehouse: Warehouse, raised: DataFrame, desk: Service | None = None, are_new: bool = False
+) -> None:
     """Open and link a ticket for each severe one of the stored alerts ``raised``.
 
-    Tickets are numbered poll by poll, and within a poll the newest event comes first.
+    Tickets are numbered poll by poll, and within a poll the newest event comes first. Alerts that
+    ``are_new`` can have no ticket yet, so the stored tickets are not searched for theirs.
     """
+    table = warehouse["tickets"]
+    earlier = empty_frame(table.spark, table.spec.columns) if are_new else table.read()
     order = ["created_ts", F.desc("event_ts"), "cell_id"]
-    open_tickets(warehouse, raised, "created_ts", order, desk)
-    warehouse["alerts"].upsert(tickets.relinked(raised, warehouse.read("tickets")))
+    waiting = tickets.awaiting_ticket(raised, earlier)
+    opened = open_tickets(warehouse, waiting, "created_ts", order, desk)
+    warehouse["alerts"].upsert(tickets.relinked(raised, earlier.unionByName(opened)))
 
 
 def open_tickets(
     warehouse: Warehouse,
-    for_alerts: DataFrame,
+    waiting: DataFrame,
     opened_ts: str,
     order: list[Column | str],
     desk: Service | None = None,
 ) -> DataFrame:
-    """Store and return a ticket for each severe alert that has none.
+    """Store and return a ticket for each of the ``waiting`` alerts.
 
     The help ``desk`` is asked first, if there is one. What it does not confirm gets a local ticket.
     """
     table, opened = warehouse["tickets"], []
     if desk:
-        waiting = tickets.awaiting_ticket(for_alerts, table.read())
         replies = _ask(desk, tickets.desk_requests(waiting), "the help desk")
         opened.append(table.insert_absent(tickets.desk_tickets(waiting, replies, opened_ts)))
-    stored = table.read()
-    waiting = tickets.awaiting_ticket(for_alerts, stored)
-    opened.append(table.append(tickets.local_tickets(waiting, stored.count(), opened_ts, order)))
+        waiting = tickets.awaiting_ticket(waiting, opened[0])
+    opened.append(table.append(tickets.local_tickets(waiting, table.row_count(), opened_ts, order)))
     return stacked(*opened)
 
 
-def summarize_alerts(warehouse: Warehouse, writer: Service | None, model: str | None) -> None:
-    """Store a summary of every alert, worded by the language model at ``writer`` if there is one.
+def summarize_alerts(warehouse: Warehouse, writer: Writer | None) -> None:
+    """Store a summary of every alert, worded by the language model if there is one.
 
     Alerts that the model has worded before are not sent again.
     """
@@ -98,13 +104,36 @@ def summarize_alerts(warehouse: Warehouse, writer: Service | None, model: str |
     pending = warehouse.read("alerts").join(worded, "alert_id", "left_anti")
     rows = summaries.rule_summaries(pending)
     if writer:
-        if not model:
-            raise ValueError("name the language model that should word the alerts")
-        replies = _ask(writer, summaries.chat_requests(pending, model), "the language model")
-        rows = summaries.with_model_wording(rows, replies)
+        worded = _word(writer, summaries.alert_requests(pending, writer.model))
+        rows = summaries.with_model_wording(rows, worded)
     table.upsert(rows)
 
 
+def attach_summaries(warehouse: Warehouse, writer: Writer) -> None:
+    """Store the model's wording on each explained alert that has none yet."""
+    table = warehouse["alerts"]
+    pending = table.read().where("evidence IS NOT NULL AND evidence.llm_summary IS NULL")
+    worded = _word(writer, summaries.alert_requests(pending, writer.model))
+    attached = summaries.attach(pending, "evidence", "alert_id", worded)
+    table.upsert(attached.where("evidence.llm_summary IS NOT NULL"))
+
+
+def word_analysis(analysis: DataFrame, writer: Writer | None) -> DataFrame:
+    """Add ``llm_summary`` to each cell's explanation; null without a model or where it fails."""
+    if writer is None:
+        unworded = F.col("explanation").withField("llm_summary", F.expr("string(NULL)"))
+        return analysis.withColumn("explanation", unworded)
+    rows = pinned(extend(analysis, event_ts="current_metrics.event_ts"))
+    facts = "struct(explanation.possible_cause AS cause, explanation.evidence, current_metrics)"
+    request_id = summaries.MEASUREMENT_REQUEST_ID
+    worded = _word(writer, summaries.chat_requests(rows, request_id, facts, writer.model))
+    return summaries.attach(rows, "explanation", request_id, worded).drop("event_ts")
+
+
+def _word(writer: Writer, requests: DataFrame) -> DataFrame:
+    return summaries.wordings(_ask(writer.service, requests, "the language model"))
+
+
 def _ask(service: Service, requests: DataFrame, name: str) -> DataFrame:
     replies = call_service(requests, service)
     failed, example = replies.selectExpr("count(error)", "min(error)").first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,12 @@ from mastwatch.functions import times
 from mastwatch.operators import detection, evaluation, features
 from mastwatch.operators.detection import Model
 from mastwatch.operators.frames import extend
-from mastwatch.operators.joins import stacked
+from mastwatch.operators.joins import join_facts, lookup, mark_known, stacked
+from mastwatch.operators.ranking import latest_per
+from mastwatch.operators.rollups import with_hour
 from mastwatch.operators.slices import among
-from mastwatch.session import pinned
+from mastwatch.schemas import HOURLY_KEY, MEASUREMENT_KEY
+from mastwatch.session import pinned, staged
 from mastwatch.settings import ModelSettings
 from mastwatch.sources.exports import export_json
 from mastwatch.sources.models import ModelUnavailable
@@ -57,17 +61,36 @@ def score_backlog(warehouse: Warehouse, models: Sequence[Model], as_of: datetime
 
     Predecessors come from all history, and cells without a baseline are judged by all of it too.
     """
-    tables = warehouse.read_all("cell_metrics", "cells")
-    sequenced = features.sequenced_rows(*tables)
-    fallback = features.network_baseline(features.known_rows(*tables))
-    stored = warehouse.read("anomaly_scores")
-    scored = stacked(
-        *(
-            detection.score(detection.unscored(sequenced, stored, model.version), model, fallback)
-            for model in models
-        )
-    )
-    return warehouse["anomaly_scores"].append(extend(scored, detected_ts=times.instant(as_of)))
+    measurements, cells, stored = warehouse.read_all("cell_metrics", "cells", "anomaly_scores")
+    known = features.known_rows(measurements, cells)
+    fallback = cache(lambda: features.network_baseline(known))
+    scored = []
+    for model in models:
+        if detection.of_version(stored, model.version).isEmpty():
+            waiting, sequenced = cells, features.sequenced_rows(measurements, cells)
+        else:
+            keys = known.select(*MEASUREMENT_KEY)
+            waiting = staged(detection.unscored(keys, stored, model.version))
+            if waiting.isEmpty():
+                continue
+            sequenced = features.sequenced_rows(_surroundings(measurements, waiting), cells)
+            sequenced = join_facts(sequenced, waiting, MEASUREMENT_KEY, "left_semi")
+        all_learned = waiting.join(model.baselines, "cell_id", "left_anti").isEmpty()
+        scored.append(detection.score(sequenced, model, None if all_learned else fallback()))
+    if not scored:
+        return stored.limit(0)
+    stamped = extend(stacked(*scored), detected_ts=times.instant(as_of))
+    return warehouse["anomaly_scores"].append(stamped)
+
+
+def _surroundings(measurements: DataFrame, keys: DataFrame) -> DataFrame:
+    """The readings of the cell-hours that hold ``keys``, and the last of the other hours."""
+    hours = staged(with_hour(keys).select(*HOURLY_KEY).distinct())
+    readings = with_hour(measurements.select(*features.READINGS))
+    readings = lookup(readings, hours.select("cell_id").distinct(), ["cell_id"], "left_semi")
+    marked = mark_known(readings, hours, HOURLY_KEY, "is_touched")
+    others = latest_per(marked.where("NOT is_touched"), HOURLY_KEY, ["event_ts"])
+    return marked.where("is_touched").unionByName(others)
 
 
 def evaluate(warehouse: Warehouse, versions: Sequence[str] | None = None) -> DataFrame:

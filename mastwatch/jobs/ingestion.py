@@ -39,8 +39,8 @@ def log_once(table: Table, records: DataFrame) -> DataFrame:
 
 
 def event_span(judged: DataFrame) -> Span:
-    """The event times that the valid messages touch."""
-    return Span.of(judged.where(validation.IS_VALID), "event_ts")
+    """The cell-hours that the valid messages touch."""
+    return Span.of_cells(judged.where(validation.IS_VALID))
 
 
 def store_measurements(

@@ -7,17 +7,28 @@ from pyspark.sql import DataFrame
 from mastwatch.functions import times
 from mastwatch.operators import rollups
 from mastwatch.operators.frames import summarize
-from mastwatch.operators.joins import stacked
+from mastwatch.operators.joins import fits_broadcast, lookup, stacked
 from mastwatch.schemas import DAILY_KEY, HOURLY_KEY
-from mastwatch.session import pinned
+from mastwatch.session import staged
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
 
 
 def rebuild_hourly(warehouse: Warehouse) -> None:
     """Upsert every cell-hour of all history."""
-    rows = rollups.hourly_cells(*warehouse.read_all("cell_metrics", "anomaly_scores"))
-    warehouse["hourly_cells"].upsert(rows)
+    table = warehouse["hourly_cells"]
+    _, token = table.unseen_rows_of(warehouse["cell_metrics"])
+    table.upsert(rollups.hourly_cells(*warehouse.read_all("cell_metrics", "anomaly_scores")), token)
+
+
+def catch_up_hourly(warehouse: Warehouse) -> DataFrame:
+    """Fold in, and return, the stored measurements that the hourly table has not taken in yet.
+
+    It makes no difference which run stored them, so the next call heals any stop.
+    """
+    unseen, token = warehouse["hourly_cells"].unseen_rows_of(warehouse["cell_metrics"])
+    refresh_hourly(warehouse, unseen, token)
+    return unseen
 
 
 def rebuild_daily(warehouse: Warehouse) -> None:
@@ -31,8 +42,8 @@ def refresh_hourly(warehouse: Warehouse, changes: DataFrame, token: str | None =
 
     The figures come from the stored rows alone, so repeating a refresh counts nothing twice.
     """
-    touched = pinned(rollups.with_hour(changes).select(*HOURLY_KEY).distinct())
-    span = Span.of(touched, "hour_ts").widened(times.HOUR)
+    touched = staged(rollups.with_hour(changes).select(*HOURLY_KEY).distinct())
+    span = Span.of_cells(touched, "hour_ts")
     facts = warehouse.read_all("cell_metrics", "anomaly_scores", span=span)
     warehouse["hourly_cells"].upsert(rollups.hourly_cells(*facts, only=touched), token)
 
@@ -46,8 +57,10 @@ def refresh_daily(
     """Recompute the site-days that newly stored measurements and scores belong to."""
     cells = warehouse.read("cells")
     changes = stacked(new_measurements, rollups.flags_by_site(new_scores, cells))
-    touched = pinned(summarize(rollups.with_day(changes), DAILY_KEY, some_ts="min(event_ts)"))
+    touched = staged(summarize(rollups.with_day(changes), DAILY_KEY, some_ts="min(event_ts)"))
     span = Span.of(touched, "some_ts").widened(times.DAY)
     measurements, scores = warehouse.read_all("cell_metrics", "anomaly_scores", span=span)
+    if fits_broadcast(touched):
+        measurements = lookup(rollups.with_day(measurements), touched, DAILY_KEY, "left_semi")
     days = rollups.daily_sites(measurements, rollups.flags_by_site(scores, cells))
     warehouse["daily_sites"].upsert(days.join(touched, DAILY_KEY, "left_semi"), token)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mastwatch.functions import rules
 from mastwatch.operators.explanations import explain
@@ -62,9 +61,8 @@ def candidates(
     alerts: DataFrame,
     as_of: datetime,
     policy: AlertPolicy = AlertPolicy(),
-    newest: int | None = None,
 ) -> DataFrame:
-    """The open anomalies within the lookback whose cell is not resting; optionally the newest few.
+    """The open anomalies within the lookback whose cell is not resting.
 
     Candidates do not hold each other back, so one cell can have several.
     """
@@ -73,8 +71,7 @@ def candidates(
         for rows in (scores, measurements, alerts)
     )
     found = open_anomalies(recent_scores, recent_measurements, cells, recent_alerts)
-    due = outside_cooldown(found, alerts, as_of, policy.cooldown)
-    return due if newest is None else due.orderBy(F.desc("event_ts"), "cell_id").limit(newest)
+    return outside_cooldown(found, alerts, as_of, policy.cooldown)
 
 
 def with_severity(anomalies: DataFrame) -> DataFrame:
@@ -95,6 +92,6 @@ def build_alerts(anomalies: DataFrame, baselines: DataFrame | None = None) -> Da
         "anomaly_score",
         "created_ts",
         "possible_cause",
-        f"struct({', '.join(EXPLANATION)}) AS evidence",
+        f"struct({', '.join(EXPLANATION)}, string(NULL) AS llm_summary) AS evidence",
         "recommended_action",
     )

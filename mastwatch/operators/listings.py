@@ -68,7 +68,7 @@ def recent_metrics(measurements: DataFrame, limit: int = DEFAULT_LIST_LIMIT) ->
 
 def recent_rejects(rejects: DataFrame, limit: int = DEFAULT_LIST_LIMIT) -> DataFrame:
     shown = rejects.select("ingest_ts", "error_class", "error_reason", *POSITION)
-    return _newest(shown, limit, "ingest_ts", *POSITION)
+    return top(shown, limit, F.desc("ingest_ts"), *POSITION)
 
 
 def cell_history(measurements: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -103,13 +103,18 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def cell_analysis(
-    measurements: DataFrame, cells: DataFrame, scores: DataFrame, alerts: DataFrame, as_of: datetime
+    measurements: DataFrame,
+    cells: DataFrame,
+    scores: DataFrame,
+    alerts: DataFrame,
+    as_of: datetime,
+    baselines: DataFrame | None = None,
 ) -> DataFrame:
     """One nested row per reporting cell, with all that someone looking into the cell needs.
 
     The current measurement is explained whether or not it is anomalous.
     """
-    current = explain(latest_metrics(measurements, cells)).selectExpr(
+    current = explain(latest_metrics(measurements, cells), baselines).selectExpr(
         "cell_id",
         f"struct({', '.join(MEASUREMENT)}, max_capacity_users) AS current_metrics",
         f"struct({', '.join(EXPLANATION)}) AS explanation",

@@ -75,11 +75,12 @@ def snapshots(
     """The snapshots that new ``periods`` add or revise, continuing the ``earlier`` ones.
 
     Every input is reduced to one row per period before the running totals are taken, so their
-    window holds 2,880 rows per day of history however many messages there were.
+    window holds 2,880 rows per day that the inputs cover, however many messages there were.
 
     Args:
         periods: From :func:`period_counts`. A period may continue one that has a snapshot.
-        earlier: The stored snapshots. Of several for one period the highest counts stand.
+        earlier: The stored snapshots from the last one before ``periods`` on. Of several for one
+            period the highest counts stand.
         lags: From :func:`consumer_lag`.
         newest_stored: The newest event time in the clean table before the first snapshot.
         seconds_spent: How long the messages of ``periods`` took to process.
@@ -105,16 +106,18 @@ def snapshots(
         newest_event_ts=f"max(newest_event_ts) {so_far}",
         consumer_lag=f"last(consumer_lag) IGNORE NULLS {so_far}",
         is_affected=f"count(new_records_received) {so_far} > 0",
+        has_snapshot="coalesce(records_received, new_records_received) IS NOT NULL",
     )
     stored_ts = times.instant(newest_stored) if newest_stored else "NULL"
+    batch_rows = "greatest(sum(new_records_received) OVER (), 1)"
     rated = extend(
         totals,
         own_rows="records_received - lag(records_received, 1, 0) OVER (ORDER BY snapshot_ts)",
         newest_event_ts=f"greatest(newest_event_ts, {stored_ts})",
-        processing_latency_ms=f"{seconds_spent * 1000}D / sum(new_records_received) OVER ()",
+        processing_latency_ms=f"{seconds_spent * 1000}D / {batch_rows}",
     )
     return extend(
-        rated.where("is_affected AND own_rows > 0"),
+        rated.where("is_affected AND has_snapshot"),
         db_error=f"{failed_writes}L",
         freshness_seconds=times.seconds_between("newest_event_ts", "snapshot_ts"),
         records_per_sec=f"own_rows / {SNAPSHOT_PERIOD.total_seconds()}D",
@@ -182,6 +185,12 @@ def consumer_lag(offsets: DataFrame) -> DataFrame:
     )
 
 
+def log_extent(log: DataFrame) -> DataFrame:
+    """Per partition, the offset of its oldest message and that of the next one to be written."""
+    ends = {"low_offset": "min(msg_offset)", "high_offset": "max(msg_offset) + 1"}
+    return summarize(log, ["msg_partition"], **ends)
+
+
 def newest_event_time(measurements: DataFrame) -> datetime | None:
     newest = measurements.selectExpr("unix_micros(max(event_ts))").first()[0]
     return None if newest is None else times.from_micros(newest)

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mastwatch.functions import documents
 from mastwatch.functions.text import quoted
+from mastwatch.operators.frames import extend_once
 
 _INSTRUCTION = (
     "Network operators will read your answer. Put the alert's cause and evidence into two plain "
     "sentences. Mention only figures that appear in the alert."
 )
 _CAUSE = "coalesce(possible_cause, evidence.possible_cause, alert_type)"
+_OUTER_SPACE = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+
+MAX_REPLY_TOKENS = 120
+WORDED = "rules+llm"
+
+# A request about an alert goes by the alert's id, and one about a bare measurement by this.
+MEASUREMENT_REQUEST_ID = "cell_id || '@' || unix_micros(event_ts)"
 
 
 def rule_summaries(alerts: DataFrame) -> DataFrame:
@@ -28,28 +37,46 @@ def rule_summaries(alerts: DataFrame) -> DataFrame:
     )
 
 
-def chat_requests(alerts: DataFrame, model: str) -> DataFrame:
+def alert_requests(alerts: DataFrame, model: str) -> DataFrame:
     """One chat completion request per alert, with its whole evidence and metrics."""
-    facts = documents.as_json(
-        f"struct(severity, {_CAUSE} AS cause, evidence.evidence AS evidence, metrics)"
-    )
+    facts = f"struct(severity, {_CAUSE} AS cause, evidence.evidence AS evidence, metrics)"
+    return chat_requests(alerts, "alert_id", facts, model)
+
+
+def chat_requests(rows: DataFrame, request_id: str, facts: str, model: str) -> DataFrame:
     body = f"""named_struct(
         'model', {quoted(model)},
+        'max_tokens', {MAX_REPLY_TOKENS},
         'messages', array(
             named_struct('role', 'system', 'content', {quoted(_INSTRUCTION)}),
-            named_struct('role', 'user', 'content', {facts})
+            named_struct('role', 'user', 'content', {documents.as_json(facts)})
         )
     )"""
-    return alerts.selectExpr("alert_id AS request_id", f"{documents.as_json(body)} AS request")
+    return rows.selectExpr(f"{request_id} AS request_id", f"{documents.as_json(body)} AS request")
 
 
-def with_model_wording(summaries: DataFrame, replies: DataFrame) -> DataFrame:
-    """Use the model's text where a reply has one; everywhere else the rules' summary stands."""
-    text = r"btrim(get_json_object(reply, '$.choices[0].message.content'), ' \t\r\n')"
-    worded = replies.selectExpr("request_id AS alert_id", f"nullif({text}, '') AS wording")
+def wordings(replies: DataFrame) -> DataFrame:
+    """``request_id`` and the trimmed ``wording`` of each reply whose first choice is a text."""
+    content = "try_variant_get(try_parse_json(reply), '$.choices[0].message.content')"
+    texts = extend_once(replies, content=content).where("schema_of_variant(content) = 'STRING'")
+    wording = f"regexp_replace(string(content), r'{_OUTER_SPACE}', '') AS wording"
+    return texts.selectExpr("request_id", wording)
+
+
+def with_model_wording(summaries: DataFrame, worded: DataFrame) -> DataFrame:
+    """Use the model's text where it gave any; everywhere else the rules' summary stands."""
+    worded = worded.where("wording != ''").withColumnRenamed("request_id", "alert_id")
     return summaries.join(worded, "alert_id", "left").selectExpr(
         "alert_id",
         "possible_cause",
         "coalesce(wording, summary) AS summary",
-        "IF(wording IS NULL, source, 'rules+llm') AS source",
+        f"IF(wording IS NULL, source, '{WORDED}') AS source",
     )
+
+
+def attach(rows: DataFrame, explanation: str, request_id: str, worded: DataFrame) -> DataFrame:
+    """Put the model's text, if any, into a struct as ``llm_summary``, beside the rules' result."""
+    joined = rows.join(worded, F.expr(f"request_id = {request_id}"), "left")
+    source = F.expr(f"IF(wording IS NULL, {explanation}.source, '{WORDED}')")
+    both = F.col(explanation).withField("source", source).withField("llm_summary", F.col("wording"))
+    return joined.withColumn(explanation, both).select(*rows.columns)

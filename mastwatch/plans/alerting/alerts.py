@@ -13,10 +13,11 @@ from mastwatch.plans.defaults import AS_OF
 from mastwatch.plans.detection.features import cell_baselines
 from mastwatch.schemas import EXPLANATION, MEASUREMENT_KEY
 from mastwatch.session import staged
-from mastwatch.settings import AlertPolicy
+from mastwatch.settings import WRITER_TIME_LIMIT, AlertPolicy
 from mastwatch.sources import exports
-from mastwatch.sources.endpoints import HttpService, Service
+from mastwatch.sources.endpoints import Service
 from mastwatch.sources.replay import Pace, play
+from mastwatch.sources.services import language_model
 from mastwatch.sources.warehouse import Source, Warehouse, open_warehouse
 from mastwatch.streaming.alerting import AlertEngine, start_strict_cooldown
 
@@ -143,7 +144,10 @@ def export_alerts_json(
     """Export all alerts as JSON lines, and return each record with some members read back."""
     warehouse = open_warehouse(spark, source, out_dir)
     table = warehouse["alerts"]
-    edition = exports.export_json(table.read(), warehouse.root / "exports" / "alerts")
+    stored = table.read()
+    # Outside systems get a fixed layout, with the rules' explanation only.
+    records = stored.withColumn("evidence", stored["evidence"].dropFields("llm_summary"))
+    edition = exports.export_json(records, warehouse.root / "exports" / "alerts")
     return exports.read_json(edition, table.spec.columns).selectExpr(
         "alert_id",
         "record",
@@ -167,18 +171,34 @@ def summarize_alerts_in_prose(
 ) -> DataFrame:
     """Store and return two sentences on each alert.
 
-    A language model words them if one is given or set in ``spark.mastwatch.writer.url`` and
-    ``.model``. Without one, and wherever a call fails, the rules' own wording stands.
+    A language model words them if one is given, set under ``spark.mastwatch.writer`` or recorded in
+    ``model_replies``. Without one, and wherever a call fails, the rules' own wording stands.
     """
     warehouse = open_warehouse(spark, source, out_dir)
-    alerting.summarize_alerts(
-        warehouse,
-        writer or HttpService.from_conf(spark, "writer"),
-        model or spark.conf.get("spark.mastwatch.writer.model", None),
-    )
+    alerting.summarize_alerts(warehouse, language_model(warehouse, writer, model))
     return warehouse.read("alert_summaries")
 
 
+def attach_alert_summaries(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    writer: Service | None = None,
+    model: str | None = None,
+    time_limit: timedelta = WRITER_TIME_LIMIT,
+) -> DataFrame:
+    """Store a language model's wording on each explained alert, and return all explanations.
+
+    The model is chosen as for :func:`summarize_alerts_in_prose`, and ``model="off"`` asks none. The
+    rules' result always stays; where a call fails, ``llm_summary`` is null until a later run.
+    """
+    warehouse = open_warehouse(spark, source, out_dir)
+    if chosen := language_model(warehouse, writer, model, time_limit):
+        alerting.attach_summaries(warehouse, chosen)
+    explained = warehouse.read("alerts").select("alert_id", "evidence.*")
+    return explained.withColumnRenamed("evidence", "evidence_lines")
+
+
 def _open_anomalies(warehouse: Warehouse) -> DataFrame:
     tables = warehouse.read_all("anomaly_scores", "cell_metrics", "cells", "alerts")
     return alerts.open_anomalies(*tables)

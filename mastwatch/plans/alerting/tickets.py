@@ -12,7 +12,8 @@ from mastwatch.operators import tickets
 from mastwatch.operators.funnel import funnel
 from mastwatch.plans.defaults import AS_OF
 from mastwatch.schemas import TICKET_LINK
-from mastwatch.sources.endpoints import HttpService, Service
+from mastwatch.sources.endpoints import Service
+from mastwatch.sources.services import help_desk
 from mastwatch.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -38,11 +39,12 @@ def deliver_tickets_to_helpdesk(
 ) -> DataFrame:
     """Send every severe alert without a ticket to the help desk; link and return the tickets.
 
-    The desk is the one given or the one at ``spark.mastwatch.helpdesk.url``. Without one, and
-    wherever it fails, the alert gets a local ticket; ``sink`` tells the two apart.
+    The desk is the one given, else the one at ``spark.mastwatch.helpdesk.url``, else the recorded
+    ``helpdesk_replies``. Without one, and wherever it fails, the alert gets a local ticket;
+    ``sink`` tells the two apart.
     """
     warehouse = open_warehouse(spark, source, out_dir)
-    opened = _open_missing(warehouse, as_of, desk or HttpService.from_conf(spark, "helpdesk"))
+    opened = _open_missing(warehouse, as_of, desk or help_desk(warehouse))
     link_tickets(spark, warehouse)
     return opened
 
@@ -62,8 +64,9 @@ def alert_ticket_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _open_missing(warehouse: Warehouse, as_of: datetime, desk: Service | None) -> DataFrame:
+    waiting = tickets.awaiting_ticket(*warehouse.read_all("alerts", "tickets"))
     opened = alerting.open_tickets(
-        warehouse, warehouse.read("alerts"), times.instant(as_of), ["created_ts", "alert_id"], desk
+        warehouse, waiting, times.instant(as_of), ["created_ts", "alert_id"], desk
     )
     return opened.select(
         "alert_id", "sys_id", "ticket_number", "short_description", "sink", "created_ts"

@@ -7,11 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.jobs.alerting import word_analysis
 from mastwatch.operators import listings
+from mastwatch.operators.features import normal_baselines
 from mastwatch.operators.slices import among
 from mastwatch.plans.defaults import AS_OF
 from mastwatch.settings import DEFAULT_LIST_LIMIT
 from mastwatch.sources.replay import Pace, play
+from mastwatch.sources.services import language_model
 from mastwatch.sources.warehouse import Source, open_warehouse
 from mastwatch.streaming.analytics import start_latest_metrics
 
@@ -83,11 +86,22 @@ def latest_cell_alerts(spark: SparkSession, source: Source, cell_ids: CellIds =
 
 
 def cell_analysis(
-    spark: SparkSession, source: Source, cell_ids: CellIds = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Source,
+    cell_ids: CellIds = None,
+    as_of: datetime = AS_OF,
+    model: str | None = None,
 ) -> DataFrame:
-    """Per cell: its current state explained, its recent history, newest score and newest alert."""
-    tables = _of_cells(spark, source, cell_ids, "cell_metrics", "cells", "anomaly_scores", "alerts")
-    return listings.cell_analysis(*tables, as_of)
+    """Per cell: its current state explained, its recent history, newest score and newest alert.
+
+    The explanation uses the cell's baseline, and a language model's wording if one is set up.
+    """
+    warehouse = open_warehouse(spark, source)
+    names = ("cell_metrics", "cells", "incidents", "anomaly_scores", "alerts")
+    measurements, cells, incidents, scores, alerts = _of_cells(spark, warehouse, cell_ids, *names)
+    baselines = normal_baselines(measurements, cells, incidents)
+    analysis = listings.cell_analysis(measurements, cells, scores, alerts, as_of, baselines)
+    return word_analysis(analysis, language_model(warehouse, model=model))
 
 
 def _of_cells(

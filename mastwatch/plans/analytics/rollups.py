@@ -46,8 +46,8 @@ def refresh_rollups_after_ingest(
         rollups.rebuild_hourly(warehouse)
     known_hours = warehouse.read("hourly_cells").selectExpr(*HOURLY_KEY, "true AS was_known")
     valid = pinned(judged_log(warehouse).where(validation.IS_VALID).drop("msg_key", "msg_value"))
-    added = ingestion.store_measurements(warehouse, valid, ingestion.event_span(valid))
-    rollups.refresh_hourly(warehouse, added)
+    ingestion.store_measurements(warehouse, valid, ingestion.event_span(valid))
+    added = rollups.catch_up_hourly(warehouse)
     gains = summarize(with_hour(added), HOURLY_KEY, rows_added="count(*)")
     changed = warehouse.read("hourly_cells").join(gains, HOURLY_KEY)
     return changed.join(known_hours, HOURLY_KEY, "left").selectExpr(

@@ -13,6 +13,7 @@ from mastwatch.settings import ModelSettings, View
 # When the stored tables were taken, and when the message log that follows them ends.
 AS_OF = datetime(2025, 6, 3, 22, 30, tzinfo=timezone.utc)
 LOG_END = AS_OF + timedelta(hours=4)
+LETTER_REPLAY_TIME = LOG_END + timedelta(minutes=30)
 
 NETWORK_VIEW = View(AS_OF - timedelta(hours=12), AS_OF)
 REGIONAL_5G_VIEW = replace(
@@ -27,5 +28,3 @@ EARLY_TRAINING_END = datetime(2025, 6, 2, 22, 0, tzinfo=timezone.utc)
 # The two detectors whose scores are already stored.
 OLD_VERSION = "legacy_v1"
 NEW_VERSION = "legacy_v2"
-
-MAX_BATCH_BYTES = 16 * 2**30

@@ -10,13 +10,15 @@ from mastwatch.jobs import alerting, detection, rollups
 from mastwatch.operators.detection import of_version
 from mastwatch.operators.funnel import funnel
 from mastwatch.operators.joins import join_facts
+from mastwatch.operators.quality import log_extent
 from mastwatch.plans.defaults import AS_OF, LOG_END, MODEL
 from mastwatch.plans.ingestion.streams import ingest_metrics_stream
 from mastwatch.schemas import DAILY_KEY, MEASUREMENT_KEY
-from mastwatch.session import together
+from mastwatch.session import staged, together
 from mastwatch.settings import AlertPolicy, ModelSettings
 from mastwatch.sources.replay import Pace
 from mastwatch.sources.warehouse import Source, open_warehouse
+from mastwatch.streaming.alerting import tick
 from mastwatch.streaming.services import LiveServices, Periods
 
 # A stored log is played much faster than it was written, so the services look more often too.
@@ -78,12 +80,17 @@ def run_live_services(
         lambda: detection.load_or_train(warehouse, settings),
         lambda: warehouse.replay("metric_messages", "ingestion", pace),
     )
-    with LiveServices(log.stream(), warehouse, since, settings, periods) as services:
+    extent = staged(log_extent(warehouse.read("metric_messages")))
+    # While the log plays, its own times are the clock. After its end, time runs out at once.
+    with LiveServices(
+        log.stream(), warehouse, since, settings, periods, clock=None, log_extent=lambda: extent
+    ) as services:
         services.start()
         while log.release_next():
             services.queries["ingestion"].processAllAvailable()
         services.drain()
-    services.alert_engine().advance()
+        tick(warehouse, datetime.max)
+        services.drain()
     followed = funnel(
         warehouse.read("cell_metrics"),
         of_version(warehouse.read("anomaly_scores"), settings.version),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 TECHNOLOGIES = ("4G", "5G")
@@ -35,6 +35,7 @@ MEASUREMENT_KEY = ["cell_id", "event_ts"]
 POSITION = {"msg_partition": "bigint", "msg_offset": "bigint"}
 MESSAGE = {**POSITION, "ingest_ts": "timestamp", "msg_key": "binary", "msg_value": "binary"}
 ARRIVAL_ORDER = ["ingest_ts", "msg_partition", "msg_offset"]
+LOG_EXTENT = {"msg_partition": "bigint", "low_offset": "bigint", "high_offset": "bigint"}
 
 SITE = {
     "site_id": "string",
@@ -142,7 +143,7 @@ class TableSpec:
         key: Columns that identify a row. Logs have none.
         revisable: Whether a later row replaces the stored row with the same key.
         dated_by: The timestamp column whose UTC day partitions the files.
-        arrives_by: The timestamp column that orders the rows when they are played as a stream.
+        arrives_by: A timestamp column, and any that break its ties, to order a replay.
     """
 
     required: Mapping[str, str]
@@ -150,27 +151,29 @@ class TableSpec:
     key: list[str] = field(default_factory=list)
     revisable: bool = False
     dated_by: str | None = None
-    arrives_by: str | None = None
+    arrives_by: Sequence[str] = ()
 
     @property
     def columns(self) -> dict[str, str]:
         return {**self.required, **self.optional}
 
 
-_MESSAGE_LOG = TableSpec(MESSAGE, arrives_by="ingest_ts")
+_MESSAGE_LOG = TableSpec(MESSAGE, arrives_by=ARRIVAL_ORDER)
+_OFFSET_POLL = {"poll_ts": "timestamp", **LOG_EXTENT, "committed_offset": "bigint"}
+_REPLY = {
+    "reply_id": "bigint",
+    "alert_id": "string",
+    "http_status": "int",
+    "elapsed_ms": "int",
+    "body": "binary",
+}
 
 _FEEDS = {
     "metric_messages": _MESSAGE_LOG,
     "dead_letters": _MESSAGE_LOG,
-    "consumer_offsets": TableSpec(
-        {
-            "poll_ts": "timestamp",
-            "msg_partition": "bigint",
-            "low_offset": "bigint",
-            "high_offset": "bigint",
-            "committed_offset": "bigint",
-        }
-    ),
+    "consumer_offsets": TableSpec(_OFFSET_POLL),
+    "helpdesk_replies": TableSpec(_REPLY),
+    "model_replies": TableSpec({**_REPLY, "cell_id": "string", "event_ts": "timestamp"}),
     "topology_feed": TableSpec(TOPOLOGY_RECORD),
     "incident_feed": TableSpec(INCIDENT_NOTICE),
 }
@@ -201,7 +204,7 @@ _INGESTION = {
         optional=POSITION,
         key=MEASUREMENT_KEY,
         dated_by="event_ts",
-        arrives_by="processed_ts",
+        arrives_by=["processed_ts"],
     ),
     "raw_audit": TableSpec(
         {**POSITION, "ingest_ts": "timestamp", "payload": "string"}, dated_by="ingest_ts"
@@ -223,6 +226,11 @@ _INGESTION = {
     "write_failures": TableSpec({"failed_ts": "timestamp", "batch": "string", "error": "string"}),
     "published_messages": _MESSAGE_LOG,
     "replayed_messages": _MESSAGE_LOG,
+    "letter_replays": TableSpec(
+        {"origin": "string", "letter_partition": "bigint", "letter_offset": "bigint", **MESSAGE}
+    ),
+    "reader_positions": TableSpec({"msg_partition": "bigint", "committed_offset": "bigint"}),
+    "reader_polls": TableSpec({"poll_no": "int", **_OFFSET_POLL}),
     "distinct_events": TableSpec({**MEASUREMENT, **POSITION}, dated_by="event_ts"),
     "timely_events": TableSpec(_ROUTED_EVENT, dated_by="event_ts"),
     "untimely_events": TableSpec(_ROUTED_EVENT, dated_by="ingest_ts"),
@@ -271,7 +279,7 @@ _DETECTION = {
         optional={"forced": "boolean"},
         key=[*MEASUREMENT_KEY, "model_version"],
         dated_by="event_ts",
-        arrives_by="detected_ts",
+        arrives_by=["detected_ts"],
     ),
     "load_features": TableSpec(
         {
@@ -288,13 +296,13 @@ _DETECTION = {
     "last_reports": TableSpec(
         {
             "cell_id": "string",
-            "hour_ts": "timestamp",
+            "first_ts": "timestamp",
             "event_ts": "timestamp",
             "processed_ts": "timestamp",
             "latency_ms": "double",
             "throughput_mbps": "double",
         },
-        key=HOURLY_KEY,
+        key=["cell_id"],
         revisable=True,
     ),
 }
@@ -314,7 +322,7 @@ _ALERTING = {
         },
         optional={
             "possible_cause": "string",
-            "evidence": f"struct<{ddl(EXPLANATION)}>",
+            "evidence": f"struct<{ddl(EXPLANATION)}, llm_summary string>",
             "recommended_action": "string",
             **TICKET_LINK,
         },
@@ -347,6 +355,7 @@ _ALERTING = {
             "detected_ts": "timestamp",
         }
     ),
+    "alert_clock": TableSpec({"detected_ts": "timestamp"}),
     "spaced_alerts": TableSpec(
         {
             "cell_id": "string",

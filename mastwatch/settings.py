@@ -10,6 +10,12 @@ REPORT_PERIOD = timedelta(seconds=10)
 SNAPSHOT_PERIOD = timedelta(seconds=30)
 HEALTH_WINDOW = timedelta(minutes=15)
 
+MAX_BATCH_BYTES = 16 * 2**30
+
+# How long outside services may take to answer.
+DESK_TIME_LIMIT = timedelta(seconds=20)
+WRITER_TIME_LIMIT = timedelta(seconds=12)
+
 DEFAULT_LIST_LIMIT = 50
 MAX_LIST_LIMIT = 200
 

@@ -5,21 +5,51 @@ from __future__ import annotations
 import sys
 import urllib.request
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.functions import documents
+from mastwatch.operators.frames import extend
+from mastwatch.operators.ranking import earliest_per
 from mastwatch.session import pinned
+from mastwatch.settings import DESK_TIME_LIMIT
 
 # Executors receive these functions with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a request's id and body and returns the reply's body; any exception is a failed call.
-Service = Callable[[str, str], str]
 
-# After this many failures in a row a task stops waiting for a service that is evidently down.
-MAX_FAILURES_IN_A_ROW = 20
+@dataclass(frozen=True)
+class RecordedService:
+    """A stand-in for a service: a table of what it answered, by ``request_id``.
+
+    A request's first recording counts. It is a reply if its status is 2xx, it came within the
+    ``time_limit`` and its body is UTF-8.
+    """
+
+    recordings: DataFrame
+    time_limit: timedelta
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        limit_ms = self.time_limit / timedelta(milliseconds=1)
+        error = f"""
+            CASE
+                WHEN http_status IS NULL THEN 'no connection'
+                WHEN elapsed_ms > {limit_ms} THEN 'timed out'
+                WHEN http_status NOT BETWEEN 200 AND 299 THEN 'status ' || http_status
+                WHEN {documents.utf8("body")} IS NULL THEN 'unreadable body'
+            END"""
+        first = earliest_per(self.recordings, ["request_id"], ["reply_id"])
+        calls = extend(requests.join(first, "request_id", "left"), error=error)
+        return calls.selectExpr("request_id", "nvl2(error, NULL, string(body)) AS reply", "error")
+
+
+# A live service takes a request's id and body and returns the reply's body, or raises.
+LiveService = Callable[[str, str], str]
+Service = LiveService | RecordedService
 
 
 class HttpService:
@@ -28,19 +58,22 @@ class HttpService:
     A retried task repeats its calls, so each carries its request's id as an idempotency key.
     """
 
-    def __init__(self, url: str, authorization: str | None = None, timeout_seconds: float = 20.0):
+    def __init__(
+        self, url: str, authorization: str | None = None, time_limit: timedelta = DESK_TIME_LIMIT
+    ):
         self.url = url
         self._authorization = authorization
-        self._timeout_seconds = timeout_seconds
+        self._timeout_seconds = time_limit.total_seconds()
 
     @classmethod
-    def from_conf(cls, spark: SparkSession, name: str) -> HttpService | None:
+    def from_conf(cls, spark: SparkSession, name: str, time_limit: timedelta) -> HttpService | None:
         """The service at ``spark.mastwatch.<name>.url``, or ``None`` if that is not set.
 
         ``spark.mastwatch.<name>.token`` is the value of the Authorization header.
         """
         url = spark.conf.get(f"spark.mastwatch.{name}.url", None)
-        return cls(url, spark.conf.get(f"spark.mastwatch.{name}.token", None)) if url else None
+        token = spark.conf.get(f"spark.mastwatch.{name}.token", None)
+        return cls(url, token, time_limit) if url else None
 
     def __call__(self, request_id: str, body: str) -> str:
         request = urllib.request.Request(self.url, body.encode())
@@ -55,8 +88,11 @@ class HttpService:
 def call_service(requests: DataFrame, service: Service, connections: int = 16) -> DataFrame:
     """Send each ``request`` and return, by ``request_id``, its ``reply`` or its ``error``.
 
-    The replies are checkpointed, so reading them again sends nothing again.
+    Every request gets its own attempt, however many have failed before it. The replies are
+    checkpointed, so reading them again sends nothing again.
     """
+    if isinstance(service, RecordedService):
+        return pinned(service.answer(requests))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _send_all(batches, service)
@@ -65,19 +101,14 @@ def call_service(requests: DataFrame, service: Service, connections: int = 16) -
     return pinned(outgoing.mapInArrow(send, "request_id string, reply string, error string"))
 
 
-def _send_all(batches: Iterator[pa.RecordBatch], service: Service) -> Iterator[pa.RecordBatch]:
+def _send_all(batches: Iterator[pa.RecordBatch], service: LiveService) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, pa.string()) for name in ("request_id", "reply", "error")])
-    failures = 0
+
+    def attempt(request_id: str, request: str) -> dict:
+        try:
+            return {"request_id": request_id, "reply": service(request_id, request)}
+        except Exception as error:
+            return {"request_id": request_id, "error": repr(error)}
+
     for batch in batches:
-        outcomes = []
-        for row in batch.to_pylist():
-            outcome = {"request_id": row["request_id"]}
-            if failures >= MAX_FAILURES_IN_A_ROW:
-                outcome["error"] = "not sent: the service keeps failing"
-            else:
-                try:
-                    outcome["reply"], failures = service(row["request_id"], row["request"]), 0
-                except Exception as error:
-                    outcome["error"], failures = repr(error), failures + 1
-            outcomes.append(outcome)
-        yield pa.RecordBatch.from_pylist(outcomes, schema)
+        yield pa.RecordBatch.from_pylist([attempt(**row) for row in batch.to_pylist()], schema)

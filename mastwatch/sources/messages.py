@@ -6,9 +6,11 @@ Kafka connector on the class path.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.schemas import MESSAGE, ddl
+from mastwatch.schemas import LOG_EXTENT, MESSAGE, ddl
 
 
 def read_message_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -37,6 +39,24 @@ def stream_topic(
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def topic_extent(spark: SparkSession, progress: str | None) -> DataFrame:
+    """Each partition's offsets as a Kafka stream saw them in its last ``progress`` report, as JSON.
+
+    The low offset is where that batch ended, so nothing that was read counts as lag.
+    """
+    source = json.loads(progress)["sources"][0] if progress else {}
+    read, latest = (
+        {
+            int(partition): offset
+            for topic in (source.get(name) or {}).values()
+            for partition, offset in topic.items()
+        }
+        for name in ("endOffset", "latestOffset")
+    )
+    rows = [(partition, read.get(partition, 0), high) for partition, high in latest.items()]
+    return spark.createDataFrame(rows, ddl(LOG_EXTENT))
+
+
 def publish_to_topic(messages: DataFrame, servers: str, topic: str) -> None:
     """Send messages to a Kafka topic, at least once."""
     options = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "topic": topic}

@@ -3,51 +3,76 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.folders import Folder
+from mastwatch.functions import times
+from mastwatch.schemas import ddl
+from mastwatch.sources.tables import Table
 
 _MIN_FILE_ROWS = 4_000
 
 
 @dataclass(frozen=True)
 class Pace:
-    """Into how many micro-batches a replay is cut. Rows that arrived together stay together."""
+    """Into how many micro-batches a replay is cut. No batch spans one of the ``pauses``."""
 
     min_batches: int = 3
     max_batch_rows: int = 200_000_000
+    pauses: Sequence[datetime] = ()
 
 
 class Replay:
-    """Rows of files, cut into segments of consecutive ``arrival`` times and released in turn.
+    """A table's rows, cut into segments by their order of arrival and released in turn.
 
-    Files promise no row order, so the rows are first laid out by segment in ``folder``. A replay
-    that finds its folder in use carries on with the segments that are not released yet.
+    Files promise no row order, so the rows are first laid out by segment in ``folder``; rows that
+    tie in the order stay together. A replay that finds its folder in use carries on with the
+    segments that are not released yet, and then with whatever the table has gained since.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, folder: Folder, pace: Pace = Pace()):
-        self._schema = rows.schema
-        self._waiting = folder / "waiting"
-        self._released = folder / "released"
-        if not self._waiting.exists():
-            segments = _in_segments(rows, arrival, pace)
-            folder.publish("waiting", segments.write.partitionBy("segment").parquet)
+    def __init__(self, table: Table, folder: Folder, pace: Pace = Pace()):
+        self._table, self._folder = table, folder
+        self._waiting, self._released = folder / "waiting", folder / "released"
+        layouts = self._waiting.names()
+        writes, size = table.write_count(), table.origin.size() if table.origin else 0
+        rows = self._missing_from(layouts[-1], writes, size) if layouts else table.at(writes)
+        if rows is not None:
+            segments = _in_segments(rows, table.spec.arrives_by, pace).write.partitionBy("segment")
+            self._waiting.publish(f"{len(layouts):09d}-{writes}-{size}", segments.parquet)
 
     def stream(self) -> DataFrame:
-        reader = self._released.spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(f"{self._released.path}/*")
+        return self._reader(self._folder.spark.readStream).parquet(f"{self._released.path}/*")
 
-    def release_next(self) -> bool:
-        """Let the next segment arrive. False once there is none left."""
-        waiting = self._waiting.names()
-        if waiting:
-            (self._waiting / waiting[0]).move_to(self._released / waiting[0])
-        return bool(waiting)
+    def segments_left(self) -> int:
+        return len(self._unreleased())
+
+    def release_next(self, pauses_passed: float = math.inf) -> bool:
+        """Let the next segment arrive, unless it lies beyond more pauses. False if none did."""
+        for layout, segment in self._unreleased()[:1]:
+            if int(segment.removeprefix("segment=").partition("_")[0]) <= pauses_passed:
+                (self._waiting / layout / segment).move_to(self._released / f"{layout}-{segment}")
+                return True
+        return False
+
+    def _unreleased(self) -> list[tuple[str, str]]:
+        layouts = self._waiting.names()
+        return [(layout, name) for layout in layouts for name in (self._waiting / layout).names()]
+
+    def _missing_from(self, layout: str, writes: int, origin_bytes: int) -> DataFrame | None:
+        """A layout's name says how many writes, and how large an origin, it has caught up with."""
+        _, writes_seen, bytes_seen = map(int, layout.split("-"))
+        if origin_bytes != bytes_seen:
+            laid_out = self._reader(self._folder.spark.read).parquet(self._folder.path)
+            return self._table.at(writes).exceptAll(laid_out)
+        return self._table.added(writes_seen, writes) if writes > writes_seen else None
+
+    def _reader(self, reader):
+        return reader.schema(ddl(self._table.spec.columns)).option("recursiveFileLookup", True)
 
 
 def play(query: StreamingQuery, *replays: Replay) -> None:
@@ -60,24 +85,13 @@ def play(query: StreamingQuery, *replays: Replay) -> None:
         query.stop()
 
 
-def _in_segments(rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
+def _in_segments(rows: DataFrame, order: Sequence[str], pace: Pace) -> DataFrame:
     """Label each row with its segment, and spread every segment over several tasks."""
     total = rows.count()
-    segments = max(pace.min_batches, math.ceil(total / pace.max_batch_rows)) if total else 1
-    timed = rows.withColumn("_arrival", F.expr(f"double(unix_micros({arrival}))"))
-    if segments > 1:
-        cutter = QuantileDiscretizer(
-            numBuckets=segments,
-            inputCol="_arrival",
-            outputCol="_segment",
-            relativeError=0.05 / segments,
-        )
-        numbered = cutter.fit(timed).transform(timed)
-    else:
-        numbered = timed.withColumn("_segment", F.lit(0))
+    segments = max(pace.min_batches, math.ceil(total / pace.max_batch_rows))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files = max(1, min(cores, total // segments // _MIN_FILE_ROWS))
-    # Rows are dealt by their position in the scan, which a retry repeats and copies do not share.
-    task = F.expr(f"int(_segment) * {files} + int(monotonically_increasing_id() % {files})")
-    dealt = numbered.repartitionById(segments * files, task)
-    return dealt.selectExpr(*rows.columns, "lpad(int(_segment), 9, '0') AS segment")
+    passed = " + ".join(["0", *(f"int({order[0]} >= {times.instant(at)})" for at in pace.pauses)])
+    segment = f"lpad({passed}, 4, '0') || '_' || lpad(spark_partition_id() DIV {files}, 9, '0')"
+    dealt = rows.repartitionByRange(segments * files, *order)
+    return dealt.selectExpr("*", f"{segment} AS segment")

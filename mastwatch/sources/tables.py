@@ -4,10 +4,14 @@ Each write adds one folder, ``commit=<serial>-<add|all>-<token>``, and no file i
 removed. An ``add`` commit holds new or revised rows; an ``all`` commit holds the whole table and
 supersedes what came before. A write whose token is already there is skipped, which makes a
 repeated micro-batch harmless. A table has one writer at a time.
+
+Commits are filed in numbered pages. A full page never changes and is listed only once, so finding
+the newest commit costs the same however many there are.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -20,10 +24,14 @@ from mastwatch.functions import times
 from mastwatch.operators.joins import join_facts
 from mastwatch.operators.ranking import latest_per
 from mastwatch.schemas import TableSpec, ddl
+from mastwatch.settings import MAX_BATCH_BYTES
 from mastwatch.sources.spans import Span
 
 # A revisable table without day partitions is rewritten whole once it has this many commits.
 COMPACT_AFTER = 24
+PAGE_COMMITS = 64
+
+_SEEN = "seen."
 
 # Every task writes a file for each day among its rows. With more cores than this, rows are first
 # gathered by day into parts of even size, so that a wide write does not leave countless tiny files.
@@ -58,6 +66,14 @@ class _Commit:
     def name(self) -> str:
         return f"commit={self.serial:010d}-{self.kind}-{self.token}"
 
+    @property
+    def page(self) -> str:
+        return _page_after(self.serial - 1)
+
+
+def _page_after(serial: int) -> str:
+    return f"page={serial // PAGE_COMMITS:08d}"
+
 
 class Table:
     """A table in ``folder`` that starts as a copy of the Parquet data at ``origin``, if any.
@@ -70,13 +86,30 @@ class Table:
         self.folder = folder
         self.origin = origin
         self.spark = folder.spark
+        self._in_full_pages: list[_Commit] = []
+        self._counted: tuple[int, int] | None = None
 
     def is_new(self) -> bool:
         """Whether the table has neither an origin nor a write."""
         return self.origin is None and self.write_count() == 0
 
     def write_count(self) -> int:
-        return max((commit.serial for commit in self._commits()), default=0)
+        return len(self._commits())
+
+    def has_write(self, token: str) -> bool:
+        return any(commit.token == token for commit in self._commits())
+
+    def row_count(self) -> int:
+        """The number of rows. Those that an earlier call counted are not read again."""
+        commits = self._commits()
+        seen, count = self._counted or (0, None if self.origin else 0)
+        fresh = commits[seen:]
+        if count is None or self.spec.revisable or any(commit.kind == "all" for commit in fresh):
+            count = self._read(commits, None).count()
+        elif fresh:
+            count += self._scan(fresh).count()
+        self._counted = len(commits), count
+        return count
 
     def read(self, span: Span | None = None) -> DataFrame:
         """The current rows; of a dated table, only those within ``span`` if one is given."""
@@ -92,17 +125,38 @@ class Table:
         tokens = [commit.token for commit in commits]
         return self._read(commits[: tokens.index(token)] if token in tokens else commits, None)
 
-    def added(self) -> DataFrame:
-        """Every row that was appended or upserted since the table was copied from its origin."""
-        return self._scan([commit for commit in self._commits() if commit.kind == "add"])
+    def at(self, writes: int) -> DataFrame:
+        """The rows as they were after so many writes."""
+        return self._read(self._commits()[:writes], None)
+
+    def added(self, after: int = 0, until: float = math.inf) -> DataFrame:
+        """Every row that was appended or upserted, optionally only by a range of the writes."""
+        commits = (commit for commit in self._commits() if after < commit.serial <= until)
+        return self._scan([commit for commit in commits if commit.kind == "add"])
+
+    def split_at(self, prefix: str) -> tuple[DataFrame, DataFrame]:
+        """The rows before the first write whose token starts so, and the rows added from then."""
+        commits = self._commits()
+        found = (commit.serial - 1 for commit in commits if commit.token.startswith(prefix))
+        writes = next(found, len(commits))
+        return self.at(writes), self.added(writes, len(commits))
+
+    def unseen_rows_of(self, source: Table) -> tuple[DataFrame, str]:
+        """The rows of ``source`` that this table has not taken in, and the token to take them with.
+
+        The token records how far the source had come, so progress and its write are one step.
+        """
+        tokens = [commit.token for commit in self._commits() if commit.token.startswith(_SEEN)]
+        writes = source.write_count()
+        rows = source.added(int(tokens[-1].split(".")[1]), writes) if tokens else source.at(writes)
+        return rows, f"{_SEEN}{writes}.{uuid.uuid4().hex[:8]}"
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The origin's rows and then every added row, as a stream."""
         reader = self.spark.readStream.schema(ddl(self.spec.columns))
         reader = reader.option("recursiveFileLookup", True)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        added = reader.parquet(f"{self.folder.path}/commit={'?' * 10}-add-*")
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        added = reader.parquet(f"{self.folder.path}/page=*/commit={'?' * 10}-add-*")
         if self.origin is None:
             return added
         # A file stream takes a folder or a pattern, and the origin may be a single file.
@@ -141,7 +195,13 @@ class Table:
         return self.replace(rows.hint("rebalance"))
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in self.folder.names()]
+        commits = self._in_full_pages
+        while True:
+            names = (self.folder / _page_after(len(commits))).names()
+            commits = [*commits, *map(_Commit.parse, names)]
+            if len(names) < PAGE_COMMITS:
+                return commits
+            self._in_full_pages = commits
 
     def _read(self, commits: list[_Commit], span: Span | None, merge: bool = True) -> DataFrame:
         if span and span.is_empty:
@@ -159,29 +219,29 @@ class Table:
             rows = untouched.unionByName(newest.drop("commit")).select(*self.spec.columns)
         elif commits:
             rows = rows.unionByName(self._scan(commits, span))
-        return rows.where(span.holds_time(self.spec.dated_by)) if span else rows
+        return span.narrow(rows, self.spec.dated_by) if span else rows
 
     def _scan(
         self, commits: list[_Commit], span: Span | None = None, keep_commit: bool = False
     ) -> DataFrame:
         if not commits:
             return empty_frame(self.spark, self.spec.columns)
+        layout = {"page": "string", "commit": "string", "day": "date"}
         rows = (
-            self.spark.read.schema(ddl({**self.spec.columns, "commit": "string", "day": "date"}))
+            self.spark.read.schema(ddl({**self.spec.columns, **layout}))
             .option("basePath", self.folder.path)
-            .parquet(*(f"{self.folder.path}/{commit.name}" for commit in commits))
+            .parquet(*(f"{self.folder.path}/{commit.page}/{commit.name}" for commit in commits))
         )
         if span:
             rows = rows.where(span.holds_day("day"))
-        return rows.drop("day") if keep_commit else rows.drop("commit", "day")
+        return rows.drop("page", "day") if keep_commit else rows.drop(*layout)
 
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> DataFrame:
         commits = self._commits()
         commit = next((commit for commit in commits if commit.token == token), None)
         if commit is None:
-            serial = commits[-1].serial + 1 if commits else 1
-            commit = _Commit(serial, kind, token or uuid.uuid4().hex[:8])
-            self.folder.publish(commit.name, self._writer(rows).parquet)
+            commit = _Commit(len(commits) + 1, kind, token or uuid.uuid4().hex[:8])
+            (self.folder / commit.page).publish(commit.name, self._writer(rows).parquet)
         return self._scan([commit])
 
     def _writer(self, rows: DataFrame):

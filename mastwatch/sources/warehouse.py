@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,12 @@ class Warehouse:
 
     ``source`` is only ever read, and a table that it lacks starts empty. The root remembers its
     source, which therefore needs naming only once. Without a ``root`` the warehouse is a working
-    copy in a new folder under ``spark.checkpoint.dir``.
+    copy in a new folder under ``spark.checkpoint.dir``, which goes when the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
-        self.root = Folder(spark, root) if root else shared_folder(spark) / uuid.uuid4().hex
+        self.root = Folder(spark, root) if root else shared_folder(spark).scratch()
         remembered = self.root.read_note(_SOURCE_NOTE) if root else None
         self.source = Folder(spark, source or remembered) if source or remembered else None
         if self.source and not self.source.exists():
@@ -56,8 +55,7 @@ class Warehouse:
 
     def replay(self, name: str, reader: str, pace: Pace = Pace()) -> Replay:
         """A table played back in arrival order for one ``reader``, resuming where it left off."""
-        folder = self.root / "replays" / reader / name
-        return Replay(self.read(name), TABLES[name].arrives_by, folder, pace)
+        return Replay(self[name], self.root / "replays" / reader / name, pace)
 
     def sandbox(self, name: str, shared: Iterable[str] = ()) -> Warehouse:
         """A nested warehouse that sees the ``shared`` tables of this one and is otherwise empty."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,18 +31,19 @@ def _flags_with_context(scores: DataFrame, warehouse: Warehouse, span: Span) ->
     return alerts.with_context(flags, warehouse.read("cell_metrics", span), warehouse.read("cells"))
 
 
-@dataclass(frozen=True)
+@dataclass
 class AlertEngine:
-    """Polls for due anomalies, on a clock that the arriving scores drive.
+    """Polls for due anomalies, on a clock that the arriving scores and any ticks drive.
 
-    A poll is complete once a later score has arrived. Anomalies whose poll is still to come wait
-    in ``waiting_anomalies`` and cooldowns come from the alert table, so both outlive a restart.
+    A poll is complete once a later score or tick has arrived. Anomalies whose poll is still to come
+    wait in ``waiting_anomalies`` and cooldowns come from the alert table, which outlive a stop.
     """
 
     warehouse: Warehouse
     policy: AlertPolicy = AlertPolicy()
     baselines: DataFrame | None = None
     desk: Service | None = None
+    _last_alerts: tuple[int, DataFrame] | None = field(default=None, init=False)
 
     def start(
         self, scores: DataFrame, trigger: Trigger = WITHOUT_PAUSE, since: datetime | None = None
@@ -51,7 +52,8 @@ class AlertEngine:
         if since:
             recent = scores.where(f"event_ts > {times.instant(since - self.policy.lookback)}")
             scores = extend(recent, detected_ts=f"greatest(detected_ts, {times.instant(since)})")
-        return runner.start(scores, self.warehouse, "alert_polls", self._hold_polls, trigger)
+        timed = stacked(scores, self.warehouse["alert_clock"].stream())
+        return runner.start(timed, self.warehouse, "alert_polls", self._hold_polls, trigger)
 
     def advance(self, clock: datetime = datetime.max) -> None:
         """Hold the polls before ``clock``, by default all of them, once the stream is stopped."""
@@ -73,14 +75,35 @@ class AlertEngine:
         pending = pinned(earliest_per(unalerted, MEASUREMENT_KEY, ["detected_ts", "anomaly_score"]))
 
         first_poll = times.from_micros(detections.first)
-        resting = alerts.last_alerts(table.revisions(), first_poll, self.policy.cooldown)
+        resting = alerts.last_alerts(self._newest_alerts(), first_poll, self.policy.cooldown)
         assigned = pinned(cooldowns.assign_polls(pending, resting, self.policy))
 
         is_due = f"created_ts < {times.instant(clock or times.from_micros(detections.last))}"
+        is_first_attempt = not table.has_write(token)
         raised = table.append(alerts.build_alerts(assigned.where(is_due), self.baselines), token)
-        escalate(self.warehouse, raised, self.desk)
+        escalate(self.warehouse, raised, self.desk, are_new=is_first_attempt)
         waiting.replace(assigned.where(f"NOT {is_due}"), token)
 
+    def _newest_alerts(self) -> DataFrame:
+        """When each cell was last alerted. After the first call only newer writes are read."""
+        table = self.warehouse["alerts"]
+        writes = table.write_count()
+        if self._last_alerts:
+            seen, known = self._last_alerts
+            rows = stacked(known, table.added(seen, writes))
+        else:
+            rows = table.revisions()
+        newest = pinned(summarize(rows, ["cell_id"], created_ts="max(created_ts)"))
+        self._last_alerts = writes, newest
+        return newest
+
+
+def tick(warehouse: Warehouse, now: datetime) -> None:
+    """Tell the warehouse's alert engine the time, so that it holds its polls without new scores."""
+    if not warehouse.read("waiting_anomalies").isEmpty():
+        moment = warehouse.spark.sql(f"SELECT {times.instant(now)} AS detected_ts")
+        warehouse["alert_clock"].append(moment)
+
 
 def start_strict_cooldown(
     scores: DataFrame,

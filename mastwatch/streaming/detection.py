@@ -7,23 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.functions import times
 from mastwatch.operators import detection, features
 from mastwatch.operators.detection import Model
 from mastwatch.operators.frames import extend
-from mastwatch.operators.joins import stacked
-from mastwatch.operators.ranking import latest_per
-from mastwatch.operators.rollups import with_hour
 from mastwatch.operators.topology import with_capacity
-from mastwatch.schemas import HOURLY_KEY
 from mastwatch.session import together
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import runner
+from mastwatch.streaming.predecessors import Predecessors
 from mastwatch.streaming.runner import WITHOUT_PAUSE, Trigger
 
-# Receives a batch's known rows with their predecessors, the span of those rows, and the token.
-_Emit = Callable[[DataFrame, Span, str], object]
+# Receives a batch's known rows with their predecessors, the batch itself, and the token.
+_Emit = Callable[[DataFrame, DataFrame, str], object]
 
 
 def start_load_features(
@@ -34,7 +30,7 @@ def start_load_features(
     Without a stream of ``measurements``, the warehouse's own clean table is followed.
     """
 
-    def emit(sequenced: DataFrame, span: Span, token: str) -> None:
+    def emit(sequenced: DataFrame, batch: DataFrame, token: str) -> None:
         warehouse["load_features"].append(features.with_load_features(sequenced), token)
 
     return _start_sequenced(measurements, warehouse, "load_features", emit, trigger)
@@ -54,8 +50,8 @@ def start_scoring(
     """
     scores = warehouse["anomaly_scores"]
 
-    def emit(sequenced: DataFrame, span: Span, token: str) -> None:
-        fresh = detection.unscored(sequenced, scores.read(span), model.version)
+    def emit(sequenced: DataFrame, batch: DataFrame, token: str) -> None:
+        fresh = detection.unscored(sequenced, scores.read(Span.of_cells(batch)), model.version)
         scores.append(extend(detection.score(fresh, model), detected_ts="processed_ts"), token)
 
     return _start_sequenced(measurements, warehouse, f"scoring_{model.version}", emit, trigger)
@@ -64,33 +60,21 @@ def start_scoring(
 def _start_sequenced(
     measurements: DataFrame | None, warehouse: Warehouse, name: str, emit: _Emit, trigger: Trigger
 ) -> StreamingQuery:
-    """Find the predecessors of each batch's rows without reading all of history.
-
-    A predecessor lies either in the hours that the batch spans, which are read from the clean
-    table, or it is the last report of an earlier hour, which this job keeps in ``last_reports``.
-    """
     clean = warehouse["cell_metrics"]
-    last_reports = warehouse.sandbox(name)["last_reports"]
+    predecessors = Predecessors(clean, warehouse.sandbox(name)["last_reports"])
 
     def sequence(batch: DataFrame, token: str) -> None:
-        span, earlier = Span.of(batch, "event_ts").widened(times.HOUR), last_reports.revisions()
-        sequenced = features.with_predecessors_on_arrival(
-            batch.select(*features.READINGS, "processed_ts"), stacked(clean.read(span), earlier)
-        )
-        contested = stacked(
-            with_hour(batch).selectExpr(*earlier.columns, "true AS is_new"),
-            earlier.where(span.holds_time("hour_ts")),
-        )
-        newest = latest_per(contested, HOURLY_KEY, ["event_ts"]).where("is_new")
+        sequenced = with_capacity(predecessors.sequence(batch), warehouse.read("cells"))
         together(
             warehouse.spark,
-            lambda: emit(with_capacity(sequenced, warehouse.read("cells")), span, token),
-            lambda: last_reports.upsert(newest, token),
+            lambda: emit(sequenced, batch, token),
+            lambda: predecessors.remember(batch, token),
         )
 
     def keep_and_sequence(batch: DataFrame, token: str) -> None:
         sequence(clean.append(batch, token), token)
 
-    if measurements is None:
-        return runner.start(clean.stream(), warehouse, name, sequence, trigger)
-    return runner.start(measurements, warehouse, name, keep_and_sequence, trigger)
+    if measurements is not None:
+        return runner.start(measurements, warehouse, name, keep_and_sequence, trigger)
+    predecessors.catch_up()
+    return runner.start(clean.stream(), warehouse, name, sequence, trigger)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.session import cached, pinned
@@ -30,7 +29,10 @@ def start(
     trigger: Trigger = WITHOUT_PAUSE,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``step`` on every batch, keeping progress under ``name`` in the warehouse."""
+    """Run ``step`` on every batch, keeping progress under ``name`` in the warehouse.
+
+    A stateful stream keeps for life the ``spark.sql.shuffle.partitions`` of its first start.
+    """
     checkpoint = (warehouse.root / "checkpoints" / name).path
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -46,26 +48,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger.total_seconds():f} seconds")
-    with _partitions_sized_by_cores(stream.sparkSession):
-        return writer.outputMode(output_mode).foreachBatch(handle).start()
-
-
-@contextmanager
-def _partitions_sized_by_cores(spark: SparkSession) -> Iterator[None]:
-    """Give a starting query one shuffle partition per core, unless the session names a number.
-
-    A query keeps that many state stores for life and commits each of them in every batch, so
-    Spark's default of 200 suits neither a small cluster nor a large one.
-    """
-    name = "spark.sql.shuffle.partitions"
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+    return writer.outputMode(output_mode).foreachBatch(handle).start()
 
 
 def caching(step: Step) -> Step:

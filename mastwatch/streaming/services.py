@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.jobs.detection import load_or_train
+from mastwatch.jobs.quality import ReaderProgress
 from mastwatch.operators.detection import NotEnoughTrainingRows
 from mastwatch.settings import AgeLimits, AlertPolicy, ModelSettings
 from mastwatch.sources.endpoints import Service
 from mastwatch.sources.models import ModelUnavailable
 from mastwatch.sources.warehouse import Warehouse
-from mastwatch.streaming.alerting import AlertEngine
+from mastwatch.streaming.alerting import AlertEngine, tick
 from mastwatch.streaming.analytics import start_rollup_refresh
 from mastwatch.streaming.detection import start_scoring
 from mastwatch.streaming.ingestion import start_ingestion
@@ -36,6 +39,10 @@ class Periods:
     alerting: timedelta = timedelta(seconds=20)
 
 
+def wall_clock() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 @dataclass
 class LiveServices:
     """The four services, each a streaming query with a checkpoint of its own.
@@ -43,6 +50,10 @@ class LiveServices:
     They talk only through tables, each of which has one writer, so any of them can be stopped and
     started while the others run, in this application or in another. On their first start they
     catch up with what is stored, but no poll for alerts is held before ``since``.
+
+    Attributes:
+        clock: Lets alerting hold its polls while no scores come. Without it only scores tell time.
+        log_extent: Gives the log's present offsets, by which ingestion records its own lag.
     """
 
     log: DataFrame
@@ -53,7 +64,10 @@ class LiveServices:
     limits: AgeLimits = AgeLimits()
     policy: AlertPolicy = AlertPolicy()
     desk: Service | None = None
+    clock: Callable[[], datetime] | None = wall_clock
+    log_extent: Callable[[], DataFrame] | None = None
     queries: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
+    _ticker: threading.Thread | None = field(default=None, init=False)
 
     def start(self, *names: str) -> list[str]:
         """Start the named services, or all, and return those that still lack a model.
@@ -70,15 +84,47 @@ class LiveServices:
                 waiting.append(name)
         return waiting
 
+    def keep_running(self, *names: str) -> None:
+        """Start those of the named services, or of all, that are not running.
+
+        Failures are logged and tried again by the next call; they never touch the other services.
+        """
+        for name in names or SERVICES:
+            if name in self.queries and (failure := self.queries[name].exception()):
+                logger.error("%s failed and is started again: %s", name, failure)
+            try:
+                self.start(name)
+            except Exception:
+                logger.exception("%s could not be started", name)
+
     def _start(self, name: str) -> StreamingQuery:
         warehouse, period = self.warehouse, getattr(self.periods, name)
         if name == "ingestion":
-            return start_ingestion(self.log, warehouse, self.limits, period)
+            progress = ReaderProgress(warehouse, self.log_extent) if self.log_extent else None
+            return start_ingestion(self.log, warehouse, self.limits, period, progress=progress)
         if name == "scoring":
             return start_scoring(None, warehouse, load_or_train(warehouse, self.settings), period)
         if name == "rollups":
             return start_rollup_refresh(warehouse, period)
-        return self.alert_engine().start(warehouse["anomaly_scores"].stream(), period, self.since)
+        self._await_ticker()
+        query = self.alert_engine().start(warehouse["anomaly_scores"].stream(), period, self.since)
+        if self.clock:
+            self._ticker = threading.Thread(target=self._keep_time, args=(query,), daemon=True)
+            self._ticker.start()
+        return query
+
+    def _keep_time(self, alerting: StreamingQuery) -> None:
+        """Tick once per period for as long as the alerting query runs."""
+        while alerting.isActive:
+            try:
+                if not alerting.awaitTermination(max(self.periods.alerting.total_seconds(), 1)):
+                    tick(self.warehouse, self.clock())
+            except Exception:
+                logger.exception("the alert clock missed a tick")
+
+    def _await_ticker(self) -> None:
+        if self._ticker:
+            self._ticker.join()
 
     def alert_engine(self) -> AlertEngine:
         baselines = self.warehouse.models.load(self.settings.version).baselines
@@ -88,12 +134,8 @@ class LiveServices:
         """Stop the named services, or all. A batch that is cut short is redone on restart."""
         for name in names or list(self.queries):
             self.queries.pop(name).stop()
-
-    def raise_failure(self) -> None:
-        """Raise the error that ended a service, if one has failed."""
-        for query in self.queries.values():
-            if failure := query.exception():
-                raise failure
+            if name == "alerting":
+                self._await_ticker()
 
     def drain(self) -> None:
         """Wait until everything that has arrived has passed through the running services."""
