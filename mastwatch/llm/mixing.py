@@ -199,7 +199,7 @@ def _shard_counts(quotas: DataFrame, layout: Layout) -> DataFrame:
     )
     lots = extend(ranges, lot=f"explode(sequence(stop - draws, stop - 1, {_DRAWS_PER_ROW}))")
     tickets = extend(
-        lots.repartition("lot"),
+        _dealt_by(lots, "lot"),
         ticket=f"explode(sequence(lot, least(lot + {_DRAWS_PER_ROW}, stop) - 1))",
     )
     shard = f"{permuted('ticket', f'{total}L', str(layout.seed))} DIV {layout.shard_blocks}"
@@ -210,8 +210,9 @@ def _shard_counts(quotas: DataFrame, layout: Layout) -> DataFrame:
 def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
     """Each slot with the ``block`` that fills it and the ``room`` left in its source's quota."""
     length, seed = layout.block_words, layout.seed
+    first_draw = "sum(n_slots) OVER (PARTITION BY pool ORDER BY shard) - n_slots"
     counts = extend(
-        extend(counts, first_draw="sum(n_slots) OVER (PARTITION BY pool ORDER BY shard) - n_slots"),
+        _dealt_by(extend(counts, first_draw=first_draw), "shard"),
         first_slot="sum(n_slots) OVER (PARTITION BY shard ORDER BY pool) - n_slots",
         shard_size="sum(n_slots) OVER (PARTITION BY shard)",
     )
@@ -231,3 +232,8 @@ def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
         f"if(step < n_full, {shuffled}, step) AS block",
         f"quota - epoch * source_size - step * {length} AS room",
     ).hint("merge")
+
+
+def _dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that each stand for much work. By their size, Spark would give them one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
