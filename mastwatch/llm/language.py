@@ -79,38 +79,44 @@ def train(
 def identify(
     docs: DataFrame, model: dict[str, Automaton], carried: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The ``carried`` columns, ``lang_pred`` and ``score`` for every row, from its whole text.
+    """The ``carried`` columns, ``lang_pred``, ``score`` and ``fit`` of every row's whole text.
 
     The score, from 0 to 1, is the share of normalised phrases that the winner saves over the next
-    best language, or over spelling the text out if there is no other. Ties go to the first language
-    by code point and score 0. A text that is null or has no letter is ``und`` and scores 0, as does
-    every text under an empty model. Repeated rows and null ids are kept; other columns are ignored.
+    best language, or over spelling the text out if there is no other. The fit is the share of bytes
+    after the first that continue one of the winner's phrases. A text in two learned languages and
+    a text in none both score low, but only the second fits badly.
+
+    Ties go to the first language by code point and score 0. A text that is null or has no letter is
+    ``und`` with score and fit 0, as is every text under an empty model. Repeated rows and null ids
+    are kept; other columns are ignored.
     """
     names = np.array([*sorted(model), UNDETERMINED], dtype=object)
     shared = docs.sparkSession.sparkContext.broadcast([tuple(model[name]) for name in names[:-1]])
 
     def predict(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].fill_null("").to_pylist()
-        winners, scores = _judge(texts, [Automaton(*parts) for parts in shared.value])
+        winners, scores, fits = _judge(texts, [Automaton(*parts) for parts in shared.value])
         kept = {name: batch[name] for name in carried}
-        return {**kept, "lang_pred": names[winners], "score": scores}
+        return {**kept, "lang_pred": names[winners], "score": scores, "fit": fits}
 
-    schema = f"{docs.select(*carried).schema.toNullable().toDDL()}, lang_pred string, score double"
+    given = docs.select(*carried).schema.toNullable().toDDL()
+    schema = f"{given}, lang_pred string, score double, fit double"
     return map_slices(docs.select(*dict.fromkeys([*carried, "text"])), predict, schema)
 
 
-def _judge(texts: list[str], automata: list[Automaton]) -> tuple[np.ndarray, np.ndarray]:
-    """The index of each text's language, or -1, and its score."""
+def _judge(texts: list[str], automata: list[Automaton]) -> tuple[np.ndarray, ...]:
+    """The index of each text's language, or -1, its score and its fit."""
     if not automata:
-        return np.full(len(texts), -1), np.zeros(len(texts))
+        return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
     folded = fold(texts)
     bits = np.log2([automaton.n_bytes + 1 for automaton in automata])
-    costs = count_phrases(folded, automata) * bits[:, None]
-    spelled_out = np.array([max(len(text), 1) for text in folded]) * bits.max()
-    best, second = np.sort(np.vstack([costs, spelled_out]), axis=0)[:2]
+    phrases = count_phrases(folded, automata)
+    costs, lengths = phrases * bits[:, None], np.array([max(len(text), 1) for text in folded])
+    best, second = np.sort(np.vstack([costs, lengths * bits.max()]), axis=0)[:2]
     has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-    scores = 1 - best / np.maximum(second, 1)
-    return np.where(has_letter, costs.argmin(axis=0), -1), np.where(has_letter, scores, 0.0)
+    winners, scores = costs.argmin(axis=0), 1 - best / np.maximum(second, 1)
+    fits = 1 - (phrases[winners, np.arange(len(texts))] - 1) / np.maximum(lengths - 1, 1)
+    return np.where(has_letter, winners, -1), *np.where(has_letter, [scores, fits], 0.0)
 
 
 def fold(texts: Sequence[str]) -> list[bytes]:

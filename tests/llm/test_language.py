@@ -56,6 +56,14 @@ def test_odd_texts_have_defined_predictions(spark, model):
     assert all(0.3 < row.score <= 1 for row in found[3:])
 
 
+def test_fit_tells_two_learned_languages_from_an_unknown_one(spark, model):
+    both = f"{prose(50, 300, LATIN)} {prose(51, 200, GREEK)}"
+    rows = [(1, both), (2, prose(52, 300, "клмнопр")), (3, "The"), (4, None), (5, "12")]
+    found = by_id(language.identify(documents(spark, rows), model))
+    assert found[1].fit > found[2].fit + 0.3
+    assert [found[n].fit for n in (3, 4, 5)] == [1, 0, 0]
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     twins = {"b": model["la"], "a": model["la"]}
     (row,) = language.identify(documents(spark, [(1, prose(5, 20))]), twins).collect()
