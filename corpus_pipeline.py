@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.llm import bpe, language, mixing
 from mastwatch.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_table
 from mastwatch.llm.jaccard import JaccardJoin
-from mastwatch.llm.language import UNDETERMINED
 from mastwatch.llm.line_templates import drop_template_lines
 from mastwatch.llm.queries import SOURCE_WEIGHTS, default_tokenizer
 from mastwatch.operators.frames import extend, spread
@@ -20,16 +19,19 @@ from mastwatch.operators.joins import join_facts
 from mastwatch.session import staged
 
 MIN_LANGUAGE_SCORE = 0.05
+# Phrases of 2.5 bytes on average; letters in a foreign order match about two by chance.
+MIN_LANGUAGE_FIT = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language, and drop the documents that none clearly wins.
+    """Set ``lang`` to the predicted language, and drop the documents in no learned language.
 
+    A text stays if one language clearly wins or if it fits well, as bilingual and short texts do.
     Texts that are null or have no letter go, as does everything if no document is labelled.
     Repeated rows and null ids are judged like any other.
     """
     judged = language.identify(docs, language.train(docs), DOCUMENT_COLUMNS)
-    known = judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}")
+    known = judged.where(f"score >= {MIN_LANGUAGE_SCORE} OR fit >= {MIN_LANGUAGE_FIT}")
     return extend(known, lang="lang_pred").select(*DOCUMENT_COLUMNS)
 
 
