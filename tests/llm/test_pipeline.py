@@ -32,6 +32,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert all(row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_a_close_call_stays_and_an_unknown_language_goes(spark):
+    rows = [(n, prose(n, 80), ["nb", "da"][n % 2]) for n in range(80)]
+    rows += [(80, "The.", None), (81, prose(81, 200, "клмнопр"), None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(81))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
