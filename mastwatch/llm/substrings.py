@@ -99,6 +99,15 @@ def _over_equal_hashes(rows: DataFrame, name: str, aggregate: str) -> DataFrame:
     return extend(salted, **{name: f"{aggregate} OVER (PARTITION BY hash, salt)"})
 
 
+def _in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Make a task that is run again cut the same slices, in whatever order its rows arrive.
+
+    Which row of a hash comes first in its slice decides where it is sent. If that changed after the
+    loss of an executor, a row could go to a task that has already finished, and be lost.
+    """
+    return docs.sortWithinPartitions("doc_id")
+
+
 def _places_by_document(rows: DataFrame) -> DataFrame:
     return summarize(rows, ["doc_id"], places="collect_list(place)")
 
@@ -123,14 +132,13 @@ def _anchors(docs: DataFrame, cover: Cover) -> DataFrame:
         }
 
     schema = "doc_id long, hash long, place int, is_later boolean, has_twin boolean"
-    return map_slices(docs, find, schema)
+    return map_slices(_in_fixed_order(docs), find, schema)
 
 
 def _extensions(anchored: DataFrame, cover: Cover) -> DataFrame:
     """The windows that contain one of a document's anchors, which start at ``places``."""
 
     def extend_anchors(batch: pa.RecordBatch) -> dict:
-        batch = batch.sort_by("doc_id")
         words = split_words(batch["text"])
         row = enumerate_groups(batch["places"].value_lengths().to_numpy())[0]
         anchors = batch["places"].flatten().to_numpy()
@@ -149,7 +157,7 @@ def _extensions(anchored: DataFrame, cover: Cover) -> DataFrame:
         }
 
     schema = "doc_id long, hash long, place int, is_later boolean"
-    return map_slices(anchored, extend_anchors, schema)
+    return map_slices(_in_fixed_order(anchored), extend_anchors, schema)
 
 
 def _cut(text: bytes | None, repeats: pa.Array | None, is_copy: bool | None, window: int) -> tuple:

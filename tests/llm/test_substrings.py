@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from mastwatch.llm.substrings import Cover, remove_repeated_passages
+from mastwatch.llm.substrings import Cover, _anchors, _extensions, remove_repeated_passages
 from tests.llm.support import by_id, documents, prose, with_odd_rows, words_of
+from tests.support import setting
 
 
 def removed_places(texts: dict, window: int) -> dict[int, set[int]]:
@@ -43,6 +44,17 @@ def test_the_result_is_that_of_hashing_every_window(spark, cover):
         assert gone or row.text == texts[n]
 
 
+@pytest.mark.parametrize("step", [_anchors, _extensions])
+def test_a_repeated_task_sends_the_same_rows_whatever_their_order(spark, step):
+    def sent(ids: list[int]) -> list:
+        rows = spark.sparkContext.parallelize([(n, prose(1, 30), [0, 9]) for n in ids], 1)
+        docs = spark.createDataFrame(rows, "doc_id long, text string, places array<int>")
+        return sorted(step(docs, Cover()).collect())
+
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        assert sent([1, 2, 3, 4]) == sent([4, 1, 3, 2])
+
+
 def test_what_stays_keeps_its_white_space(spark):
     passage = prose(1, 25)
     docs = documents(spark, [(1, passage), (2, f" é\n\nb\t{passage} c  d\n")])
