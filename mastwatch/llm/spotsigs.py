@@ -27,6 +27,8 @@ COMMON_WORDS = """
     al con del el es las los para por se una y
 """.split()
 
+_LIST = ["signature", "band"]
+
 
 @dataclass(frozen=True)
 class Spots:
@@ -112,6 +114,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, spots: Spots = Spo
     Equal fingerprints are matched once. The others are listed under their rarest signatures, by
     length partition. Each is first compared with the head of its lists, which settles a crowd of
     near copies at linear cost; only those outside the head's class are then compared with the rest.
+    A crowd that shares only boilerplate leaves the lists before any pair is formed.
 
     An empty fingerprint matches nothing. Rows without an id go, and a repeated id counts once.
     """
@@ -121,16 +124,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, spots: Spots = Spo
     firsts = staged(summarize(prints, ["digest"], first="min(doc_id)"))
     sets = staged(prints.join(firsts.selectExpr("first AS doc_id"), "doc_id").drop("digest"))
 
-    keys = ["signature", "band"]
-    lists = _inverted_lists(sets, threshold)
-    heads = summarize(lists, keys, head="min(doc_id)", length="count(*)").where("length > 1")
-    lists = staged(lookup(lists, staged(heads.drop("length")), keys, spread_by="doc_id"))
+    lists = _pruned(_inverted_lists(sets, threshold), threshold)
     classes = connected_components(_matching(lists.select("doc_id", "head"), sets, threshold))
 
     lists = with_component(lists, classes, "doc_id", "own")
     lists = staged(with_component(lists, classes, "head", "main"))
-    outsiders = lists.where("own != main").selectExpr(*keys, "doc_id AS other", "own AS theirs")
-    open_pairs = lookup(lists, outsiders, keys, spread_by="doc_id")
+    outsiders = lists.where("own != main").selectExpr(
+        *_LIST, "doc_id AS other", "own AS theirs", "rank AS other_rank", "n AS other_n"
+    )
+    open_pairs = lookup(lists, outsiders, _LIST, spread_by="doc_id")
+    open_pairs = open_pairs.where(_suffices("least(rank, other_rank)", "n + other_n", threshold))
     open_pairs = open_pairs.where("own = main OR own < theirs").select("doc_id", "other")
     classes = connected_components(classes.union(_matching(open_pairs, sets, threshold)))
 
@@ -141,7 +144,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, spots: Spots = Spo
 def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set under so many of its rarest signatures that any match shares one of them.
 
-    A ``band`` is two neighbouring length partitions.
+    A ``band`` is two neighbouring length partitions. ``n`` is the set's length, and ``rank`` the
+    most that it can share with a set with which it has no rarer signature in common.
     """
     entries = sets.selectExpr(
         "doc_id",
@@ -156,7 +160,24 @@ def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
         known, rank="row_number() OVER (PARTITION BY doc_id ORDER BY count DESC, signature)"
     )
     rarest = ranked.where(f"rank / n >= {threshold}D")
-    return staged(rarest.selectExpr("doc_id", "signature", "explode(array(own, own + 1)) AS band"))
+    bands = "explode(array(own, own + 1)) AS band"
+    return staged(rarest.selectExpr("doc_id", "n", "rank", "signature", bands))
+
+
+def _pruned(lists: DataFrame, threshold: float) -> DataFrame:
+    """The entries that could match a set as short as their list's shortest, which is its ``head``.
+
+    Two sets that match both stay in the list of the rarest signature that they share.
+    """
+    heads = summarize(lists, _LIST, first="min(struct(n, doc_id))", length="count(*)")
+    heads = heads.where("length > 1").selectExpr(*_LIST, "first.doc_id head", "first.n shortest")
+    headed = lookup(lists, staged(heads), _LIST, spread_by="doc_id")
+    return staged(headed.where(_suffices("rank", "n + shortest", threshold)).drop("shortest"))
+
+
+def _suffices(overlap: str, lengths: str, threshold: float) -> str:
+    """SQL for whether sets whose lengths sum to ``lengths`` may match with so large an overlap."""
+    return f"{overlap} >= ({lengths}) * {threshold / (1 + threshold)!r}D - 1E-6"
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

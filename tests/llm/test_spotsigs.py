@@ -65,6 +65,7 @@ def test_likeness_and_its_threshold(spark):
 def test_classes_are_those_of_all_pairs(spark):
     texts = {n: edited(prose(n % 4, 50 + n % 23), n, n % 5) for n in range(120)}
     texts |= {200: None, 201: "", 202: "", 203: texts[7]}
+    texts |= {300 + n: f"{prose(9, 120)} {prose(300 + n, 48 - n)}" for n in range(40)}
     sets = {n: chains(text) for n, text in texts.items()}
     links = [
         (a, b)
@@ -75,5 +76,12 @@ def test_classes_are_those_of_all_pairs(spark):
     assert dict(found.collect()) == smallest_reachable(texts, links)
 
 
+def test_a_crowd_that_shares_only_boilerplate_forms_no_pairs(spark):
+    rows = [(n, [*range(-40, 0), *range(10 * n, 10 * n + 10)]) for n in range(500)]
+    sets = spark.createDataFrame(rows, "doc_id long, signatures array<long>")
+    lists = spotsigs._inverted_lists(sets, 0.75)
+    assert lists.count() > 500 and spotsigs._pruned(lists, 0.75).isEmpty()
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert spotsigs.near_duplicates(documents(spark, [])).count() == 0
