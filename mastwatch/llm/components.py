@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from mastwatch.llm.corpus import stored
 from mastwatch.operators.frames import summarize
 from mastwatch.operators.joins import lookup
-from mastwatch.session import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     component, and every step's result is a written table, which outlives any executor.
     """
     edges = links.toDF("a", "b").where("a != b")
-    edges = staged(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = stored(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _only_stars(edges):
-        edges = staged(_large_star(_small_star(edges)).distinct())
+        edges = stored(_large_star(_small_star(edges)).distinct())
     return edges
 
 
@@ -39,7 +39,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all that it points at, at the smallest of those."""
     joined = edges.join(summarize(edges, ["node"], lowest="min(root)"), "node")
-    return staged(joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root"))
+    return stored(joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A word is a run of anything but ASCII white space. The pattern is written as a SQL literal.
 WORD = r"r'[^\x20\x09-\x0D]+'"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,14 +24,18 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
 
 
-def staged_and_released(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk that their shuffles took.
 
-    Spark deletes shuffle files once their plan is garbage, but looks for that only twice an hour.
+    By default Spark keeps shuffle files until their plan is garbage, which may take half an hour.
     """
-    written = staged(rows)
-    rows.sparkSession._jvm.System.gc()
-    return written
+    conf = rows.sparkSession.conf
+    before = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return staged(rows)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, before)
 
 
 def one_row_per_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:

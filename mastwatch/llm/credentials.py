@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.batches import map_slices
-from mastwatch.llm.corpus import one_row_per_id
+from mastwatch.llm.corpus import one_row_per_id, stored
 from mastwatch.operators.frames import extend, summarize
-from mastwatch.session import staged
 
 
 class Detector(NamedTuple):
@@ -84,7 +83,7 @@ def find_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
     """
     docs = one_row_per_id(docs, "text")
     schema = "doc_id long, scope int, kind string, start int, end int"
-    parts = staged(map_slices(docs, _find_parts, schema))
+    parts = stored(map_slices(docs, _find_parts, schema))
     reported = parts.where(F.col("kind").isin(*STRONG_KINDS)).unionByName(_linked(parts, reach))
     kinds = F.lit([*STRONG_KINDS, *COMPLEMENTS])
     ranked = reported.withColumn("rank", F.array_position(kinds, F.col("kind")))

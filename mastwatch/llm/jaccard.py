@@ -34,11 +34,10 @@ from mastwatch.llm.batches import (
     window_hashes,
 )
 from mastwatch.llm.components import connected_components, with_component
-from mastwatch.llm.corpus import one_row_per_id, staged_and_released
+from mastwatch.llm.corpus import one_row_per_id, stored
 from mastwatch.llm.signature_tree import SignatureTree
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import join_facts, lookup
-from mastwatch.session import staged
 
 # A set of n shingles posts n // _SPARE_EVERY + _SPARE more of them than prefix filtering needs.
 _SPARE_EVERY, _SPARE = 16, 2
@@ -92,10 +91,10 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``representative``, the smallest id with an equal set."""
         sets = self._profiles.select("doc_id", "n_shingles", "digest")
         firsts = summarize(sets, ["digest"], first="min(doc_id)", copies="count(*)")
-        copied = staged(firsts.where("copies > 1").drop("copies"))
+        copied = stored(firsts.where("copies > 1").drop("copies"))
         joined = lookup(sets, copied, ["digest"], "left", spread_by="doc_id")
         representative = "if(n_shingles = 0, doc_id, coalesce(first, doc_id)) AS representative"
-        return staged(joined.selectExpr("doc_id", "n_shingles", representative))
+        return stored(joined.selectExpr("doc_id", "n_shingles", representative))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_a`` < ``doc_b``, ``n_shared`` and ``n_union``.
@@ -155,12 +154,12 @@ class JaccardJoin:
             }
 
         schema = "doc_id long, n_shingles long, digest binary, shingle array<long>"
-        return staged(map_slices(self.docs, profile, f"{schema}, holders array<long>"))
+        return stored(map_slices(self.docs, profile, f"{schema}, holders array<long>"))
 
     def _frequent_shingles(self) -> pd.DataFrame:
         """By ``shingle``, its ``level`` of frequency from 1 and the ``home`` it is filed under."""
         seen = self._profiles.selectExpr("doc_id", "inline(arrays_zip(shingle, holders))")
-        counted = staged(
+        counted = stored(
             summarize(seen, ["shingle"], level="tinyint(log2(sum(holders)))", home="min(doc_id)")
         )
         levels = sorted(counted.groupBy("level").count().collect(), reverse=True)
@@ -212,15 +211,15 @@ class JaccardJoin:
             stays=f"sum(n) OVER (PARTITION BY doc_id ORDER BY n, home) > {slack}",
             load=f"CAST(greatest({shares}) AS decimal(18, 9))",
         )
-        visits = staged_and_released(visits.where("stays").select("home", "doc_id", "load"))
+        visits = stored(visits.where("stays").select("home", "doc_id", "load"))
         sizes = summarize(visits, ["home"], size="count(*)", n_blocks="bigint(ceil(sum(load)))")
-        sizes = staged(sizes.where("size > 1").drop("size"))
-        return staged(lookup(visits, sizes, ["home"], spread_by="doc_id"))
+        sizes = stored(sizes.where("size > 1").drop("size"))
+        return stored(lookup(visits, sizes, ["home"], spread_by="doc_id"))
 
     @cached_property
     def _candidate_texts(self) -> DataFrame:
         texts = join_facts(self.docs, self._neighbourhoods, ["doc_id"], "left_semi")
-        return staged_and_released(texts)
+        return stored(texts)
 
     def _with_texts(self, tiles: DataFrame) -> GroupedData:
         return join_facts(tiles, self._candidate_texts, ["doc_id"]).groupBy("home", "tile")
@@ -253,8 +252,8 @@ def _mark_settled(rows: DataFrame) -> DataFrame:
     """Mark each neighbourhood's largest ``component``, within which nothing is left to find."""
     loads = summarize(rows, ["home", "component"], load="sum(load)")
     largest = summarize(loads, ["home"], largest="max_by(component, struct(load, component))")
-    joined = lookup(rows, staged(largest), ["home"], spread_by="doc_id")
-    return staged(joined.selectExpr("home", "doc_id", "load", "component = largest AS settled"))
+    joined = lookup(rows, stored(largest), ["home"], spread_by="doc_id")
+    return stored(joined.selectExpr("home", "doc_id", "load", "component = largest AS settled"))
 
 
 def _tiles_of_open_pairs(rows: DataFrame) -> DataFrame:
@@ -267,7 +266,7 @@ def _tiles_of_open_pairs(rows: DataFrame) -> DataFrame:
     )
     lot = "xxhash64(doc_id, home)"
     rows = extend(
-        lookup(rows, staged(sizes.where("n_open > 0")), ["home"], spread_by="doc_id"),
+        lookup(rows, stored(sizes.where("n_open > 0")), ["home"], spread_by="doc_id"),
         block=f"if(settled, n_open + pmod({lot}, n_settled), pmod({lot}, n_open))",
     )
     rows = extend(rows, other="explode(sequence(0, n_open - 1 + if(settled, 0, n_settled)))")

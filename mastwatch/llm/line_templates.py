@@ -30,10 +30,9 @@ from mastwatch.llm.batches import (
     scramble,
     split_words,
 )
-from mastwatch.llm.corpus import one_row_per_id
+from mastwatch.llm.corpus import one_row_per_id, stored
 from mastwatch.operators.frames import extend_once, summarize
 from mastwatch.operators.joins import lookup
-from mastwatch.session import staged
 
 _FIELDS, _VARIABLE_FIELDS = 4, 2
 
@@ -97,11 +96,11 @@ def drop_template_lines(
     id counts once, and other columns are ignored.
     """
     docs = one_row_per_id(docs, "text", *carried)
-    offers = staged(_offers(docs, tree))
+    offers = stored(_offers(docs, tree))
     counted = summarize(
         offers.where("is_new"), ["template"], n_documents="count(*)", first_doc="min(doc_id)"
     )
-    recurring = staged(counted.where(f"n_documents >= {min_documents}").drop("n_documents"))
+    recurring = stored(counted.where(f"n_documents >= {min_documents}").drop("n_documents"))
     hits = lookup(offers, recurring, ["template"], spread_by="doc_id")
     if keep_first:
         hits = hits.where("doc_id > first_doc")

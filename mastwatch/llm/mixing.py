@@ -16,11 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mastwatch.llm.corpus import WORD, one_row_per_id
+from mastwatch.llm.corpus import WORD, one_row_per_id, stored
 from mastwatch.operators.frames import extend, extend_once, summarize
 from mastwatch.operators.joins import lookup
 from mastwatch.operators.ranking import number_rows
-from mastwatch.session import staged
 
 # A join key under which the null source is a source like any other.
 _POOL = "coalesce(concat('+', source), '')"
@@ -45,7 +44,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     """
     rows = one_row_per_id(docs, "text", "source")
     size = f"bigint(coalesce(regexp_count(text, {WORD}), 0)) AS size"
-    return staged(rows.selectExpr("doc_id", "string(source) AS source", size))
+    return stored(rows.selectExpr("doc_id", "string(source) AS source", size))
 
 
 def cycled_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -67,7 +66,7 @@ def source_targets(
     totals = summarize(sizes, ["source", f"{_POOL} AS pool"], source_size="sum(size)")
     given = summarize(weights, [f"{_POOL} AS pool"], weight="double(max(weight))")
     sources = totals.join(given, "pool", "left")
-    sources = staged(
+    sources = stored(
         extend(sources, weight="greatest(weight, 0D)", cap=f"source_size * {float(max_passes)}D")
     )
     level = 0.0

@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.batches import as_matrix, enumerate_groups, runs
-from mastwatch.llm.corpus import one_row_per_id
+from mastwatch.llm.corpus import one_row_per_id, stored
 from mastwatch.llm.hilbert import Curves
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import lookup
 from mastwatch.operators.ranking import number_rows
-from mastwatch.session import staged
 
 _FOUND = "query_id long, vec_id long, score double"
 _DISTANCES_AT_ONCE = 2**20
@@ -69,7 +68,7 @@ def nearest_neighbours(
     copies = extend(vectors, copy="row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
     points = extend(copies.where(f"copy <= {k + 1}").drop("copy"), is_query="false")
     points = points.unionByName(extend(queries, is_query="true"))
-    points = staged(points.where(f"size(embedding) = {width}"))
+    points = stored(points.where(f"size(embedding) = {width}"))
     indexed, total = points.where("NOT is_query"), points.count()
 
     shuffled = indexed.orderBy(F.xxhash64("vec_id", F.lit(settings.seed)))
@@ -110,7 +109,7 @@ def _places(points: DataFrame, curves: Curves, total: int) -> DataFrame:
     keyed = extend(points, digest="xxhash64(embedding)").mapInArrow(
         add_keys, "vec_id long, is_query boolean, digest long, curve long, key long"
     )
-    ranked = number_rows(staged(keyed), "place", "curve", "key", "digest", "is_query", "vec_id")
+    ranked = number_rows(stored(keyed), "place", "curve", "key", "digest", "is_query", "vec_id")
     ranked = extend(ranked, place=f"(place - 1) % {total}")
     # Equal queries all search from the first one's place, lest they fill each other's windows.
     asking, keys = ranked.where("is_query"), ["curve", "digest"]
@@ -134,8 +133,8 @@ def _needed_reach(places: DataFrame, truth: DataFrame, recall: float) -> int:
     """
     places = places.where("NOT is_query")
     origins = places.selectExpr("vec_id AS query_id", "curve", "place AS origin")
-    pairs = origins.join(F.broadcast(staged(truth)), "query_id")
-    pairs = places.join(F.broadcast(staged(pairs)), ["vec_id", "curve"])
+    pairs = origins.join(F.broadcast(stored(truth)), "query_id")
+    pairs = places.join(F.broadcast(stored(pairs)), ["vec_id", "curve"])
     gaps = summarize(pairs, ["query_id", "vec_id"], gap="min(abs(place - origin))")
     return gaps.selectExpr(f"nvl(ceil(percentile(gap, {recall})), 0)").first()[0]
 

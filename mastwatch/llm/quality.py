@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.batches import as_matrix
+from mastwatch.llm.corpus import stored
 from mastwatch.llm.quality_views import CONTENT_WIDTH, METADATA_WIDTH
 from mastwatch.operators.frames import extend, extend_once, summarize
 from mastwatch.operators.joins import stacked
-from mastwatch.session import staged
 
 _WIDTHS = {"content": CONTENT_WIDTH, "metadata": METADATA_WIDTH}
 _PUPIL_OF = {"content": "metadata", "metadata": "content"}
@@ -78,9 +78,9 @@ def train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining
     """
     views = views.where("has_words").select("doc_id", *_WIDTHS)
     labels = labels.selectExpr("doc_id", "try_cast(quality AS double) AS label")
-    labels = staged(summarize(labels.where("label IN (0, 1)"), ["doc_id"], label="min(label)"))
+    labels = stored(summarize(labels.where("label IN (0, 1)"), ["doc_id"], label="min(label)"))
     picked = labels.join(views, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
-    known = views.join(F.broadcast(staged(picked.limit(settings.max_labelled))), "doc_id")
+    known = views.join(F.broadcast(stored(picked.limit(settings.max_labelled))), "doc_id")
     known = known.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
     is_held = np.arange(1, len(known) + 1) % _CALIBRATE_EVERY == 0
     given, held = known.filter(~is_held), known.filter(is_held)
@@ -168,7 +168,7 @@ def _confident_verdicts(
 ) -> DataFrame:
     """Each view's surest ``label``s among the documents not ``used`` yet, with their ``pupil``."""
     odds = views.selectExpr("doc_id", *(f"{f.sql(v)} AS {v}" for v, f in classifiers.items()))
-    odds = staged(staged(odds).join(used, "doc_id", "left_anti"))
+    odds = stored(stored(odds).join(used, "doc_id", "left_anti"))
     bar = np.log(confidence / (1 - confidence))
     picks = []
     for teacher, pupil in _PUPIL_OF.items():
@@ -178,7 +178,7 @@ def _confident_verdicts(
             sure = odds.where(f"{sign} * {teacher} >= {bar} AND {sign} * {pupil} > {-bar}")
             best = sure.orderBy(F.desc(sign * F.col(teacher)), "doc_id").limit(quota)
             picks.append(best.selectExpr("doc_id", f"'{pupil}' AS pupil", f"{label}D AS label"))
-    return staged(stacked(*picks))
+    return stored(stacked(*picks))
 
 
 def _calibrate(classifiers: dict[str, Linear], held: pa.Table) -> tuple[Linear, Linear, Linear]:

@@ -7,14 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.llm import bpe, language, mixing, quality
-from mastwatch.llm.corpus import read_documents, read_table
+from mastwatch.llm.corpus import read_documents, read_table, stored
 from mastwatch.llm.credentials import STRONG_KINDS, find_secrets
 from mastwatch.llm.jaccard import JaccardJoin
 from mastwatch.llm.line_templates import drop_template_lines
 from mastwatch.llm.neighbours import nearest_neighbours
 from mastwatch.llm.quality_views import document_views
 from mastwatch.llm.substrings import remove_repeated_passages
-from mastwatch.session import staged
 
 # The weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -56,7 +55,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality. A page belongs to the document whose id ends its path."""
     doc_id = r"try_cast(regexp_extract(url, r'^[^?#]*/(\d+)(?:\.\w+|/)?(?:[?#]|$)') AS long)"
     pages = read_table(spark, folder, "pages").selectExpr(f"{doc_id} AS doc_id", "url", "html")
-    views = staged(document_views(read_documents(spark, folder), pages))
+    views = stored(document_views(read_documents(spark, folder), pages))
     return quality.score(views, quality.train(views, read_table(spark, folder, "labels")))
 
 

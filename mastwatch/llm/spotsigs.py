@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.components import connected_components, with_component
-from mastwatch.llm.corpus import one_row_per_id
+from mastwatch.llm.corpus import one_row_per_id, stored
 from mastwatch.operators.frames import extend, extend_once, summarize
 from mastwatch.operators.joins import lookup
-from mastwatch.session import staged
 
 # Articles, auxiliaries, conjunctions and prepositions of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -120,15 +119,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, spots: Spots = Spo
     """
     prints = fingerprints(one_row_per_id(docs, "text"), spots)
     digest = "if(fingerprint = '', string(doc_id), md5(fingerprint)) AS digest"
-    prints = staged(prints.selectExpr("doc_id", "signatures", digest))
-    firsts = staged(summarize(prints, ["digest"], first="min(doc_id)"))
-    sets = staged(prints.join(firsts.selectExpr("first AS doc_id"), "doc_id").drop("digest"))
+    prints = stored(prints.selectExpr("doc_id", "signatures", digest))
+    firsts = stored(summarize(prints, ["digest"], first="min(doc_id)"))
+    sets = stored(prints.join(firsts.selectExpr("first AS doc_id"), "doc_id").drop("digest"))
 
     lists = _pruned(_inverted_lists(sets, threshold), threshold)
     classes = connected_components(_matching(lists.select("doc_id", "head"), sets, threshold))
 
     lists = with_component(lists, classes, "doc_id", "own")
-    lists = staged(with_component(lists, classes, "head", "main"))
+    lists = stored(with_component(lists, classes, "head", "main"))
     outsiders = lists.where("own != main").selectExpr(
         *_LIST, "doc_id AS other", "own AS theirs", "rank AS other_rank", "n AS other_n"
     )
@@ -153,7 +152,7 @@ def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
         f"{length_partition('signatures', threshold)} AS own",
         "explode(signatures) AS signature",
     )
-    shared = staged(entries.groupBy("signature").count().where("count > 1"))
+    shared = stored(entries.groupBy("signature").count().where("count > 1"))
     known = lookup(entries, shared, ["signature"], spread_by="doc_id")
     # Signatures of a single set are the rarest and need no list, so ranks count from the other end.
     ranked = extend(
@@ -161,7 +160,7 @@ def _inverted_lists(sets: DataFrame, threshold: float) -> DataFrame:
     )
     rarest = ranked.where(f"rank / n >= {threshold}D")
     bands = "explode(array(own, own + 1)) AS band"
-    return staged(rarest.selectExpr("doc_id", "n", "rank", "signature", bands))
+    return stored(rarest.selectExpr("doc_id", "n", "rank", "signature", bands))
 
 
 def _pruned(lists: DataFrame, threshold: float) -> DataFrame:
@@ -171,8 +170,8 @@ def _pruned(lists: DataFrame, threshold: float) -> DataFrame:
     """
     heads = summarize(lists, _LIST, first="min(struct(n, doc_id))", length="count(*)")
     heads = heads.where("length > 1").selectExpr(*_LIST, "first.doc_id head", "first.n shortest")
-    headed = lookup(lists, staged(heads), _LIST, spread_by="doc_id")
-    return staged(headed.where(_suffices("rank", "n + shortest", threshold)).drop("shortest"))
+    headed = lookup(lists, stored(heads), _LIST, spread_by="doc_id")
+    return stored(headed.where(_suffices("rank", "n + shortest", threshold)).drop("shortest"))
 
 
 def _suffices(overlap: str, lengths: str, threshold: float) -> str:

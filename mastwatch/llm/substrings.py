@@ -21,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mastwatch.llm.batches import enumerate_groups, map_slices, split_words, window_hashes
-from mastwatch.llm.corpus import one_row_per_id
+from mastwatch.llm.corpus import one_row_per_id, stored
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import lookup
-from mastwatch.session import staged
 
 
 @dataclass(frozen=True)
@@ -83,10 +82,10 @@ def remove_repeated_passages(docs: DataFrame, cover: Cover = Cover()) -> DataFra
 
 def _later_copies(docs: DataFrame) -> DataFrame:
     """The documents whose whole text is also that of a smaller id."""
-    digests = staged(docs.selectExpr("doc_id", "unhex(md5(text)) AS digest"))
+    digests = stored(docs.selectExpr("doc_id", "unhex(md5(text)) AS digest"))
     groups = summarize(digests, ["digest"], first_doc="min(doc_id)", n="count(*)")
-    copied = lookup(digests, staged(groups.where("n > 1")), ["digest"], spread_by="doc_id")
-    return staged(copied.where("doc_id > first_doc").selectExpr("doc_id", "true AS is_copy"))
+    copied = lookup(digests, stored(groups.where("n > 1")), ["digest"], spread_by="doc_id")
+    return stored(copied.where("doc_id > first_doc").selectExpr("doc_id", "true AS is_copy"))
 
 
 def _over_equal_hashes(rows: DataFrame, name: str, aggregate: str) -> DataFrame:
