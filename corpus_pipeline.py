@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.llm import bpe, language, mixing
-from mastwatch.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_table
+from mastwatch.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_table, stored
 from mastwatch.llm.jaccard import JaccardJoin
 from mastwatch.llm.line_templates import drop_template_lines
 from mastwatch.llm.queries import SOURCE_WEIGHTS, default_tokenizer
 from mastwatch.operators.frames import extend, spread
 from mastwatch.operators.joins import join_facts
-from mastwatch.session import staged
 
 MIN_LANGUAGE_SCORE = 0.05
 # Phrases of 2.5 bytes on average; letters in a foreign order match about two by chance.
@@ -90,5 +89,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, spread(docs, "doc_id"), sf_dir))
+        docs = stored(stage(spark, spread(docs, "doc_id"), sf_dir))
     return docs
