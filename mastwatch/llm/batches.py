@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -36,7 +38,30 @@ def map_slices(
             for part in slices(batch):
                 yield pa.RecordBatch.from_pydict(work(part), layout)
 
-    return rows.mapInArrow(run, declared)
+    return map_batches(rows, run, declared)
+
+
+def map_batches(
+    rows: DataFrame, task: Callable[[Iterator], Iterator], schema: StructType | str
+) -> DataFrame:
+    """A ``mapInArrow`` whose worker gives its memory back when the task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers, and both Arrow and the C library keep what was freed. Over a
+    job of many steps an executor would hold the sum of all their peaks, even for idle workers.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

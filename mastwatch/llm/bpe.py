@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from mastwatch.llm.batches import as_lists, running, slices, split_words
+from mastwatch.llm.batches import as_lists, map_batches, running, slices, split_words
 from mastwatch.operators.frames import extend, summarize
 
 LEAF_CHARS = 32_768
@@ -47,6 +47,8 @@ class Codec:
         self.drops_space = by_word == self.encode_text(_PROBE).tolist() and all(
             token.split() == [token] for token in added
         )
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
@@ -56,9 +58,21 @@ class Codec:
         if not self.drops_space:
             return pa.array(map(self.encode_text, texts.to_pylist()), pa.list_(pa.int32()))
         words = split_words(texts)
-        tokens = self._encode_words(words.vocabulary).take(words.codes)
+        tokens = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes)
         return as_lists(tokens.values, tokens.offsets.to_numpy()[words.offsets])
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of distinct words. A table of bounded size remembers the first ones seen."""
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        fresh = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(fresh))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(fresh)])
+        if ids.nbytes + self._known_words.nbytes + fresh.nbytes <= _WORD_TABLE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, fresh]), ids
+        return ids.take(rows)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -204,8 +218,8 @@ def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
 
 
 def _encode_leaves(codec: Codec, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in slices(batch, _WORD_TABLE_BYTES):
-        yield from slices(part.append_column("ids", codec.encode(part["text"])))
+    for part in slices(batch):
+        yield part.append_column("ids", codec.encode(part["text"]))
 
 
 def _runner(rows: DataFrame, tokenizer_file: str) -> Callable[..., DataFrame]:
@@ -220,6 +234,6 @@ def _runner(rows: DataFrame, tokenizer_file: str) -> Callable[..., DataFrame]:
                 codec = codec or Codec(shared.value)
                 yield from work(codec, batch)
 
-        return frame.mapInArrow(task, schema)
+        return map_batches(frame, task, schema)
 
     return run

@@ -14,6 +14,7 @@ Shingles are compared by 64-bit hashes; nothing else is approximate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -23,12 +24,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from mastwatch.llm.batches import (
+    SLICE_BYTES,
     as_lists,
     enumerate_groups,
     map_slices,
+    release_memory,
     running,
     split_words,
     window_hashes,
@@ -113,7 +116,7 @@ class JaccardJoin:
 
         tiles = _tiles_of_open_pairs(extend(self._neighbourhoods, settled="false"))
         schema = "doc_a long, doc_b long, n_shared long, n_union long"
-        return self._with_texts(tiles).applyInArrow(join, schema).distinct()
+        return self._join_tiles(tiles, join, schema).distinct()
 
     def classes(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -221,8 +224,19 @@ class JaccardJoin:
         texts = join_facts(self.docs, self._neighbourhoods, ["doc_id"], "left_semi")
         return stored(texts)
 
-    def _with_texts(self, tiles: DataFrame) -> GroupedData:
-        return join_facts(tiles, self._candidate_texts, ["doc_id"]).groupBy("home", "tile")
+    def _join_tiles(
+        self, tiles: DataFrame, join: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``join`` to each tile with its texts. Only large tiles leave memory to release."""
+
+        def run(tile: pa.Table) -> pa.Table:
+            found = join(tile)
+            if tile.nbytes > SLICE_BYTES // 8:
+                release_memory()
+            return found
+
+        with_texts = join_facts(tiles, self._candidate_texts, ["doc_id"])
+        return with_texts.groupBy("home", "tile").applyInArrow(run, schema)
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
         """Edges that connect what the links within the tiles connect."""
@@ -233,7 +247,7 @@ class JaccardJoin:
             roots = ids[SignatureTree(sets, percent).components()]
             return pa.table({"node": ids[roots != ids], "root": roots[roots != ids]})
 
-        return self._with_texts(tiles).applyInArrow(join, "node long, root long")
+        return self._join_tiles(tiles, join, "node long, root long")
 
 
 def _read_tile(tile: pa.Table, width: int) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -15,6 +15,7 @@ from mastwatch.operators.joins import lookup
 from mastwatch.operators.matching import latest_qualifying
 from mastwatch.operators.topology import with_capacity
 from mastwatch.schemas import MEASUREMENT_KEY, METRICS
+from mastwatch.session import staged
 
 READINGS = [*MEASUREMENT_KEY, *METRICS, "network_status"]
 
@@ -109,6 +110,36 @@ def network_baseline(rows: DataFrame) -> dict[str, float]:
     return summarize(rows, samples="count(*)", **BASELINE_FIGURES).first().asDict()
 
 
+def baselines_with_fallback(
+    measurements: DataFrame, cells: DataFrame, incidents: DataFrame
+) -> tuple[DataFrame, dict[str, float]]:
+    """:func:`normal_baselines` and the :func:`network_baseline` of the known cells, from one scan.
+
+    The network's variance is that within the parts of the cells plus that between their means.
+    """
+    folds = ("count", "min", "max", "var_pop")
+    moments = {f"{fold}_{metric}": f"{fold}({metric})" for metric in BASELINED for fold in folds}
+    flagged = with_incident_flag(measurements, incidents)
+    figures = {"samples": "count(*)", **BASELINE_FIGURES}
+    parts = summarize(flagged, ["cell_id", "in_incident"], **figures, **moments)
+    parts = staged(parts.join(cells, "cell_id", "left_semi"))
+
+    def pooled(metric: str, value: str, if_constant: str) -> str:
+        weighted = f"try_divide(sum(count_{metric} * ({value})), sum(count_{metric}))"
+        return f"IF(min(min_{metric}) = max(max_{metric}), {if_constant}, {weighted})"
+
+    means = {f"mean_{m}": pooled(m, f"mean_{m}", f"min(min_{m})") for m in BASELINED}
+    network = summarize(parts, samples="nvl(sum(samples), 0)", **means).first().asDict()
+
+    def spread(metric: str) -> str:
+        centre = network[f"mean_{metric}"] or 0.0
+        between = f"pow(mean_{metric} - double('{centre!r}'), 2)"
+        return f"sqrt({pooled(metric, f'var_pop_{metric} + {between}', '1D')})"
+
+    network |= summarize(parts, **{f"std_{m}": spread(m) for m in BASELINED}).first().asDict()
+    return parts.where("NOT in_incident").select("cell_id", *figures), network
+
+
 def network_baselines_by_scope(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """One row per metric for 'all' rows and for the 'training' rows outside incidents."""
     scoped = extend(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.operators import detection, features
 from mastwatch.plans.defaults import OLD_VERSION
 from mastwatch.schemas import MEASUREMENT_KEY
-from mastwatch.session import staged, together
 from mastwatch.sources.replay import Pace, play
 from mastwatch.sources.warehouse import Source, open_warehouse
 from mastwatch.streaming.detection import start_load_features
@@ -33,14 +32,9 @@ def global_baseline(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_frame(spark: SparkSession, source: Source) -> DataFrame:
     """The model's 17 features for every measurement of a known cell."""
-    warehouse = open_warehouse(spark, source)
-    tables = warehouse.read_all("cell_metrics", "cells")
-    baselines, fallback = together(
-        spark,
-        lambda: staged(cell_baselines(spark, warehouse)),
-        lambda: features.network_baseline(features.known_rows(*tables)),
-    )
-    described = features.with_features(features.sequenced_rows(*tables), baselines, fallback)
+    measurements, cells, incidents = open_warehouse(spark, source).read_all(*_LABELLED_HISTORY)
+    usual = features.baselines_with_fallback(measurements, cells, incidents)
+    described = features.with_features(features.sequenced_rows(measurements, cells), *usual)
     return described.select(*MEASUREMENT_KEY, "features.*")
 
 

@@ -95,3 +95,13 @@ def test_the_query_agrees_with_the_tokenizer(spark, tables):
         digests = (sha256(text.encode()).hexdigest() for text in texts)
         assert tuple(found.pop(doc["doc_id"]))[1:] == (len(ids), *digests)
     assert not found
+
+
+@pytest.mark.parametrize("table_bytes", [0, 4_000, 2**24])
+def test_remembered_words_encode_like_new_ones(monkeypatch, table_bytes):
+    monkeypatch.setattr(bpe, "_WORD_TABLE_BYTES", table_bytes)
+    with open(queries.default_tokenizer(), encoding="utf-8") as definition:
+        codec = bpe.Codec(definition.read())
+    for texts in ([prose(1, 60), ""], [" "], [prose(2, 300), prose(1, 90)], [prose(2, 300)]):
+        expected = [codec.encode_text(text).tolist() for text in texts]
+        assert codec.encode(pa.array(texts)).to_pylist() == expected
