@@ -7,11 +7,14 @@ from mastwatch.operators.frames import extend
 from mastwatch.sources.warehouse import open_warehouse
 
 
-@pytest.mark.parametrize("kept", ["true", "false"])
-def test_one_scan_gives_the_baselines_of_cells_and_network(spark, small_tables, kept):
-    warehouse = open_warehouse(spark, small_tables)
-    rows, cells, incidents = warehouse.read_all("cell_metrics", "cells", "incidents")
-    rows = extend(rows.where(kept), cpu_usage_pct="0.1D", latency_ms="1E6 + latency_ms")
+@pytest.fixture
+def history(spark, small_tables):
+    return open_warehouse(spark, small_tables).read_all("cell_metrics", "cells", "incidents")
+
+
+def test_one_scan_gives_the_baselines_of_cells_and_network(history):
+    rows, cells, incidents = history
+    rows = extend(rows, cpu_usage_pct="0.1D", latency_ms="1E6 + latency_ms")
 
     baselines, network = features.baselines_with_fallback(rows, cells, incidents)
 
@@ -21,3 +24,13 @@ def test_one_scan_gives_the_baselines_of_cells_and_network(spark, small_tables,
     found = sorted(baselines.collect())
     assert [row.cell_id for row in found] == [row.cell_id for row in expected]
     assert [row[1:] for row in found] == [pytest.approx(row[1:], rel=1e-9) for row in expected]
+
+
+def test_no_measurements_give_no_baselines_and_a_null_fallback(history):
+    rows, cells, incidents = history
+
+    baselines, network = features.baselines_with_fallback(rows.where("false"), cells, incidents)
+
+    assert baselines.isEmpty()
+    assert network == {"samples": 0, **dict.fromkeys(features.BASELINE_FIGURES)}
+    assert network == features.network_baseline(rows.where("false"))
