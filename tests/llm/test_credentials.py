@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from hashlib import sha256
 
 from mastwatch.llm import queries
@@ -64,8 +66,30 @@ def test_an_empty_table_has_no_findings(spark):
 def test_the_query_digests_only_outright_secrets(spark, tmp_path):
     docs = documents(spark, [(1, f"user=ada token={HEX}"), (2, None)])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:15:31,hex:15:31"
+    base = "assign:9:31,hex:15:31"
     assert by_id(queries.secret_findings(spark, str(tmp_path))) == {
         1: (1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"user:5:8,{base}"),
         2: (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
     }
+
+
+def test_the_query_reports_whole_matches_as_a_plain_scan_does(spark, tmp_path):
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    rules = {"assign": (assign, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18)}
+    rules["hex"] = ("[0-9a-f]+", 0, 16)
+    keys = ["token=", "Secret' : '", "API_key:", "paſſwd=", "user=ada"]
+    pieces, draw = [*keys, ACCESS, ACCESS[:17], HEX, HEX[:11], *" \n\0😀é=aZ"], random.Random(1)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(500)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for doc_id, text in enumerate(texts):
+        spans = sorted(
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for rank, (kind, (pattern, group, least)) in enumerate(rules.items())
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= least
+        )
+        ranks, base = [span[1] for span in spans], [span[2] for span in spans]
+        assert found[doc_id][1:4] == tuple(map(ranks.count, range(3)))
+        assert found[doc_id].base_sha256 == sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(found[doc_id].spans.split(","))
