@@ -41,7 +41,7 @@ def train(
     measurements, cells, incidents = warehouse.read_all("cell_metrics", "cells", "incidents")
     if before:
         measurements = measurements.where(f"event_ts < {times.instant(before)}")
-    model, scored = detection.fit(features.training_rows(measurements, cells, incidents), settings)
+    model, scored = detection.fit(features.training_set(measurements, cells, incidents), settings)
     warehouse.models.save(model)
     logger.info("trained %s on %d rows", model.version, model.train_rows)
     return model, scored

@@ -5,6 +5,7 @@ did? Which earlier incident of a cell was *still under way*? Joining on the cell
 pair every row with every earlier one. Instead all rows are numbered in time order and cut into
 blocks of equal size, however busy a cell is. For most rows the answer is the offer just before,
 which a window finds. The others search a tree of block minima, with a bounded join per level.
+A small cell needs no joins: its rows and their block minima are searched as arrays.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.operators.frames import extend, summarize
+from mastwatch.operators.frames import extend, extend_once, summarize
 from mastwatch.operators.joins import stacked
 from mastwatch.operators.ranking import number_rows
 from mastwatch.session import staged
 
 BLOCK_ROWS = 1_024
+ARRAY_BLOCK_ROWS = 128
 
 
 def latest_qualifying(askers: DataFrame, offers: DataFrame) -> DataFrame:
@@ -48,6 +50,46 @@ def latest_qualifying(askers: DataFrame, offers: DataFrame) -> DataFrame:
     return answered.selectExpr(*kept, "IF(_found.cell_id = cell_id, _found.offer, NULL) AS offer")
 
 
+def latest_qualifying_in_small_cells(rows: DataFrame) -> DataFrame:
+    """:func:`latest_qualifying` where each row is an offer, and also an asker if it ``asks``.
+
+    Every cell must fit one task. Rows that are partitioned by cell stay so.
+    """
+    kept = [name for name in rows.columns if name not in ("at", "level", "offer", "asks")]
+    own = ", ".join(name for name in kept if name != "cell_id")
+    entry = f"struct(-at AS age, offer, asks, level, struct({own}) AS own)"
+    size = ARRAY_BLOCK_ROWS
+
+    def last_at_most(levels: str, start: str, bound: str) -> str:
+        fits = f"IF(j < {bound}, {levels}[j] <= levels[i], false)"
+        return f"array_max(filter(sequence(int({start}), int({bound})), j -> {fits}))"
+
+    near = last_at_most("levels", f"bound - bound % {size}", "bound")
+    block = last_at_most("lowest", "0", f"bound DIV {size}")
+    inside = last_at_most("levels", f"block * {size}", f"(block + 1) * {size}")
+    cells = summarize(rows, ["cell_id"], entries=f"sort_array(collect_list({entry}), false)")
+    cells = extend_once(cells, ages="entries.age", levels="entries.level", asks="entries.asks")
+    cells = extend_once(
+        cells,
+        lowest=f"""transform(
+            sequence(1, size(levels), {size}), start -> array_min(slice(levels, start, {size}))
+        )""",
+    )
+    bounds = """transform(ages, (age, i) -> CASE
+        WHEN NOT asks[i] THEN 0
+        WHEN get(ages, i - 1) = age THEN int(array_position(ages, age)) - 1
+        ELSE i
+    END)"""
+    places = f"""transform({bounds}, (bound, i) -> CASE
+        WHEN bound = 0 THEN NULL
+        WHEN levels[bound - 1] <= levels[i] THEN bound - 1
+        ELSE coalesce({near}, transform(array({block}), block -> {inside})[0])
+    END)"""
+    answer = "struct(asks[i] AS asks, entries[i].own AS own, get(entries, place).offer AS offer)"
+    answered = cells.selectExpr("cell_id", f"inline(transform({places}, (place, i) -> {answer}))")
+    return answered.where("asks").select("cell_id", "own.*", "offer").select(*kept, "offer")
+
+
 def _last_at_most(searches: DataFrame, items: DataFrame, highest_bound: int) -> DataFrame:
     """Each search's last ``place`` below its ``bound`` whose ``lowest`` is within its ``level``."""
     near = _search_block(extend(searches, block=f"bound DIV {BLOCK_ROWS}"), items)

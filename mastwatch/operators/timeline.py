@@ -1,8 +1,9 @@
-"""Window functions along each cell's timeline that never put a whole cell into one task.
+"""Window functions along each cell's timeline that never put a crowded cell into one task.
 
 A timeline is cut into short slots. Each slot is reduced to one summary row, a window over those few
 rows works out what every slot inherits from the time before it, and that inheritance enters the
 slot as an extra first row. The window over the data then needs to see only one slot at a time.
+Cells that are known to be small need no slots.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import times
+from mastwatch.operators.cell_sizes import has_small_cells
 from mastwatch.operators.frames import estimated_bytes, extend, summarize
 from mastwatch.operators.joins import crowded_groups, mark_known, stacked
 
@@ -37,6 +39,10 @@ def in_slots(rows: DataFrame, at: str) -> DataFrame:
 
 def with_previous(rows: DataFrame, **columns: str) -> DataFrame:
     """Add, under new names, column values of the cell's previous row by ``event_ts``."""
+    if has_small_cells(rows):
+        in_cell = "PARTITION BY cell_id ORDER BY event_ts"
+        previous = {new: f"lag({name}) OVER ({in_cell})" for new, name in columns.items()}
+        return extend(rows.where("event_ts IS NOT NULL"), **previous)
     slotted = in_slots(rows, "unix_micros(event_ts)").drop("_at")
     last_values = {name: f"max_by({name}, event_ts)" for name in columns.values()}
     inherited = extend(
@@ -56,8 +62,14 @@ def running(rows: DataFrame, at: str, folds: Mapping[str, str]) -> DataFrame:
         at: An expression in epoch microseconds. Negate it to run backwards in time.
         folds: For each column, ``sum``, ``min`` or ``max``. Nulls are skipped.
     """
-    slotted = in_slots(rows, at)
     totals = {name: f"{fold}({name})" for name, fold in folds.items()}
+    if has_small_cells(rows):
+        in_cell = "PARTITION BY cell_id ORDER BY _at"
+        return extend(
+            extend(rows, _at=at).where("_at IS NOT NULL"),
+            **{name: f"{total} OVER ({in_cell})" for name, total in totals.items()},
+        ).drop("_at")
+    slotted = in_slots(rows, at)
     before = "PARTITION BY cell_id ORDER BY _slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     inherited = extend(
         summarize(slotted, ["cell_id", "_slot"], **totals),

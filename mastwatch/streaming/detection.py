@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from mastwatch.operators import detection, features
 from mastwatch.operators.detection import Model
 from mastwatch.operators.frames import extend
+from mastwatch.operators.joins import join_facts
 from mastwatch.operators.topology import with_capacity
-from mastwatch.session import together
+from mastwatch.schemas import MEASUREMENT_KEY
 from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import runner
 from mastwatch.streaming.predecessors import Predecessors
 from mastwatch.streaming.runner import WITHOUT_PAUSE, Trigger
 
-# Receives a batch's known rows with their predecessors, the batch itself, and the token.
-_Emit = Callable[[DataFrame, DataFrame, str], object]
+# Receives what finds a batch's predecessors, the batch itself, and the token.
+_Emit = Callable[[Predecessors, DataFrame, str], object]
 
 
 def start_load_features(
@@ -30,8 +32,12 @@ def start_load_features(
     Without a stream of ``measurements``, the warehouse's own clean table is followed.
     """
 
-    def emit(sequenced: DataFrame, batch: DataFrame, token: str) -> None:
-        warehouse["load_features"].append(features.with_load_features(sequenced), token)
+    def describe(sequenced: DataFrame, cells: DataFrame) -> DataFrame:
+        return features.with_load_features(with_capacity(sequenced, cells))
+
+    def emit(predecessors: Predecessors, batch: DataFrame, token: str) -> None:
+        described = predecessors.sequence(batch, describe, warehouse.read("cells"))
+        warehouse["load_features"].append(described, token)
 
     return _start_sequenced(measurements, warehouse, "load_features", emit, trigger)
 
@@ -50,9 +56,18 @@ def start_scoring(
     """
     scores = warehouse["anomaly_scores"]
 
-    def emit(sequenced: DataFrame, batch: DataFrame, token: str) -> None:
-        fresh = detection.unscored(sequenced, scores.read(Span.of_cells(batch)), model.version)
-        scores.append(extend(detection.score(fresh, model), detected_ts="processed_ts"), token)
+    def emit(predecessors: Predecessors, batch: DataFrame, token: str) -> None:
+        stored = detection.of_version(scores.read(Span.of_cells(batch)), model.version)
+        # Keys are compared first, so that whole rows move only if some of them have a score.
+        if stored.isEmpty() or join_facts(stored, batch, MEASUREMENT_KEY, "left_semi").isEmpty():
+            stored = stored.limit(0)
+
+        def judge(sequenced: DataFrame, cells: DataFrame, baselines: DataFrame) -> DataFrame:
+            fresh = detection.unscored(with_capacity(sequenced, cells), stored, model.version)
+            return detection.score(fresh, replace(model, baselines=baselines))
+
+        judged = predecessors.sequence(batch, judge, warehouse.read("cells"), model.baselines)
+        scores.append(extend(judged, detected_ts="processed_ts"), token)
 
     return _start_sequenced(measurements, warehouse, f"scoring_{model.version}", emit, trigger)
 
@@ -64,12 +79,9 @@ def _start_sequenced(
     predecessors = Predecessors(clean, warehouse.sandbox(name)["last_reports"])
 
     def sequence(batch: DataFrame, token: str) -> None:
-        sequenced = with_capacity(predecessors.sequence(batch), warehouse.read("cells"))
-        together(
-            warehouse.spark,
-            lambda: emit(sequenced, batch, token),
-            lambda: predecessors.remember(batch, token),
-        )
+        # In this order, since every row of a batch that is already remembered counts as late.
+        emit(predecessors, batch, token)
+        predecessors.remember(batch, token)
 
     def keep_and_sequence(batch: DataFrame, token: str) -> None:
         sequence(clean.append(batch, token), token)

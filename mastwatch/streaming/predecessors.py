@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from mastwatch.functions import times
 from mastwatch.operators import features
+from mastwatch.operators.cell_sizes import by_cell_size
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import lookup, stacked
 from mastwatch.operators.rollups import with_hour
@@ -36,12 +38,23 @@ class Predecessors:
         rows, token = self.newest.unseen_rows_of(self.clean)
         self.remember(rows, token)
 
-    def sequence(self, batch: DataFrame) -> DataFrame:
-        """The readings of a stored batch, each with its predecessor as seen on arrival."""
+    def sequence(
+        self, batch: DataFrame, then: Callable[..., DataFrame] | None = None, *details: DataFrame
+    ) -> DataFrame:
+        """The readings of a stored batch, each with its predecessor as seen on arrival.
+
+        ``then`` works on with those rows and the ``details`` of their cells, in the same shuffle.
+        """
+
+        def match(reports: DataFrame, *details: DataFrame) -> DataFrame:
+            arrivals = reports.where("is_arrival").select(*features.READINGS, "processed_ts")
+            sequenced = features.with_predecessors_on_arrival(arrivals, reports)
+            return then(sequenced, *details) if then else sequenced
+
         newest = self.newest.read()
-        reports = stacked(batch, newest, self.clean.read(self._history_needed(batch, newest)))
-        arrivals = batch.select(*features.READINGS, "processed_ts")
-        return features.with_predecessors_on_arrival(arrivals, reports)
+        history = self.clean.read(self._history_needed(batch, newest))
+        reports = stacked(extend(batch, is_arrival="true"), newest, history)
+        return by_cell_size(match, reports, *details)
 
     def remember(self, batch: DataFrame, token: str) -> None:
         rows = stacked(extend(batch, first_ts="event_ts", is_new="true"), self.newest.read())
