@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.functions.text import first_match, quoted
 from mastwatch.jobs import detection as jobs
-from mastwatch.operators import detection, forest
+from mastwatch.operators import detection, features, forest
+from mastwatch.operators.cell_sizes import by_cell_size
 from mastwatch.operators.detection import Model, NotEnoughTrainingRows
 from mastwatch.operators.frames import extend
 from mastwatch.operators.joins import join_facts
 from mastwatch.plans.defaults import AS_OF, EARLY_TRAINING_END, MODEL
-from mastwatch.plans.detection.features import training_rows
 from mastwatch.schemas import MEASUREMENT_KEY
 from mastwatch.session import together
 from mastwatch.settings import ModelSettings
@@ -83,8 +83,19 @@ def save_and_load_model(
     warehouse = open_warehouse(spark, source, out_dir)
     original = jobs.load_or_train(warehouse, settings)
     loaded = warehouse.models.load(settings.version)
-    scored = detection.with_model_score(training_rows(spark, warehouse), original, "original")
-    changed = detection.with_model_score(scored, loaded, "loaded").where("original != loaded")
+
+    def score_with_both(
+        rows: DataFrame, cells: DataFrame, incidents: DataFrame, *baselines: DataFrame
+    ) -> DataFrame:
+        copies = {
+            "original": replace(original, baselines=baselines[0]),
+            "loaded": replace(loaded, baselines=baselines[1]),
+        }
+        return detection.with_model_scores(features.training_rows(rows, cells, incidents), copies)
+
+    history = warehouse.read_all("cell_metrics", "cells", "incidents")
+    scored = by_cell_size(score_with_both, *history, original.baselines, loaded.baselines)
+    changed = scored.where("original != loaded")
     trees = forest.describe_trees(spark.createDataFrame(loaded.nodes, forest.NODE_SCHEMA))
     return trees.selectExpr(
         "tree_id",

@@ -104,3 +104,14 @@ def test_a_stream_moves_a_batch_once_to_score_it(network, score_shuffles):
     start_scoring(None, network, model, UNTIL_DRAINED).awaitTermination()
     assert score_shuffles == [1]
     assert network.read("anomaly_scores").count() == 211
+
+
+def test_two_copies_of_a_model_are_compared_on_one_shuffle(network):
+    model = jobs.load_or_train(network, TINY_MODEL)
+    copies = {"original": model, "loaded": network.models.load(model.version)}
+    normal = cell_sizes.by_cell_size(
+        lambda *tables: detection.with_model_scores(features.training_rows(*tables), copies),
+        *network.read_all("cell_metrics", "cells", "incidents"),
+    )
+    assert shuffles_of_readings(normal) == 1
+    assert normal.where("original = loaded").count() == 211 - 12
