@@ -17,6 +17,7 @@ from mastwatch.schemas import DAILY_KEY, MEASUREMENT_KEY
 from mastwatch.session import staged, together
 from mastwatch.settings import AlertPolicy, ModelSettings
 from mastwatch.sources.replay import Pace
+from mastwatch.sources.spans import Span
 from mastwatch.sources.warehouse import Source, open_warehouse
 from mastwatch.streaming.alerting import tick
 from mastwatch.streaming.services import LiveServices, Periods
@@ -53,7 +54,7 @@ def messages_to_tickets(
         lambda: rollups.rebuild_daily(warehouse),
         lambda: alerting.poll(warehouse, as_of, policy),
     )
-    scores = of_version(warehouse.read("anomaly_scores"), model.version)
+    scores = of_version(warehouse.read("anomaly_scores", Span.of_cells(added)), model.version)
     outcomes = warehouse.read("alerts").select(*MEASUREMENT_KEY, "severity", "ticket_number")
     verdicts = scores.select(*MEASUREMENT_KEY, "forced", "anomaly_score", "is_anomaly")
     ingested = join_facts(verdicts, added, MEASUREMENT_KEY, "left_semi")

@@ -115,3 +115,18 @@ def test_two_copies_of_a_model_are_compared_on_one_shuffle(network):
     )
     assert shuffles_of_readings(normal) == 1
     assert normal.where("original = loaded").count() == 211 - 12
+
+
+def test_the_chain_reports_from_the_hours_that_it_ingested(spark, network, tmp_path, monkeypatch):
+    fill(network, metric_messages=[support.message(0, support.event(at(hours=2)), at(hours=2))])
+    source, compared = str(tmp_path / "source"), []
+    for name in ("sites", "cells", "cell_metrics", "metric_messages"):
+        network.read(name).write.parquet(f"{source}/{name}.parquet")
+
+    def noting(verdicts, *others, join=end_to_end.join_facts):
+        compared.append(verdicts.count())
+        return join(verdicts, *others)
+
+    monkeypatch.setattr(end_to_end, "join_facts", noting)
+    assert end_to_end.messages_to_tickets(spark, source, settings=TINY_MODEL).count() == 1
+    assert compared == [1]
