@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators import detection, features
+from mastwatch.operators.cell_sizes import by_cell_size
 from mastwatch.plans.defaults import OLD_VERSION
 from mastwatch.schemas import MEASUREMENT_KEY
 from mastwatch.sources.replay import Pace, play
@@ -33,8 +34,12 @@ def global_baseline(spark: SparkSession, source: Source) -> DataFrame:
 def feature_frame(spark: SparkSession, source: Source) -> DataFrame:
     """The model's 17 features for every measurement of a known cell."""
     measurements, cells, incidents = open_warehouse(spark, source).read_all(*_LABELLED_HISTORY)
-    usual = features.baselines_with_fallback(measurements, cells, incidents)
-    described = features.with_features(features.sequenced_rows(measurements, cells), *usual)
+    baselines, fallback = features.baselines_with_fallback(measurements, cells, incidents)
+
+    def describe(rows: DataFrame, cells: DataFrame, baselines: DataFrame) -> DataFrame:
+        return features.with_features(features.sequenced_rows(rows, cells), baselines, fallback)
+
+    described = by_cell_size(describe, measurements, cells, baselines)
     return described.select(*MEASUREMENT_KEY, "features.*")
 
 

@@ -130,3 +130,9 @@ def test_the_chain_reports_from_the_hours_that_it_ingested(spark, network, tmp_p
     monkeypatch.setattr(end_to_end, "join_facts", noting)
     assert end_to_end.messages_to_tickets(spark, source, settings=TINY_MODEL).count() == 1
     assert compared == [1]
+
+
+def test_a_backlog_is_scored_on_one_shuffle(network, score_shuffles):
+    model = jobs.load_or_train(network, TINY_MODEL)
+    assert jobs.score_backlog(network, [model], at()).count() == 211
+    assert score_shuffles == [1]
