@@ -136,3 +136,10 @@ def test_a_backlog_is_scored_on_one_shuffle(network, score_shuffles):
     model = jobs.load_or_train(network, TINY_MODEL)
     assert jobs.score_backlog(network, [model], at()).count() == 211
     assert score_shuffles == [1]
+
+
+def test_several_models_share_the_shuffle_of_a_backlog(network, score_shuffles):
+    model = jobs.load_or_train(network, TINY_MODEL)
+    other = replace(network.models.load(model.version), version="other")
+    assert jobs.score_backlog(network, [model, other], at()).count() == 2 * 211
+    assert score_shuffles == [1]
