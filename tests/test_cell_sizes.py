@@ -143,3 +143,18 @@ def test_several_models_share_the_shuffle_of_a_backlog(network, score_shuffles):
     other = replace(network.models.load(model.version), version="other")
     assert jobs.score_backlog(network, [model, other], at()).count() == 2 * 211
     assert score_shuffles == [1]
+
+
+def test_large_segments_are_laid_out_in_order_without_a_shuffle(spark, network, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_SCANNED_ROWS", 10)
+    stored = network.read("cell_metrics")
+    monkeypatch.setattr(type(stored), "repartitionByRange", None)
+    feed = network.replay("cell_metrics", "reader", replay.Pace(pauses=[at(5)]))
+    assert feed.segments_left() == 4
+    batches = []
+    writer = feed.stream().writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch)))
+    replay.play(writer.option("checkpointLocation", (network.root / "reader").path).start(), feed)
+    arrivals = [[row["processed_ts"] for row in batch] for batch in batches]
+    assert max(arrivals[0]) < at(5) <= min(arrivals[1])
+    assert all(max(one) < min(later) for one, later in zip(arrivals, arrivals[1:]))
+    assert_same([row for batch in batches for row in batch], stored)
