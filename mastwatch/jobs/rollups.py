@@ -64,3 +64,28 @@ def refresh_daily(
         measurements = lookup(rollups.with_day(measurements), touched, DAILY_KEY, "left_semi")
     days = rollups.daily_sites(measurements, rollups.flags_by_site(scores, cells))
     warehouse["daily_sites"].upsert(days.join(touched, DAILY_KEY, "left_semi"), token)
+
+
+def recount_hourly(warehouse: Warehouse, new_scores: DataFrame, token: str | None = None) -> None:
+    """Count anew the anomalies of the stored cell-hours that newly stored scores belong to.
+
+    Scores change no other figure, so no measurement is read. A cell-hour that is not stored yet
+    gets its count when its measurements are taken in.
+    """
+    table, span = warehouse["hourly_cells"], Span.of_cells(new_scores)
+    counts = rollups.hourly_flags(warehouse.read("anomaly_scores", span))
+    table.upsert(_recounted(table.read(span), counts, HOURLY_KEY), token)
+
+
+def recount_daily(warehouse: Warehouse, new_scores: DataFrame, token: str | None = None) -> None:
+    """:func:`recount_hourly` for the stored site-days."""
+    table, span = warehouse["daily_sites"], Span.of(new_scores, "event_ts").widened(times.DAY)
+    flags = rollups.flags_by_site(warehouse.read("anomaly_scores", span), warehouse.read("cells"))
+    counts = summarize(rollups.with_day(flags), DAILY_KEY, anomaly_count="count(*)")
+    table.upsert(_recounted(table.read(), counts, DAILY_KEY), token)
+
+
+def _recounted(stored: DataFrame, counts: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose ``anomaly_count`` has changed, with the new one."""
+    compared = stored.withColumnRenamed("anomaly_count", "stored_count").join(counts, key)
+    return compared.where("NOT anomaly_count <=> stored_count")

@@ -60,10 +60,15 @@ def hourly_cells(
         figures = _hourly_figures_with_floods(rows, crowded)
     if only is not None:
         figures = figures.join(only, HOURLY_KEY, "left_semi")
-    flags = summarize(with_hour(scores.where("is_anomaly")), HOURLY_KEY, anomaly_count="count(*)")
+    flags = hourly_flags(scores)
     return figures.join(flags, HOURLY_KEY, "left").fillna({"anomaly_count": 0}).select(*HOURLY)
 
 
+def hourly_flags(scores: DataFrame) -> DataFrame:
+    """The ``anomaly_count`` of each cell and UTC hour that has flagged scores."""
+    return summarize(with_hour(scores.where("is_anomaly")), HOURLY_KEY, anomaly_count="count(*)")
+
+
 def _hourly_figures(rows: DataFrame, gathered: str) -> DataFrame:
     latencies = f"sort_array(collect_list(IF({gathered}, latency_ms, NULL)))"
     figures = summarize(rows, HOURLY_KEY, **_HOURLY_FIGURES, latencies=latencies)

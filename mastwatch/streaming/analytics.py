@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.jobs.rollups import refresh_daily, refresh_hourly
+from mastwatch.jobs.rollups import recount_daily, recount_hourly, refresh_daily, refresh_hourly
 from mastwatch.operators import health, rollups
 from mastwatch.operators.joins import stacked
 from mastwatch.operators.ranking import latest_per
@@ -66,12 +66,21 @@ def start_rollup_refresh(warehouse: Warehouse, trigger: Trigger = WITHOUT_PAUSE)
     """Keep both rollups current with what other jobs add to the warehouse's own tables."""
 
     def refresh(changes: DataFrame, token: str) -> None:
-        measurements, scores = changes.where(_IS_MEASUREMENT), changes.drop("site_id")
-        together(
-            warehouse.spark,
-            lambda: refresh_hourly(warehouse, changes, token),
-            lambda: refresh_daily(warehouse, measurements, scores, token),
-        )
+        measurements = changes.where(_IS_MEASUREMENT)
+        flags = changes.where("is_anomaly").drop("site_id")
+        size, flag_count = changes.selectExpr("count(*)", "count(is_anomaly)").first()
+        if size > flag_count:
+            together(
+                warehouse.spark,
+                lambda: refresh_hourly(warehouse, measurements, token),
+                lambda: refresh_daily(warehouse, measurements, flags.limit(0), token),
+            )
+        if flag_count:
+            together(
+                warehouse.spark,
+                lambda: recount_hourly(warehouse, flags, f"{token}.flags"),
+                lambda: recount_daily(warehouse, flags, f"{token}.flags"),
+            )
 
     changes = _changes(warehouse["cell_metrics"].stream(), warehouse["anomaly_scores"].stream())
     keys = changes.select(*MEASUREMENT_KEY, "site_id", "is_anomaly")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -78,15 +78,19 @@ def _start_sequenced(
     clean = warehouse["cell_metrics"]
     predecessors = Predecessors(clean, warehouse.sandbox(name)["last_reports"])
 
-    def sequence(batch: DataFrame, token: str) -> None:
+    def sequence(batch: DataFrame, token: str, files: Sequence[str] = ()) -> None:
         # In this order, since every row of a batch that is already remembered counts as late.
-        emit(predecessors, batch, token)
+        emit(replace(predecessors, batch_files=files), batch, token)
         predecessors.remember(batch, token)
 
     def keep_and_sequence(batch: DataFrame, token: str) -> None:
         sequence(clean.append(batch, token), token)
 
+    def read_and_sequence(batch: DataFrame, token: str) -> None:
+        files = sorted(row.file for row in batch.distinct().collect())
+        sequence(clean.read_files(files), token, files)
+
     if measurements is not None:
         return runner.start(measurements, warehouse, name, keep_and_sequence, trigger)
     predecessors.catch_up()
-    return runner.start(clean.stream(), warehouse, name, sequence, trigger)
+    return runner.start(clean.stream_files(), warehouse, name, read_and_sequence, trigger)

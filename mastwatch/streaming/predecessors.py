@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from mastwatch.functions import times
 from mastwatch.operators import features
 from mastwatch.operators.cell_sizes import by_cell_size
 from mastwatch.operators.frames import extend, summarize
-from mastwatch.operators.joins import lookup, stacked
+from mastwatch.operators.joins import fits_broadcast, lookup, stacked
 from mastwatch.operators.rollups import with_hour
 from mastwatch.schemas import HOURLY_KEY
 from mastwatch.session import staged
@@ -27,11 +27,13 @@ class Predecessors:
     """``newest`` keeps one row per cell: its newest report so far, and when its first one was.
 
     That row and the batch itself hold the predecessor of every newer measurement. Only the others,
-    which are late, look into the ``clean`` table, and no further back than they have to.
+    which are late, look into the ``clean`` table, and no further back than they have to. The
+    ``batch_files`` of that table hold nothing but rows of the batch, and are not read again.
     """
 
     clean: Table
     newest: Table
+    batch_files: Sequence[str] = ()
 
     def catch_up(self) -> None:
         """Take in what is stored, so that a backlog counts as late and may come in any order."""
@@ -52,25 +54,25 @@ class Predecessors:
             return then(sequenced, *details) if then else sequenced
 
         newest = self.newest.read()
-        history = self.clean.read(self._history_needed(batch, newest))
+        history = self.clean.read_beside(self.batch_files, self._history_needed(batch, newest))
         reports = stacked(extend(batch, is_arrival="true"), newest, history)
         return by_cell_size(match, reports, *details)
 
     def remember(self, batch: DataFrame, token: str) -> None:
         rows = stacked(extend(batch, first_ts="event_ts", is_new="true"), self.newest.read())
+        # Column by column, since Spark would sort all rows to pick a struct.
+        report = {name: f"max_by({name}, event_ts)" for name in _REPORT}
         cells = summarize(
-            rows,
-            ["cell_id"],
-            report=f"max_by(struct({', '.join(_REPORT)}), event_ts)",
-            first_ts="min(first_ts)",
-            is_new="any(is_new)",
+            rows, ["cell_id"], **report, first_ts="min(first_ts)", is_new="any(is_new)"
         )
-        self.newest.upsert(cells.where("is_new").select("cell_id", "first_ts", "report.*"), token)
+        self.newest.upsert(cells.where("is_new").select("cell_id", "first_ts", *_REPORT), token)
 
     def _history_needed(self, batch: DataFrame, newest: DataFrame) -> Span:
         """The late rows' cell-hours, and before each those back to one with a timely report."""
         known = newest.selectExpr("cell_id", "first_ts", "event_ts AS newest_ts")
-        late = with_hour(lookup(batch, known, ["cell_id"]).where("event_ts <= newest_ts"))
+        earliest = {name: f"min({name})" for name in ("event_ts", "processed_ts")}
+        arrived = summarize(with_hour(batch), HOURLY_KEY, **earliest)
+        late = arrived.join(known, "cell_id").where("event_ts <= newest_ts")
         late = staged(
             summarize(
                 late,
@@ -99,7 +101,9 @@ class Predecessors:
 
     def _hours_of(self, late: DataFrame, span: Span) -> DataFrame:
         """An hour ``closes`` the search if it had a report before the cell's late rows came."""
-        stored = with_hour(lookup(self.clean.read(span), late.select("cell_id"), ["cell_id"]))
+        stored, late_cells = with_hour(self.clean.read(span)), late.select("cell_id")
+        if fits_broadcast(late_cells):
+            stored = lookup(stored, late_cells, ["cell_id"])
         hours = summarize(stored, HOURLY_KEY, stored_ts="min(processed_ts)").join(late, "cell_id")
         return staged(
             hours.selectExpr(

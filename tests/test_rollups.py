@@ -5,6 +5,8 @@ from __future__ import annotations
 from mastwatch.jobs import rollups
 from mastwatch.plans.analytics.dashboard import worst_cell_hours
 from mastwatch.plans.analytics.rollups import refresh_rollups_after_ingest
+from mastwatch.streaming.analytics import start_rollup_refresh
+from mastwatch.streaming.runner import UNTIL_DRAINED
 from tests.support import (
     assert_same,
     at,
@@ -67,3 +69,24 @@ def test_refreshing_after_ingest_equals_a_rebuild(spark, warehouse):
     assert_same(warehouse.read("hourly_cells"), refreshed)
     ranking = pairs(worst_cell_hours(spark, warehouse), "place", "p95_latency_ms")
     assert ranking == {1: 25.3, 2: 24.0}
+
+
+def test_arriving_flags_are_counted_without_reading_measurements(warehouse, monkeypatch):
+    reports = [measurement(TEN), measurement(ELEVEN)]
+    fill(warehouse, cells=[cell("C1")], cell_metrics=reports, anomaly_scores=[score(TEN)])
+    start_rollup_refresh(warehouse, UNTIL_DRAINED).awaitTermination()
+    ahead = at(hours=30)
+    fill(warehouse, anomaly_scores=[score(TEN, model_version="v2"), score(ELEVEN), score(ahead)])
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse["cell_metrics"], "read", None)
+        start_rollup_refresh(warehouse, UNTIL_DRAINED).awaitTermination()
+    assert pairs(warehouse.read("hourly_cells"), "hour_ts", "anomaly_count") == {TEN: 2, ELEVEN: 1}
+    assert [row["anomaly_count"] for row in rows(warehouse.read("daily_sites"))] == [3]
+
+    fill(warehouse, cell_metrics=[measurement(ahead)])
+    start_rollup_refresh(warehouse, UNTIL_DRAINED).awaitTermination()
+    hourly, daily = map(rows, warehouse.read_all("hourly_cells", "daily_sites"))
+    rollups.rebuild_hourly(warehouse)
+    rollups.rebuild_daily(warehouse)
+    assert_same(hourly, warehouse.read("hourly_cells"))
+    assert_same(daily, warehouse.read("daily_sites"))
