@@ -9,7 +9,12 @@ from mastwatch.functions.numbers import half_up, ratio
 from mastwatch.functions.text import first_match
 from mastwatch.operators.detection import of_version
 from mastwatch.operators.frames import extend, summarize
-from mastwatch.operators.incidents import END_MICROS, outside_incidents, with_incident_flag
+from mastwatch.operators.incidents import (
+    END_MICROS,
+    incident_flags_by_kind,
+    outside_incidents,
+    with_incident_flag,
+)
 from mastwatch.operators.joins import join_facts, lookup, stacked
 from mastwatch.operators.sketches import approx_quantile
 from mastwatch.operators.timeline import running
@@ -41,7 +46,7 @@ def label_scores(scores: DataFrame, incidents: DataFrame) -> DataFrame:
 def confusion(scores: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per model version, the confusion matrix and its rates to four decimals."""
     counted = summarize(
-        with_incident_flag(scores, incidents),
+        incident_flags_by_kind(scores, incidents, ["model_version", "is_anomaly"]),
         ["model_version"],
         samples="count(*)",
         **{outcome: f"count_if({holds})" for outcome, holds in _OUTCOMES.items()},

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions import times
 from mastwatch.functions.text import first_failure, one_of
+from mastwatch.operators.cell_sizes import by_cell_size, has_small_cells
 from mastwatch.operators.frames import extend, summarize
 from mastwatch.operators.joins import fits_broadcast, lookup, mark_known, stacked
 from mastwatch.operators.matching import latest_qualifying
 from mastwatch.operators.ranking import earliest_per, latest_per
 from mastwatch.operators.timeline import running
 from mastwatch.schemas import INCIDENT, INCIDENT_TYPES, SEVERITIES
+from mastwatch.session import staged
 
 # Up to this many incidents per cell, testing a row against each beats sorting the rows.
 MAX_SCANNED_INCIDENTS = 256
@@ -86,19 +88,72 @@ def with_incident_flag(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     A small table with few incidents per cell is broadcast. Otherwise incidents and rows share one
     timeline, where a row is covered if the farthest end so far has not passed.
     """
-    spans = incidents.selectExpr(
-        "cell_id", "unix_micros(start_ts) AS _from", f"{END_MICROS} AS _until"
-    )
+    spans = _spans(incidents)
+    if _few_per_cell(spans):
+        return _flagged_by_broadcast(rows, spans)
+    return _flagged_on_timeline(_timeline(rows, spans))
+
+
+def incident_flags_by_kind(rows: DataFrame, incidents: DataFrame, kinds: list[str]) -> DataFrame:
+    """:func:`with_incident_flag` where only ``kinds``, columns with few values, are wanted back.
+
+    If the incidents cannot be broadcast, the rows of a small cell move as one list of times per
+    kind, which takes a fraction of their room.
+    """
+    spans, wanted = _spans(incidents), ["cell_id", *kinds]
     if _few_per_cell(spans):
-        pieces = _disjoint(spans).withColumnRenamed("cell_id", "_cell")
-        covers = F.expr("cell_id = _cell AND unix_micros(event_ts) BETWEEN _from AND _until")
-        joined = rows.join(F.broadcast(pieces), covers, "left")
-        return extend(joined, in_incident="_cell IS NOT NULL").drop(*pieces.columns)
-    reach = running(
-        stacked(rows, spans), "coalesce(_from, unix_micros(event_ts))", {"_until": "max"}
+        return _flagged_by_broadcast(rows, spans).select(*kinds, "in_incident")
+
+    def flag(timeline: DataFrame) -> DataFrame:
+        if not has_small_cells(timeline):
+            return _flagged_on_timeline(timeline).select(*wanted, "in_incident")
+        listed = summarize(
+            extend(timeline, _at="unix_micros(event_ts)"),
+            wanted,
+            instants="collect_list(IF(_until IS NULL, _at, NULL))",
+            spans="collect_list(IF(_until IS NULL, NULL, struct(_at, _until)))",
+        )
+        marks = "transform(instants, at -> struct(at AS _at, bigint(NULL) AS _until))"
+        reach = f"max(_until) OVER (PARTITION BY {', '.join(wanted)} ORDER BY _at)"
+        unlisted = listed.selectExpr(*wanted, f"inline(concat({marks}, spans))")
+        flagged = extend(unlisted, in_incident=f"coalesce(_at <= {reach}, false)")
+        return flagged.where("_until IS NULL").select(*wanted, "in_incident")
+
+    of_each_kind = spans.crossJoin(F.broadcast(staged(rows.select(*kinds).distinct())))
+    timeline = _timeline(rows.select(*wanted, "event_ts"), of_each_kind)
+    unplaced = flag(timeline.where("cell_id IS NULL"))
+    return by_cell_size(flag, timeline).unionByName(unplaced).drop("cell_id")
+
+
+def _spans(incidents: DataFrame) -> DataFrame:
+    return incidents.selectExpr(
+        "cell_id", "unix_micros(start_ts) AS _from", f"{END_MICROS} AS _until"
     )
-    flagged = extend(reach, in_incident="coalesce(unix_micros(event_ts) <= _until, false)")
-    return flagged.where("_from IS NULL").drop("_from", "_until")
+
+
+def _flagged_by_broadcast(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    pieces = _disjoint(spans).withColumnRenamed("cell_id", "_cell")
+    covers = F.expr("cell_id = _cell AND unix_micros(event_ts) BETWEEN _from AND _until")
+    joined = rows.join(F.broadcast(pieces), covers, "left")
+    return extend(joined, in_incident="_cell IS NOT NULL").drop(*pieces.columns)
+
+
+def _timeline(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows, and among them each span at its start. Only a span has an ``_until``."""
+    starts = extend(spans, event_ts="timestamp_micros(_from)").drop("_from")
+    return stacked(rows, starts).where("event_ts IS NOT NULL")
+
+
+def _flagged_on_timeline(timeline: DataFrame) -> DataFrame:
+    if has_small_cells(timeline):
+        # Ordered by the column itself, so that later windows need no sort of their own.
+        in_cell = "PARTITION BY cell_id ORDER BY event_ts"
+        reach = extend(timeline, _reach=f"max(_until) OVER ({in_cell})")
+    else:
+        ends = extend(timeline, _reach="_until")
+        reach = running(ends, "unix_micros(event_ts)", {"_reach": "max"})
+    flagged = extend(reach, in_incident="coalesce(unix_micros(event_ts) <= _reach, false)")
+    return flagged.where("_until IS NULL").drop("_until", "_reach")
 
 
 def _few_per_cell(spans: DataFrame) -> bool:

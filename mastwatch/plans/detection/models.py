@@ -13,6 +13,7 @@ from mastwatch.operators import detection, features, forest
 from mastwatch.operators.cell_sizes import by_cell_size
 from mastwatch.operators.detection import Model, NotEnoughTrainingRows
 from mastwatch.operators.frames import extend
+from mastwatch.operators.history import gather
 from mastwatch.operators.joins import join_facts
 from mastwatch.plans.defaults import AS_OF, EARLY_TRAINING_END, MODEL
 from mastwatch.schemas import MEASUREMENT_KEY
@@ -29,7 +30,7 @@ def train_anomaly_model(
     spark: SparkSession, source: Source, out_dir: str | None = None, settings: ModelSettings = MODEL
 ) -> DataFrame:
     """Train and save the model on all measurements outside incidents, and return their scores."""
-    model, scored = jobs.train(open_warehouse(spark, source, out_dir), settings)
+    model, scored = jobs.train(open_warehouse(spark, source, out_dir), settings, keep_scores=True)
     return extend(scored, anomaly_score=f"raw_score - {model.offset!r}D")
 
 
@@ -121,20 +122,23 @@ def retrain_and_compare(
     Both are saved and both score all measurements. Too short a start gives no 'early' model.
     """
     warehouse = open_warehouse(spark, source, out_dir)
+    ends = {"full": None, "early": early_end}
+    history = gather(*warehouse.read_all("cell_metrics", "cells", "incidents"), [*ends.values()])
 
-    def train(name: str, before: datetime | None = None) -> Model:
+    def train(name: str) -> Model:
         named = replace(settings, version=f"{settings.version}_{name}")
-        return jobs.train(warehouse, named, before)[0]
+        return jobs.train(warehouse, named, ends[name], history)[0]
 
     def train_early() -> Model | None:
         try:
-            return train("early", early_end)
+            return train("early")
         except NotEnoughTrainingRows:
             return None
 
     full, early = together(spark, lambda: train("full"), train_early)
     models = {"full": full, "early": early} if early else {"full": full}
-    jobs.score_backlog(warehouse, list(models.values()), as_of)
+    gathered = {model.version: history.scoring_set(ends[name]) for name, model in models.items()}
+    jobs.score_backlog(warehouse, list(models.values()), as_of, gathered)
     report = jobs.evaluate(warehouse, [model.version for model in models.values()])
     about = first_match(
         (

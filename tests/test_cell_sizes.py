@@ -11,8 +11,9 @@ from io import StringIO
 import pytest
 
 from mastwatch.jobs import detection as jobs
-from mastwatch.operators import cell_sizes, detection, features, matching
+from mastwatch.operators import cell_sizes, detection, evaluation, features, matching
 from mastwatch.plans import end_to_end
+from mastwatch.plans.detection.models import retrain_and_compare
 from mastwatch.settings import ModelSettings
 from mastwatch.sources import replay
 from mastwatch.sources.tables import Table
@@ -145,6 +146,46 @@ def test_several_models_share_the_shuffle_of_a_backlog(network, score_shuffles):
     assert score_shuffles == [1]
 
 
+def test_retrained_models_score_the_rows_that_training_gathered(spark, network, score_shuffles):
+    report = retrain_and_compare(spark, network, settings=TINY_MODEL, early_end=at(-3_600))
+    assert [row["samples"] for row in rows(report)] == [211, 211]
+    assert score_shuffles == [0]
+
+
+def test_retrained_models_score_as_if_each_were_trained_alone(spark, network, monkeypatch):
+    fill(network, cell_metrics=[measurement(cell_id="unknown", latency_ms=900.0)])
+    ends, history = {"full": None, "early": at(-120)}, network.read_all("cell_metrics", "cells")
+    with monkeypatch.context() as patch:
+        patch.setattr(cell_sizes, "MAX_CELL_ROWS", 100)
+        retrain_and_compare(spark, network, settings=TINY_MODEL, early_end=ends["early"])
+    usual = features.network_baseline(features.known_rows(*history))
+    assert features.known_baseline(*history) == pytest.approx(usual)
+    verdict = ["cell_id", "event_ts", "anomaly_score", "is_anomaly"]
+    for name, end in ends.items():
+        alone = jobs.train(network, TINY_MODEL, end)[0]
+        expected = detection.score(features.sequenced_rows(*history), alone, usual)
+        stored = detection.of_version(network.read("anomaly_scores"), f"{alone.version}_{name}")
+        assert_same(stored.select(*verdict), expected.select(*verdict))
+
+
+def test_scores_are_evaluated_alike_in_small_and_crowded_cells(spark, either_join, monkeypatch):
+    monkeypatch.setattr(cell_sizes, "MAX_CELL_ROWS", 40)
+    scores = [
+        support.score(at(n), cell_id=name, model_version=version, is_anomaly=n % step == 0)
+        for version, step in (("v1", 2), ("v2", 5))
+        for name, size in (("C1", 30), ("C2", 10), (None, 1))
+        for n in range(size)
+    ]
+    spans = [(at(2), at(5)), (at(3), at(4)), (at(9), None)]
+    labels = [incident("I", *span, cell_id=name) for name in ("C1", "C2", "C3") for span in spans]
+    report = evaluation.confusion(
+        frame(spark, "anomaly_scores", scores), frame(spark, "incidents", labels)
+    )
+    outcomes = ["true_positives", "false_positives", "true_negatives", "false_negatives"]
+    expected = {"v1": (14, 7, 4, 16), "v2": (6, 3, 8, 24)}
+    assert support.pairs(report, "model_version", *outcomes) == expected
+
+
 def test_large_segments_are_laid_out_in_order_without_a_shuffle(spark, network, monkeypatch):
     monkeypatch.setattr(replay, "MIN_SCANNED_ROWS", 10)
     stored = network.read("cell_metrics")
